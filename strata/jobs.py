@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import watch
+from strata.plans import reports, watch
 from strata.sources.tables import read_table
 
 
@@ -90,3 +90,70 @@ def watch_time_dedup_report(spark: SparkSession, root: str) -> DataFrame:
 
 def viewing_sessions(spark: SparkSession, root: str) -> DataFrame:
     return watch.viewing_sessions(_events(spark, root))
+
+
+# Sectioned reports --------------------------------------------------------------
+
+def _parsed(spark: SparkSession, root: str) -> DataFrame:
+    return reports.parse_reports(read_table(spark, root, "report_records"))
+
+
+def report_parse(spark: SparkSession, root: str) -> DataFrame:
+    return _parsed(spark, root)
+
+
+def report_append(spark: SparkSession, root: str) -> DataFrame:
+    return reports.report_append(read_table(spark, root, "audit_lines"), _parsed(spark, root))
+
+
+def report_replace(spark: SparkSession, root: str) -> DataFrame:
+    return reports.report_replace(read_table(spark, root, "audit_lines"), _parsed(spark, root))
+
+
+def delete_by_keys(spark: SparkSession, root: str) -> DataFrame:
+    keys = reports.batch_keys(_parsed(spark, root))
+    return reports.delete_by_keys(read_table(spark, root, "audit_lines").select("ip", "line"), keys)
+
+
+def report_orphan_lines(spark: SparkSession, root: str) -> DataFrame:
+    return reports.orphan_lines(_parsed(spark, root))
+
+
+def long_line_check(spark: SparkSession, root: str) -> DataFrame:
+    return reports.long_line_check(_parsed(spark, root))
+
+
+def wide_header_check(spark: SparkSession, root: str) -> DataFrame:
+    return reports.wide_header_check(read_table(spark, root, "report_records"))
+
+
+def payload_counts(spark: SparkSession, root: str) -> DataFrame:
+    return reports.payload_counts(_parsed(spark, root))
+
+
+def report_host_summary(spark: SparkSession, root: str) -> DataFrame:
+    detailed = reports.parse_reports_detailed(read_table(spark, root, "report_records"))
+    return reports.report_host_summary(detailed)
+
+
+def report_duplicate_sections(spark: SparkSession, root: str) -> DataFrame:
+    return reports.duplicate_sections(_parsed(spark, root))
+
+
+def weak_accounts_per_host(spark: SparkSession, root: str) -> DataFrame:
+    return reports.weak_accounts_per_host(_parsed(spark, root))
+
+
+def audit_store_diff(spark: SparkSession, root: str) -> DataFrame:
+    before = read_table(spark, root, "audit_lines").select("ip", "line")
+    parsed = _parsed(spark, root)
+    after = reports.report_replace(before, parsed)
+    return reports.store_diff(before, after, reports.batch_keys(parsed))
+
+
+def resent_report_files(spark: SparkSession, root: str) -> DataFrame:
+    return reports.resent_files(read_table(spark, root, "report_records"))
+
+
+def delimited_export_quoted(spark: SparkSession, root: str) -> DataFrame:
+    return reports.export_records(_parsed(spark, root))
