@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import reports, watch
+from strata.plans import loads, registry, reports, watch
 from strata.sources.tables import read_table
 
 
@@ -157,3 +157,98 @@ def resent_report_files(spark: SparkSession, root: str) -> DataFrame:
 
 def delimited_export_quoted(spark: SparkSession, root: str) -> DataFrame:
     return reports.export_records(_parsed(spark, root))
+
+
+# Asset CSV load -----------------------------------------------------------------
+
+def _checked_uploads(spark: SparkSession, root: str) -> DataFrame:
+    register = read_table(spark, root, "asset_register")
+    return loads.check_records(
+        read_table(spark, root, "upload_records"), loads.ASSET_LOAD, register.select("asset_id")
+    )
+
+
+def asset_csv_load(spark: SparkSession, root: str) -> DataFrame:
+    return loads.accepted_rows(_checked_uploads(spark, root), loads.ASSET_LOAD)
+
+
+def asset_load_rejects(spark: SparkSession, root: str) -> DataFrame:
+    return loads.rejected_records(_checked_uploads(spark, root))
+
+
+def asset_load_counts(spark: SparkSession, root: str) -> DataFrame:
+    return loads.load_counts(_checked_uploads(spark, root))
+
+
+def asset_register_after_load(spark: SparkSession, root: str) -> DataFrame:
+    register = read_table(spark, root, "asset_register")
+    accepted = loads.accepted_rows(_checked_uploads(spark, root), loads.ASSET_LOAD)
+    return loads.insert_select(register, accepted)
+
+
+def merge_into(spark: SparkSession, root: str) -> DataFrame:
+    register = read_table(spark, root, "asset_register")
+    source = loads.merge_source(_checked_uploads(spark, root), loads.ASSET_LOAD)
+    return loads.merge_into(register, source, "asset_id")
+
+
+# Registry jobs ------------------------------------------------------------------
+
+REGISTRY_TABLES = ("asset_register", "audit_lines", "watch_events")
+
+
+def _tables(spark: SparkSession, root: str, names=REGISTRY_TABLES) -> dict[str, DataFrame]:
+    return {name: read_table(spark, root, name) for name in names}
+
+
+def _registry(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "job_registry")
+
+
+def job_dispatch(spark: SparkSession, root: str) -> DataFrame:
+    return registry.dispatch(_registry(spark, root)).select("id", "operation", "kind", "error")
+
+
+def saved_query(spark: SparkSession, root: str, job_id: str = "RPT_ASSETS_BY_OWNER") -> DataFrame:
+    return registry.saved_query(spark, _registry(spark, root), job_id, _tables(spark, root))
+
+
+def query_export(spark: SparkSession, root: str, job_id: str = "RPT_ASSET_LIST") -> DataFrame:
+    result = registry.saved_query(spark, _registry(spark, root), job_id, _tables(spark, root))
+    return registry.export_lines(result)
+
+
+def registry_export_all(spark: SparkSession, root: str) -> DataFrame:
+    lines, _refused = registry.export_all(spark, _registry(spark, root), _tables(spark, root))
+    return lines
+
+
+def registry_refresh_job(spark: SparkSession, root: str, job_id: str = "Daily_REFRESH") -> DataFrame:
+    result = registry.run_job(spark, _registry(spark, root), job_id, _tables(spark, root))
+    return result.new_state
+
+
+def registry_statement_job(spark: SparkSession, root: str, job_id: str = "PURGE_OLD_ASSETS") -> DataFrame:
+    result = registry.run_job(spark, _registry(spark, root), job_id, _tables(spark, root))
+    return result.new_state
+
+
+def delete_where(spark: SparkSession, root: str, job_id: str = "PURGE_ORPHAN_LINES") -> DataFrame:
+    result = registry.run_job(spark, _registry(spark, root), job_id, _tables(spark, root))
+    return result.new_state
+
+
+def update_where(spark: SparkSession, root: str, job_id: str = "FIX_OWNER") -> DataFrame:
+    result = registry.run_job(spark, _registry(spark, root), job_id, _tables(spark, root))
+    return result.new_state
+
+
+def registry_load_job(spark: SparkSession, root: str, job_id: str = "LOAD_ASSETS_Q3") -> DataFrame:
+    _stmt, checked = registry.run_load_job(
+        _registry(spark, root),
+        job_id,
+        read_table(spark, root, "upload_records"),
+        read_table(spark, root, "asset_register"),
+        loads.ASSET_LOAD,
+    )
+    return loads.accepted_rows(checked, loads.ASSET_LOAD)
