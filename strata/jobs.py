@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import loads, registry, reports, watch
+from strata.plans import clean, loads, registry, reports, watch
 from strata.sources.tables import read_table
 
 
@@ -252,3 +252,11 @@ def registry_load_job(spark: SparkSession, root: str, job_id: str = "LOAD_ASSETS
         loads.ASSET_LOAD,
     )
     return loads.accepted_rows(checked, loads.ASSET_LOAD)
+
+
+def watch_events_clean(spark: SparkSession, root: str) -> DataFrame:
+    return clean.clean_plays(_events(spark, root))
+
+
+def watch_events_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    return clean.quarantine(_events(spark, root))

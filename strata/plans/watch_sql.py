@@ -184,3 +184,35 @@ SELECT user_id, to_timestamp(min(ts)) AS session_start, to_timestamp(max(ts)) AS
        CAST(sum(plays) AS BIGINT) AS plays, CAST(sum(total) AS BIGINT) AS total
 FROM n GROUP BY user_id, session_no
 """
+
+CLEAN_CHECKED_CTE = """
+c AS (
+  SELECT *, CASE
+      WHEN user_id IS NULL OR trim(user_id, ' ') = '' THEN 'missing_user'
+      WHEN episode_id IS NULL THEN 'missing_episode'
+      WHEN duration IS NULL THEN 'missing_duration'
+      WHEN duration < 0 THEN 'negative_duration' END AS reason0
+  FROM watch_events
+),
+r AS (
+  SELECT *, row_number() OVER (
+      PARTITION BY lower(trim(user_id, ' ')), episode_id, ts, duration, lower(trim(device, ' '))
+      ORDER BY received_at, user_id, device NULLS FIRST) AS rn
+  FROM c WHERE reason0 IS NULL
+)"""
+
+WATCH_EVENTS_CLEAN_SQL = f"""
+WITH {CLEAN_CHECKED_CTE}
+SELECT lower(trim(user_id, ' ')) AS user_id, episode_id, to_timestamp(ts) AS ts, duration,
+       lower(trim(device, ' ')) AS device, received_at
+FROM r WHERE rn = 1
+"""
+
+WATCH_EVENTS_QUARANTINE_SQL = f"""
+WITH {CLEAN_CHECKED_CTE}
+SELECT user_id, episode_id, ts, duration, device, received_at, reason0 AS reason
+FROM c WHERE reason0 IS NOT NULL
+UNION ALL
+SELECT user_id, episode_id, ts, duration, device, received_at, 'redelivery' AS reason
+FROM r WHERE rn > 1
+"""
