@@ -19,19 +19,43 @@ def _file_name(path_col):
     return F.url_decode(F.element_at(F.split(path_col, "/"), -1))
 
 
-def _numbered(scan: DataFrame, value_cols: list[str], number: str) -> DataFrame:
-    tagged = scan.select(
+def with_file_columns(scan: DataFrame) -> DataFrame:
+    """Add ``_file_path`` and ``_split`` (file split start) from the scan metadata.
+
+    Works on batch and streaming file scans alike.
+    """
+    return scan.select(
         F.col("_metadata.file_path").alias("_file_path"),
         F.col("_metadata.file_block_start").alias("_split"),
-        *value_cols,
-        F.monotonically_increasing_id().alias("_scan_id"),
+        *scan.columns,
     )
-    numbered = number_in_scan_order(tagged, ["_file_path"], "_split", number)
+
+
+def number_file_rows(tagged: DataFrame, value_cols: list[str], number: str) -> DataFrame:
+    """Number rows per file in scan order; ``tagged`` comes from
+    :func:`with_file_columns` on a batch scan (or a streaming micro-batch)."""
+    with_ids = tagged.withColumn("_scan_id", F.monotonically_increasing_id())
+    numbered = number_in_scan_order(with_ids, ["_file_path"], "_split", number)
     return numbered.select(
         _file_name("_file_path").alias("file_name"), number, *value_cols
     )
 
 
+def _numbered(scan: DataFrame, value_cols: list[str], number: str) -> DataFrame:
+    return number_file_rows(with_file_columns(scan), value_cols, number)
+
+
+def csv_record_reader(reader, schema: str = "cell string", multiline: bool = True):
+    """Configure a (batch or streaming) reader for headerless CSV records."""
+    return (
+        reader.schema(schema)
+        .option("multiLine", multiline)
+        .option("lineSep", "\n")
+        .option("escape", '"')
+        .option("mode", "PERMISSIVE")
+    )
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Physical lines of text files: ``file_name``, ``line_no`` (from 1), ``line``.
 
@@ -50,14 +74,7 @@ def read_csv_records(
     not splittable, so parallelism comes from having many files. Fields past the
     schema are ignored.
     """
-    scan = (
-        spark.read.schema(schema)
-        .option("multiLine", multiline)
-        .option("lineSep", "\n")
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
+    scan = csv_record_reader(spark.read, schema, multiline).csv(path)
     cols = [f.name for f in scan.schema.fields]
     return _numbered(scan, cols, "record_no")
 
