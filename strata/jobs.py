@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import clean, loads, registry, reports, watch
+from strata.plans import clean, habits, loads, registry, reports, watch
+from strata.operators import components
 from strata.sources.tables import read_table
 
 
@@ -260,3 +261,15 @@ def watch_events_clean(spark: SparkSession, root: str) -> DataFrame:
 
 def watch_events_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return clean.quarantine(_events(spark, root))
+
+
+def asset_identity_groups(spark: SparkSession, root: str) -> DataFrame:
+    return components.asset_identity_groups(read_table(spark, root, "asset_register"))
+
+
+def user_viewing_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return habits.user_viewing_clusters(_events(spark, root))
+
+
+def watch_time_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return habits.watch_time_forecast(_events(spark, root))

@@ -5,9 +5,10 @@ import pytest
 
 from oracle import compare
 from strata import jobs
+from strata.operators import components_sql
 from strata.plans import loads_sql, registry_sql, reports_sql, watch_sql
 
-SQL_MODULES = (watch_sql, reports_sql, loads_sql, registry_sql)
+SQL_MODULES = (watch_sql, reports_sql, loads_sql, registry_sql, components_sql)
 
 
 def _pairs():
