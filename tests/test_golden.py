@@ -3,8 +3,6 @@
 from collections import Counter
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
 from strata.functions import fernet
 from strata.plans import loads, registry, reports, watch
 from strata.sources.tables import ASSET_REGISTER, WATCH_EVENTS
@@ -353,4 +351,3 @@ def test_filters_reach_parquet_scan(spark, data_dir):
     df = watch.monthly_sum(read_table(spark, f"{data_dir}/sf0.001", "watch_events"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<user_id:string,ts:bigint,duration:bigint>" in plan
-    assert F is not None
