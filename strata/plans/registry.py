@@ -277,3 +277,28 @@ def run_load_job(
     )
     checked = loads.check_records(records, spec, target.select(base.key))
     return stmt, checked
+
+
+def export_all_to(
+    spark: SparkSession, registry: DataFrame, tables: Mapping[str, DataFrame], out_root: str
+) -> list[tuple[str, str]]:
+    """Write every valid read job's lines to its own folder under ``out_root``
+    (overwritten) and the refused jobs, with their reasons, to ``_refused``."""
+    from urllib.parse import quote
+
+    from strata.sinks import outputs
+
+    lines, refused = export_all(spark, registry, tables)
+    jobs = [r["id"] for r in dispatch(registry).where(F.col("kind") == "read").select("id").collect()]
+    failed = {job_id for job_id, _ in refused}
+    for job_id in jobs:
+        if job_id in failed:
+            continue
+        folder = f"{out_root.rstrip('/')}/{quote(job_id, safe='')}"
+        outputs.write_text(lines.where(F.col("job_id") == job_id), "line", folder)
+    listing = spark.createDataFrame(refused, "job_id string, reason string")
+    outputs.write_text(
+        listing.select(F.concat_ws(",", "job_id", "reason").alias("line")), "line",
+        f"{out_root.rstrip('/')}/_refused", single_file=True,
+    )
+    return refused

@@ -65,6 +65,13 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return _numbered(scan, ["line"], "line_no")
 
 
+def read_line_records(spark: SparkSession, path: str) -> DataFrame:
+    """One-line CSV records of text files: ``file_name``, ``record_no`` (from 1,
+    blank lines not counted) and ``record``."""
+    scan = spark.read.text(path).withColumnRenamed("value", "record")
+    return _numbered(scan.where(F.trim("record") != ""), ["record"], "record_no")
+
+
 def read_csv_records(
     spark: SparkSession, path: str, schema: str = "cell string", multiline: bool = True
 ) -> DataFrame:
