@@ -39,9 +39,15 @@ def carry_forward(
     )
     local = marked.withColumn("_local", F.last("_marker", ignorenulls=True).over(within))
 
-    per_bucket = marked.groupBy(*keys, _BUCKET).agg(
-        F.max_by("_marker", F.when(F.col("_marker").isNotNull(), F.col(order))).alias("_last")
+    # The last marker of each bucket comes from the marker rows only (a sort-based
+    # aggregate, since the marker is a struct); every bucket is listed by a cheap
+    # hash distinct so buckets without a marker still receive a carry.
+    last_marker = (
+        marked.where(F.col("_marker").isNotNull())
+        .groupBy(*keys, _BUCKET)
+        .agg(F.max_by("_marker", F.col(order)).alias("_last"))
     )
+    per_bucket = marked.select(*keys, _BUCKET).distinct().join(last_marker, [*keys, _BUCKET], "left")
     earlier = (
         Window.partitionBy(*keys)
         .orderBy(_BUCKET)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.text import normalized_key
 from strata.plans import watch
+from strata.session import require_checkpoint_root
 
 DEVICES = ("mobile", "tv", "laptop")
 FEATURES = (
@@ -72,7 +73,10 @@ def user_features(events: DataFrame) -> DataFrame:
 
 def user_viewing_clusters(events: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """Each user's segment (0 to k-1) from standardized habit features, with the features."""
-    features = user_features(events).na.fill(0.0, list(FEATURES))
+    # k-means passes over the features many times: materialize them once (a reliable
+    # checkpoint in the session's checkpoint folder, which also cuts the lineage).
+    require_checkpoint_root(events.sparkSession)
+    features = user_features(events).na.fill(0.0, list(FEATURES)).checkpoint()
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=list(FEATURES), outputCol="raw_features"),
