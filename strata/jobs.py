@@ -273,3 +273,12 @@ def user_viewing_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 def watch_time_forecast(spark: SparkSession, root: str) -> DataFrame:
     return habits.watch_time_forecast(_events(spark, root))
+
+
+def report_load_log(spark: SparkSession, root: str) -> DataFrame:
+    records = read_table(spark, root, "report_records")
+    return reports.report_load_log(records, reports.parse_reports(records))
+
+
+def asset_load_log(spark: SparkSession, root: str) -> DataFrame:
+    return loads.load_log_lines(_checked_uploads(spark, root), "asset_register")

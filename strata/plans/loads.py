@@ -235,6 +235,19 @@ def update_where(target: DataFrame, predicate: Column, assignments: Mapping[str,
     )
 
 
+def replace_by_key(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Delete every target row whose key occurs in ``batch``, then add the batch.
+
+    A key has many rows, so this is not an upsert: all old rows of a batch key go.
+    Null keys never match. The batch's keys are de-duplicated before the anti join,
+    so the join's other side is as small as the set of keys.
+    """
+    keys = list(keys)
+    batch_keys = batch.select(*keys).dropna().distinct()
+    kept = target.join(batch_keys, keys, "left_anti")
+    return kept.unionByName(batch.select(*target.columns))
+
+
 def insert_select(target: DataFrame, rows: DataFrame) -> DataFrame:
     """The target with ``rows`` appended (bag semantics)."""
     return target.unionByName(rows.select(*target.columns))

@@ -114,3 +114,17 @@ SELECT ip, line FROM audit_lines
 UNION ALL
 SELECT ip, 'IPAddress-' || ip AS line FROM asset_register WHERE ip IS NOT NULL
 """
+
+ASSET_LOAD_LOG_SQL = f"""
+WITH {CHECKED_CTE}
+SELECT * FROM (
+  SELECT 0 AS section, '' AS file_name, CAST(0 AS BIGINT) AS record_no, 'table: asset_register' AS line
+  UNION ALL
+  SELECT 1, '', 0, 'loaded: ' || count(*) FILTER (WHERE error_code IS NULL) FROM checked
+  UNION ALL
+  SELECT 2, '', 0, 'rejected: ' || count(*) FILTER (WHERE error_code IS NOT NULL) FROM checked
+  UNION ALL
+  SELECT 3, file_name, record_no, file_name || ':' || record_no || ': ' || error_code
+  FROM checked WHERE error_code IS NOT NULL
+)
+"""

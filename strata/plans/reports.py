@@ -128,9 +128,9 @@ def report_append(target: DataFrame, parsed: DataFrame) -> DataFrame:
 def report_replace(target: DataFrame, parsed: DataFrame) -> DataFrame:
     """Replace all stored lines of every host with a header in the batch by the
     batch's lines, headers included; other hosts and null keys stay."""
-    kept = delete_by_keys(target.select("ip", "line"), batch_keys(parsed))
     inserted = parsed.where(F.col("ip").isNotNull()).select("ip", "line")
-    return kept.unionByName(inserted)
+    keys = batch_keys(parsed)
+    return delete_by_keys(target.select("ip", "line"), keys).unionByName(inserted)
 
 
 def orphan_lines(parsed: DataFrame) -> DataFrame:
@@ -167,6 +167,23 @@ def payload_counts(parsed: DataFrame) -> DataFrame:
     )
 
 
+def report_load_log(records: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Per report file, the figures a loader reports: headers, distinct keys,
+    output rows, long packed lines and wide unpacked headers."""
+    counts = payload_counts(parsed)
+    long_lines = long_line_check(parsed).groupBy("file_name").agg(F.count(F.lit(1)).alias("long_lines"))
+    wide = wide_header_check(records).groupBy("file_name").agg(F.count(F.lit(1)).alias("wide_headers"))
+    return (
+        counts.join(long_lines, "file_name", "left")
+        .join(wide, "file_name", "left")
+        .select(
+            "file_name", "headers", "distinct_keys", "rows",
+            F.coalesce("long_lines", F.lit(0)).alias("long_lines"),
+            F.coalesce("wide_headers", F.lit(0)).alias("wide_headers"),
+        )
+    )
+
+
 def report_host_summary(parsed_detailed: DataFrame) -> DataFrame:
     """Per host: files, sections, packed sections (more than one line) and body lines."""
     keyed = parsed_detailed.where(F.col("ip").isNotNull())

@@ -175,3 +175,19 @@ SELECT array_to_string(list_transform(vals, lambda x: CASE
          ELSE x END), ',') AS record
 FROM v
 """
+
+REPORT_LOAD_LOG_SQL = f"""
+WITH {PARSED_CTE},
+fc AS (
+  SELECT file_name, count(*) FILTER (WHERE is_header) AS headers,
+         count(DISTINCT CASE WHEN is_header THEN ip END) AS distinct_keys, count(*) AS rows,
+         count(*) FILTER (WHERE line_pos > 0 AND length(line) > 50) AS long_lines
+  FROM parsed GROUP BY file_name
+),
+w AS (
+  SELECT file_name, count(*) AS wide_headers FROM k
+  WHERE hdr AND NOT packed AND 1 + len(more_fields) > 50 GROUP BY file_name
+)
+SELECT fc.file_name, headers, distinct_keys, rows, long_lines, coalesce(wide_headers, 0) AS wide_headers
+FROM fc LEFT JOIN w ON fc.file_name = w.file_name
+"""

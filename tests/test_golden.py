@@ -351,3 +351,16 @@ def test_filters_reach_parquet_scan(spark, data_dir):
     df = watch.monthly_sum(read_table(spark, f"{data_dir}/sf0.001", "watch_events"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<user_id:string,ts:bigint,duration:bigint>" in plan
+
+
+def test_replace_by_key_generic(spark):
+    target = spark.createDataFrame(
+        [("a", 1, "old"), ("a", 2, "old"), ("b", 1, "keep"), (None, 1, "nokey")], "k string, n int, v string"
+    )
+    batch = spark.createDataFrame([("a", 1, "new"), (None, 1, "orphan")], "k string, n int, v string")
+    once = loads.replace_by_key(target, batch, ["k"])
+    assert Counter(tuple(r) for r in once.collect()) == Counter(
+        [("a", 1, "new"), ("b", 1, "keep"), (None, 1, "nokey"), (None, 1, "orphan")]
+    )
+    by_two = loads.replace_by_key(target, batch.where("k IS NOT NULL"), ["k", "n"])
+    assert sorted(tuple(r) for r in by_two.collect() if r.k == "a") == [("a", 1, "new"), ("a", 2, "old")]
