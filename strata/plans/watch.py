@@ -8,7 +8,7 @@ share of the log never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.calendar import (
@@ -20,7 +20,7 @@ from strata.functions.calendar import (
     utc_year,
 )
 from strata.functions.text import is_present, normalized_key
-from strata.operators.ordered import carry_forward, previous_value, top_n_per_group
+from strata.operators.ordered import top_n_per_group
 
 SESSION_GAP_SECONDS = 1800
 LATE_AFTER_SECONDS = 3600
@@ -313,32 +313,56 @@ def watch_time_dedup_report(events: DataFrame) -> DataFrame:
 
 
 def viewing_sessions(
-    events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, bucket_seconds: int = 3600
+    events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, bucket_seconds: int = 86400
 ) -> DataFrame:
     """Split each user's plays into sessions where play starts are over ``gap_seconds``
     apart; one row per session with its first and last start, plays and total.
 
-    Plays are first collapsed to one row per ``(user, ts)``, so a window bucket of
-    ``bucket_seconds`` holds at most that many rows, however heavy the user.
+    Plays are first collapsed to one row per ``(user, ts)``, so a bucket of
+    ``bucket_seconds`` holds at most that many rows however heavy the user. Session
+    starts inside a bucket come from one window pass over the bucket; a small
+    per-bucket summary (first and last start, latest local session start) carries
+    starts across buckets with one window per user over that summary.
     """
     starts = (
         plays(events)
         .groupBy("user_id", "ts")
         .agg(F.count(F.lit(1)).alias("plays"), F.sum("duration").alias("total"))
+        .withColumn("_bucket", F.floor(F.col("ts") / F.lit(bucket_seconds)))
     )
-    bucket = F.floor(F.col("ts") / F.lit(bucket_seconds))
-    with_prev = previous_value(starts, ["user_id"], "ts", "ts", bucket, "prev_ts")
-    is_start = F.col("prev_ts").isNull() | (F.col("ts") - F.col("prev_ts") > F.lit(gap_seconds))
-    marked = carry_forward(
-        with_prev,
-        ["user_id"],
-        "ts",
-        F.when(is_start, F.struct(F.col("ts").alias("start"))),
-        bucket,
-        "session",
+    in_bucket = Window.partitionBy("user_id", "_bucket").orderBy("ts")
+    running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    prev = F.lag("ts").over(in_bucket)
+    local = starts.withColumn(
+        "_local_start", F.when(prev.isNotNull() & (F.col("ts") - prev > gap_seconds), F.col("ts"))
+    ).withColumn("_last_local", F.last("_local_start", ignorenulls=True).over(running))
+
+    buckets = local.groupBy("user_id", "_bucket").agg(
+        F.min("ts").alias("_first_ts"), F.max("ts").alias("_last_ts"), F.max("_local_start").alias("_bucket_local")
+    )
+    by_user = Window.partitionBy("user_id").orderBy("_bucket")
+    first_is_start = F.lag("_last_ts").over(by_user).isNull() | (
+        F.col("_first_ts") - F.lag("_last_ts").over(by_user) > gap_seconds
+    )
+    summary = buckets.withColumn("_first_is_start", first_is_start).withColumn(
+        "_bucket_last_start",
+        F.coalesce("_bucket_local", F.when(F.col("_first_is_start"), F.col("_first_ts"))),
+    )
+    summary = summary.select(
+        "user_id",
+        "_bucket",
+        "_first_ts",
+        "_first_is_start",
+        F.last("_bucket_last_start", ignorenulls=True)
+        .over(by_user.rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_carry"),
+    )
+    session_start = F.coalesce(
+        F.col("_last_local"), F.when(F.col("_first_is_start"), F.col("_first_ts")), F.col("_carry")
     )
+    marked = local.join(summary, ["user_id", "_bucket"]).withColumn("start", session_start)
     return (
-        marked.groupBy("user_id", F.col("session.start").alias("start"))
+        marked.groupBy("user_id", "start")
         .agg(
             F.max("ts").alias("end"),
             F.sum("plays").cast("bigint").alias("plays"),
