@@ -283,7 +283,8 @@ def export_all_to(
     spark: SparkSession, registry: DataFrame, tables: Mapping[str, DataFrame], out_root: str
 ) -> list[tuple[str, str]]:
     """Write every valid read job's lines to its own folder under ``out_root``
-    (overwritten) and the refused jobs, with their reasons, to ``_refused``."""
+    (a new version each run, see strata.sinks.outputs) and the refused jobs, with
+    their reasons, to ``_refused``."""
     from urllib.parse import quote
 
     from strata.sinks import outputs

@@ -6,8 +6,9 @@
 ``--tables`` holds one ``<name>.parquet`` per table, including ``job_registry``.
 What happens depends on the job's kind (see ``strata.plans.registry.dispatch``):
 
-* read: runs the stored SQL (or ``--sql``) and, with ``--output``, overwrites that
-  folder with comma-joined lines;
+* read: runs the stored SQL (or ``--sql``) and, with ``--output``, writes the
+  comma-joined lines as the next version under that folder (the newest complete
+  version is the current export; nothing is deleted);
 * refresh (a W job with ``INSERT ... SELECT``): appends only the inserted rows to
   ``<state>/<table>/appended`` as a batch and reports the number of rows inserted;
 * statement (a D job with ``DELETE``/``UPDATE``): writes the table's new state as

@@ -1,9 +1,12 @@
 """Tables stored as a folder of numbered batches.
 
-Writing batch ``n`` replaces only folder ``batch_id=n``, so a batch that is
-retried (after a failed task, a lost executor or a restarted stream) overwrites
-its own earlier attempt instead of adding rows twice. Readers see the union of
-the batches, or the newest value per key for upsert logs.
+Each attempt to write batch ``n`` goes to its own new folder
+``batch_id=n/attempt=k`` (nothing is overwritten or deleted). A batch counts as
+written once one of its attempts is complete (Spark's ``_SUCCESS`` marker); a
+batch that is already written is not written again, and readers take exactly one
+complete attempt per batch. So a batch retried after a failed task, a lost
+executor or a restarted stream never adds its rows twice, and an attempt that died
+half-way is never read.
 """
 
 from __future__ import annotations
@@ -14,34 +17,88 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_COLUMN = "batch_id"
+ATTEMPT_COLUMN = "attempt"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
 def batch_path(table_path: str, batch_id: int) -> str:
     return f"{table_path.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
 
 
-def write_batch(df: DataFrame, table_path: str, batch_id: int) -> None:
-    """Write (or rewrite) batch ``batch_id`` of the table at ``table_path``."""
-    df.write.mode("overwrite").parquet(batch_path(table_path, batch_id))
+def _attempts(spark: SparkSession, folder: str) -> list[tuple[int, bool, str]]:
+    """(attempt number, complete, path) of the attempt folders under ``folder``."""
+    p, fs = _fs(spark, folder)
+    if not fs.exists(p):
+        return []
+    found = []
+    prefix = f"{ATTEMPT_COLUMN}="
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix):
+            done = fs.exists(spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+            found.append((int(name[len(prefix):]), done, str(status.getPath())))
+    return sorted(found)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+def committed_path(spark: SparkSession, table_path: str, batch_id: int) -> str | None:
+    """The complete attempt of a batch that readers use, or None if it is not written."""
+    complete = [path for _, done, path in _attempts(spark, batch_path(table_path, batch_id)) if done]
+    return complete[0] if complete else None
+
+
+def write_batch(df: DataFrame, table_path: str, batch_id: int) -> str:
+    """Write batch ``batch_id`` unless it is already written; return the path used."""
+    spark = df.sparkSession
+    folder = batch_path(table_path, batch_id)
+    attempts = _attempts(spark, folder)
+    for _, done, path in attempts:
+        if done:
+            return path
+    number = (attempts[-1][0] + 1) if attempts else 0
+    path = f"{folder}/{ATTEMPT_COLUMN}={number}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def committed_batches(spark: SparkSession, table_path: str) -> list[tuple[int, str]]:
+    """(batch id, path of its complete attempt) for every written batch."""
+    p, fs = _fs(spark, table_path)
+    if not fs.exists(p):
+        return []
+    prefix = f"{BATCH_COLUMN}="
+    found = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix):
+            number = int(name[len(prefix):])
+            path = committed_path(spark, table_path, number)
+            if path is not None:
+                found.append((number, path))
+    return sorted(found)
 
 
 def read_batches(
     spark: SparkSession, table_path: str, schema: str, before: int | None = None
 ) -> DataFrame:
-    """All batches of a table (or those numbered below ``before``), with ``batch_id``."""
+    """All written batches of a table (or those numbered below ``before``), with
+    ``batch_id``."""
+    chosen = [
+        (n, path) for n, path in committed_batches(spark, table_path) if before is None or n < before
+    ]
     full = f"{schema}, {BATCH_COLUMN} bigint"
-    if not _exists(spark, table_path):
+    if not chosen:
         return spark.createDataFrame([], full)
-    df = spark.read.schema(full).option("basePath", table_path).parquet(table_path)
-    if before is not None:
-        df = df.where(F.col(BATCH_COLUMN) < before)
-    return df
+    df = (
+        spark.read.schema(f"{full}, {ATTEMPT_COLUMN} int")
+        .option("basePath", table_path)
+        .parquet(*[path for _, path in chosen])
+    )
+    return df.drop(ATTEMPT_COLUMN)
 
 
 def latest_per_key(log: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:

@@ -1,14 +1,14 @@
 """Writing job results: text exports, versioned table states and load outputs.
 
-* Text outputs (exports, bad-record files, load logs) overwrite their folder. A
-  write is refused when the target overlaps a path the plan itself reads, since an
-  overwrite deletes the target before the plan has read it.
-* A *versioned table* keeps each new state in its own folder ``v=<n>``; a state
-  becomes current once it is complete (Spark's ``_SUCCESS`` marker), so readers
-  never see a half-written state and the state being read is never overwritten.
+* Nothing is overwritten or deleted. Every write goes to a new folder: the next
+  version ``v=<n>`` under the path the caller names. The newest complete version
+  (Spark's ``_SUCCESS`` marker) is the current content, so a rerun of an export
+  replaces what readers see without removing the earlier output, readers never
+  see a half-written version, and the state being read is never written over.
+* A write is refused when the target overlaps a path the plan itself reads.
 * Load outputs append accepted rows as a batch named by a load id derived from
-  the input, so rerunning a stopped load rewrites its own batch instead of adding
-  rows twice.
+  the input, so rerunning a stopped load finds its batch already written (or
+  writes it once) instead of adding rows twice.
 """
 
 from __future__ import annotations
@@ -44,34 +44,45 @@ def check_not_reading(df: DataFrame, target: str) -> None:
             raise ValueError(f"refusing to overwrite {target}: the result reads {source}")
 
 
-def write_text(df: DataFrame, column: str, path: str, single_file: bool = False) -> None:
-    """Overwrite ``path`` with one line per row of ``column``.
+def _next_version_path(spark: SparkSession, root: str) -> str:
+    versions = _versions(spark, root)
+    number = (versions[-1][0] + 1) if versions else 1
+    return f"{root.rstrip('/')}/{VERSION_PREFIX}{number}"
+
+
+def write_text(df: DataFrame, column: str, path: str, single_file: bool = False) -> str:
+    """Write one line per row of ``column`` as the next version under ``path``;
+    returns the version's folder.
 
     ``single_file`` gathers the lines into one file in their current order; use it
     for small outputs such as logs.
     """
     check_not_reading(df, path)
+    target = _next_version_path(df.sparkSession, path)
     out = df.select(F.col(column).alias("value"))
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("overwrite").text(path)
+    out.write.mode("errorifexists").text(target)
+    return target
 
 
-def write_csv_records(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with ``df`` as headerless CSV: values with commas, quotes
-    or line breaks are quoted, inner quotes doubled, null and empty written as
-    nothing, spaces kept."""
+def write_csv_records(df: DataFrame, path: str) -> str:
+    """Write ``df`` as headerless CSV, the next version under ``path``: values with
+    commas, quotes or line breaks are quoted, inner quotes doubled, null and empty
+    written as nothing, spaces kept. Returns the version's folder."""
     check_not_reading(df, path)
+    target = _next_version_path(df.sparkSession, path)
     (
-        df.write.mode("overwrite")
+        df.write.mode("errorifexists")
         .option("quote", '"')
         .option("escape", '"')
         .option("quoteAll", False)
         .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
+        .csv(target)
     )
+    return target
 
 
 # Versioned tables ---------------------------------------------------------------
@@ -105,10 +116,7 @@ def read_current(spark: SparkSession, root: str, schema: str) -> DataFrame:
 def write_new_state(df: DataFrame, root: str) -> str:
     """Write ``df`` as the next version of the table at ``root`` and return its
     path; it becomes current when the write completes."""
-    spark = df.sparkSession
-    versions = _versions(spark, root)
-    number = (versions[-1][0] + 1) if versions else 1
-    path = f"{root.rstrip('/')}/{VERSION_PREFIX}{number}"
+    path = _next_version_path(df.sparkSession, root)
     check_not_reading(df, path)
     df.write.mode("errorifexists").parquet(path)
     return path

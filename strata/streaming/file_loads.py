@@ -4,7 +4,7 @@ Each job is a Structured Streaming query over a file source. Its checkpoint
 records which files were taken; a micro-batch is processed in ``foreachBatch``
 with the same DataFrame plans as the batch jobs, and its output goes to folders
 named by the batch id (see :mod:`strata.sinks.batches`), so a batch replayed after
-a restart rewrites its own output and nothing is loaded twice.
+a restart finds its output already written and nothing is loaded twice.
 
 Files are taken in the order the file source lists them (modification time).
 Jobs whose result depends on file order (replace-by-key, loads with duplicate
@@ -111,31 +111,12 @@ def read_appended(spark: SparkSession, target: DataFrame, appended_path: str) ->
     return target.select("ip", "line").unionByName(added)
 
 
-def _latest_complete_batch(spark: SparkSession, table_path: str, before: int) -> int | None:
-    jvm = spark._jvm
-    root = jvm.org.apache.hadoop.fs.Path(table_path)
-    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return None
-    best = None
-    prefix = f"{batches.BATCH_COLUMN}="
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if not (status.isDirectory() and name.startswith(prefix)):
-            continue
-        n = int(name[len(prefix):])
-        done = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
-        if n < before and done and (best is None or n > best):
-            best = n
-    return best
-
-
 def current_state(spark: SparkSession, base: DataFrame, states_path: str, before: int) -> DataFrame:
     """The newest complete state written by a batch before ``before``, else ``base``."""
-    latest = _latest_complete_batch(spark, states_path, before)
-    if latest is None:
+    written = [path for n, path in batches.committed_batches(spark, states_path) if n < before]
+    if not written:
         return base.select("ip", "line")
-    return spark.read.schema(AUDIT_LINES).parquet(batches.batch_path(states_path, latest))
+    return spark.read.schema(AUDIT_LINES).parquet(written[-1])
 
 
 def run_report_replace(
@@ -143,8 +124,8 @@ def run_report_replace(
     orphans_path: str,
 ) -> None:
     """Apply report files one at a time: each replaces the stored lines of the hosts
-    it reports. Every new state goes to a new folder; the stored state is never
-    overwritten while it is read."""
+    it reports. Every new state goes to a new folder; no state is written over,
+    least of all the one being read."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = _parsed_batch(batch).persist()

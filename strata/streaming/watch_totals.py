@@ -3,8 +3,8 @@
 The stream is aggregated by ``(user, year, month)`` with Structured Streaming's
 state store (no watermark: a late play still updates its own month, however
 late). Each micro-batch's updated totals are written to an upsert log folder
-named by the batch id, so a replayed batch after a restart rewrites its own
-output; readers take the newest total per key. Progress and aggregation state
+named by the batch id; a batch replayed after a restart finds its output already
+written, and readers take the newest total per key. Progress and aggregation state
 live in the checkpoint folder, so a restarted job resumes and counts every row
 once.
 

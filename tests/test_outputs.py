@@ -16,7 +16,7 @@ def test_refuses_to_overwrite_its_input(spark, scratch):
     spark.createDataFrame([(1,)], "a int").write.parquet(f"{scratch}/t")
     df = spark.read.parquet(f"{scratch}/t")
     with pytest.raises(ValueError):
-        outputs.write_text(df.selectExpr("cast(a as string) AS line"), "line", f"{scratch}/t")
+        outputs.write_text(df.selectExpr("cast(a as string) AS line"), "line", f"{scratch}")
     assert spark.read.parquet(f"{scratch}/t").count() == 1
 
 
@@ -41,9 +41,9 @@ def test_load_outputs_rerun_does_not_duplicate(spark, scratch):
         )
     loaded = batches.read_batches(spark, f"{scratch}/register", loads.ASSET_SCHEMA).collect()
     assert [(r.asset_id, r.cost) for r in loaded] == [(1, Decimal("2.50"))]
-    bad = spark.read.text(f"{scratch}/bad").collect()
+    bad = spark.read.text(outputs.current_version_path(spark, f"{scratch}/bad")).collect()
     assert [r.value for r in bad] == ['f,2,"x,h2,,,,",BAD_VALUE']
-    log = [r.value for r in spark.read.text(f"{scratch}/log").collect()]
+    log = [r.value for r in spark.read.text(outputs.current_version_path(spark, f"{scratch}/log")).collect()]
     assert log == ["table: asset_register", "loaded: 1", "rejected: 1", "f:2: BAD_VALUE"]
 
 
@@ -73,7 +73,7 @@ def test_job_runner_kinds(spark, scratch):
     _tables(spark, tables)
     base = ["--tables", tables, "--state", state]
     run_job.run(spark, run_job.parse_args(["RPT", *base, "--output", f"{scratch}/out"]))
-    lines = sorted(r.value for r in spark.read.text(f"{scratch}/out").collect())
+    lines = sorted(r.value for r in spark.read.text(outputs.current_version_path(spark, f"{scratch}/out")).collect())
     assert lines == ["1,a,1.50", "2,b,", "3,c,"]
     message = run_job.run(spark, run_job.parse_args(["Daily_REFRESH", *base]))
     assert "2 rows inserted" in message
@@ -98,5 +98,5 @@ def test_export_all_writes_one_folder_per_job(spark, scratch):
         "id string, operation string, query string",
     )
     refused = registry.export_all_to(spark, reg, {}, f"{scratch}/exports")
-    assert [r.value for r in spark.read.text(f"{scratch}/exports/A").collect()] == ["1"]
+    assert [r.value for r in spark.read.text(outputs.current_version_path(spark, f"{scratch}/exports/A")).collect()] == ["1"]
     assert {job for job, _ in refused} == {"B", "C"}
