@@ -7,12 +7,14 @@ ts, duration and normalized device (nulls equal) are deliveries of one play: the
 earliest ``received_at`` stays and every other copy is a re-delivery.
 
 Re-deliveries are found with aggregates only: identical raw rows are counted once,
-the kept row of each play is a ``min`` per play, and the copies to quarantine are
-expanded from the counts. A play delivered many times never lands in one window.
+the kept row of each play is a ``min`` per play over a fixed-width order key, and
+the copies to quarantine are expanded from the counts. A play delivered many times never lands in one window.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,16 +47,22 @@ def _deliveries(events: DataFrame) -> DataFrame:
         .withColumn("_user", normalized_key("user_id"))
         .withColumn("_device", normalized_key("device"))
     )
-    kept = distinct_raw.groupBy(*PLAY_KEY).agg(
-        F.min(F.struct("received_at", "user_id", "device")).alias("_kept")
-    ).select(*[F.col(c).alias(f"_k{c}") for c in PLAY_KEY], "_kept")
+    # The kept delivery of a play is the one with the smallest order key: received_at
+    # (microseconds), ties broken by a 64-bit hash of the raw spelling. Packed into one
+    # decimal, its minimum is a hash aggregation with map-side combining, not a sort.
+    order_key = (
+        F.unix_micros("received_at").cast("decimal(38,0)") * F.lit(Decimal(2**64))
+        + (F.xxhash64("user_id", "device").cast("decimal(38,0)") + F.lit(Decimal(2**63)))
+    ).cast("decimal(38,0)")
+    distinct_raw = distinct_raw.withColumn("_order", order_key)
+    kept = (
+        distinct_raw.groupBy(*PLAY_KEY)
+        .agg(F.min("_order").alias("_kept"))
+        .select(*[F.col(c).alias(f"_k{c}") for c in PLAY_KEY], "_kept")
+    )
     cond = [F.col(c).eqNullSafe(F.col(f"_k{c}")) for c in PLAY_KEY]
     joined = distinct_raw.join(kept, cond, "inner").drop(*[f"_k{c}" for c in PLAY_KEY])
-    is_kept = (
-        (F.col("received_at") == F.col("_kept.received_at"))
-        & F.col("user_id").eqNullSafe(F.col("_kept.user_id"))
-        & F.col("device").eqNullSafe(F.col("_kept.device"))
-    )
+    is_kept = F.col("_order") == F.col("_kept")
     return joined.withColumn("_is_kept", is_kept)
 
 
