@@ -133,6 +133,23 @@ def report_replace(target: DataFrame, parsed: DataFrame) -> DataFrame:
     return delete_by_keys(target.select("ip", "line"), keys).unionByName(inserted)
 
 
+def report_replace_in_file_order(target: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Apply the parsed files of a batch one after another in file-name order, each
+    replacing the lines of the hosts it reports.
+
+    Applied in order, a host ends with the lines of the last file that has a header
+    for it, so one pass gives the same state: keep, per host, the rows of its last
+    reporting file and replace with those.
+    """
+    last_file = (
+        parsed.where(F.col("is_header") & F.col("ip").isNotNull())
+        .groupBy("ip")
+        .agg(F.max("file_name").alias("_last_file"))
+    )
+    latest = parsed.join(last_file, "ip").where(F.col("file_name") == F.col("_last_file"))
+    return report_replace(target, latest.drop("_last_file"))
+
+
 def orphan_lines(parsed: DataFrame) -> DataFrame:
     """Parsed lines under no host key; a replace load returns them instead of storing."""
     return parsed.where(F.col("ip").isNull()).select(

@@ -8,8 +8,8 @@ a restart finds its output already written and nothing is loaded twice.
 
 Files are taken in the order the file source lists them (modification time).
 Jobs whose result depends on file order (replace-by-key, loads with duplicate
-checks) take one file per micro-batch and build on the output of the batches
-before it.
+checks) build on the output of the batches before them and, within a micro-batch,
+apply files in file-name order, so files must land in name order.
 """
 
 from __future__ import annotations
@@ -121,20 +121,22 @@ def current_state(spark: SparkSession, base: DataFrame, states_path: str, before
 
 def run_report_replace(
     spark: SparkSession, source: str, checkpoint: str, base: DataFrame, states_path: str,
-    orphans_path: str,
+    orphans_path: str, max_files_per_trigger: int | None = None,
 ) -> None:
-    """Apply report files one at a time: each replaces the stored lines of the hosts
-    it reports. Every new state goes to a new folder; no state is written over,
-    least of all the one being read."""
+    """Apply report files in arrival order: each replaces the stored lines of the
+    hosts it reports. Files taken together in one micro-batch are applied in
+    file-name order. Every new state goes to a new folder; no state is written
+    over, least of all the one being read."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = _parsed_batch(batch).persist()
         state = current_state(spark, base, states_path, batch_id)
-        batches.write_batch(reports.report_replace(state, parsed), states_path, batch_id)
+        new_state = reports.report_replace_in_file_order(state, parsed)
+        batches.write_batch(new_state, states_path, batch_id)
         batches.write_batch(reports.orphan_lines(parsed), orphans_path, batch_id)
         parsed.unpersist()
 
-    _start(_record_stream(spark, source, 1), checkpoint, handle)
+    _start(_record_stream(spark, source, max_files_per_trigger), checkpoint, handle)
 
 
 def read_replaced(spark: SparkSession, base: DataFrame, states_path: str) -> DataFrame:
@@ -146,9 +148,11 @@ def read_replaced(spark: SparkSession, base: DataFrame, states_path: str) -> Dat
 def run_asset_load(
     spark: SparkSession, source: str, checkpoint: str, register: DataFrame, out_path: str,
     spec: loads.LoadSpec = loads.ASSET_LOAD, table: str = "asset_register",
+    max_files_per_trigger: int | None = None,
 ) -> None:
-    """Load upload files one at a time with the checks of the batch load. A key
-    taken by the register or by an earlier file's accepted record is a duplicate.
+    """Load upload files in arrival order with the checks of the batch load. A key
+    taken by the register or by an earlier file's accepted record is a duplicate;
+    within one micro-batch, earlier means earlier in (file_name, record_no).
 
     ``out_path`` receives ``accepted``, ``rejects`` and ``log`` batch folders.
     """
@@ -165,7 +169,7 @@ def run_asset_load(
         batches.write_batch(loads.load_log_lines(checked, table), log_path, batch_id)
         checked.unpersist()
 
-    _start(_text_stream(spark, source, 1), checkpoint, handle)
+    _start(_text_stream(spark, source, max_files_per_trigger), checkpoint, handle)
 
 
 def read_loaded(spark: SparkSession, out_path: str, spec: loads.LoadSpec = loads.ASSET_LOAD) -> DataFrame:
