@@ -94,3 +94,15 @@ def quarantine(events: DataFrame) -> DataFrame:
         .select(*RAW_COLUMNS, F.lit("redelivery").alias("reason"))
     )
     return refused.unionByName(redelivered)
+
+
+def write_clean_and_quarantine(events: DataFrame, clean_root: str, quarantine_root: str) -> tuple[str, str]:
+    """Write the clean plays and the quarantine as new versions of their tables
+    (see strata.sinks.outputs); returns the two version folders."""
+    from strata.sinks import outputs
+
+    return (
+        outputs.write_new_state(clean_plays(events), clean_root),
+        outputs.write_new_state(quarantine(events), quarantine_root),
+    )
+

@@ -100,3 +100,28 @@ def test_export_all_writes_one_folder_per_job(spark, scratch):
     refused = registry.export_all_to(spark, reg, {}, f"{scratch}/exports")
     assert [r.value for r in spark.read.text(outputs.current_version_path(spark, f"{scratch}/exports/A")).collect()] == ["1"]
     assert {job for job, _ in refused} == {"B", "C"}
+
+
+def test_report_loads_store_and_count(spark, scratch):
+    from strata.plans import report_loads
+
+    records = spark.createDataFrame(
+        [("r.csv", 1, "orphan", []), ("r.csv", 2, "IPAddress-h1", []), ("r.csv", 3, "a:weak", []),
+         ("r.csv", 4, "IPAddress-h1", []), ("r.csv", 5, "b:ok", [])],
+        "file_name string, record_no bigint, cell string, more_fields array<string>",
+    )
+    figures = report_loads.append_load(records, f"{scratch}/appended", f"{scratch}/findings", batch=1)
+    again = report_loads.append_load(records, f"{scratch}/appended", batch=1)
+    assert figures["headers"] == again["headers"] == 2 and figures["distinct_keys"] == 1
+    stored = batches.read_batches(spark, f"{scratch}/appended", "ip string, line string").collect()
+    assert sorted((r.ip, r.line) for r in stored if r.ip) == [("h1", "a:weak"), ("h1", "b:ok")]
+    assert len(stored) == 3
+
+    target = spark.createDataFrame([("h1", "old"), ("h2", "keep")], "ip string, line string")
+    result = report_loads.replace_load(target, records, f"{scratch}/state", f"{scratch}/orphans")
+    state = outputs.read_current(spark, f"{scratch}/state", "ip string, line string")
+    assert sorted((r.ip, r.line) for r in state.collect()) == [
+        ("h1", "IPAddress-h1"), ("h1", "IPAddress-h1"), ("h1", "a:weak"), ("h1", "b:ok"), ("h2", "keep")
+    ]
+    orphans = spark.read.csv(outputs.current_version_path(spark, f"{scratch}/orphans")).collect()
+    assert [r[3] for r in orphans] == ["orphan"] and result["rows"] == 5
