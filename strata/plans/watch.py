@@ -20,6 +20,7 @@ from strata.functions.calendar import (
     utc_year,
 )
 from strata.functions.text import is_present, normalized_key
+from strata.operators.heavy_hitters import frequent_items
 from strata.operators.ordered import top_n_per_group
 
 SESSION_GAP_SECONDS = 1800
@@ -213,14 +214,23 @@ def approx_duration_quantiles(events: DataFrame, k: int = 2000) -> DataFrame:
     )
 
 
-def approx_top_episodes(events: DataFrame, n: int = 10) -> DataFrame:
-    """Trending list: the ``n`` most played episodes per month.
+def approx_top_episodes(events: DataFrame, n: int = 10, counters: int = 2000) -> DataFrame:
+    """Trending list: the ``n`` most played episodes per month, estimated from
+    bounded per-task summaries (see strata.operators.heavy_hitters).
 
-    Counts come from a hash aggregation whose per-task state is bounded by the
-    spillable aggregation buffer; the group limit runs before the shuffle, so each
-    task forwards at most ``n`` candidates per month.
+    With ``counters`` per month, an estimate is at most plays / (counters + 1) below
+    the true count, so 2000 counters keep it within 0.0005 of a month's plays.
     """
-    return top_episodes_by_month(events, n)
+    plays_by_month = events.where(F.col("episode_id").isNotNull()).select(
+        utc_year("ts").alias("year"), utc_month("ts").alias("month"), "episode_id"
+    )
+    estimates = frequent_items(plays_by_month, ["year", "month"], "episode_id", counters)
+    ranked = top_n_per_group(
+        estimates, ["year", "month"], [F.desc("estimate"), F.asc("episode_id")], n
+    )
+    return ranked.select(
+        "year", "month", F.col("rank").cast("int"), "episode_id", F.col("estimate").cast("bigint").alias("plays")
+    )
 
 
 def watch_time_by_device(events: DataFrame) -> DataFrame:

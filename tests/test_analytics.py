@@ -2,7 +2,7 @@
 exact or brute-force computations on the same data."""
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -115,3 +115,28 @@ def test_identity_groups_brute_force(spark):
     ]
     got = {r.asset_id: (r.group_id, r.group_size) for r in asset_identity_groups(spark.createDataFrame(rows, ASSET_REGISTER)).collect()}
     assert got == {1: (1, 3), 2: (1, 3), 3: (1, 3), 4: (4, 1), 5: (5, 3), 6: (5, 3), 7: (5, 3)}
+
+
+def test_frequent_items_bounds_with_few_counters(spark):
+    import random
+
+    from strata.operators.heavy_hitters import frequent_items
+
+    rnd = random.Random(3)
+    rows = []
+    for g in ("a", "b"):
+        for _ in range(3000):
+            # item 0 is hot, a few are warm, the rest form a long tail
+            item = 0 if rnd.random() < 0.3 else (rnd.randint(1, 5) if rnd.random() < 0.5 else rnd.randint(6, 2000))
+            rows.append((g, item))
+    df = spark.createDataFrame(rows, "g string, item long").repartition(6)
+    k = 5
+    got = {(r.g, r.item): r.estimate for r in frequent_items(df, ["g"], "item", k).collect()}
+    for g in ("a", "b"):
+        true = Counter(item for gg, item in rows if gg == g)
+        n = sum(true.values())
+        for item, count in true.items():
+            estimate = got.get((g, item), 0)
+            assert count - n / (k + 1) <= estimate <= count
+            if count > n / (k + 1):
+                assert (g, item) in got
