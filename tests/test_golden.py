@@ -87,7 +87,8 @@ def test_sessions_split_on_gap(spark):
     assert got == [("u", 1, 5), ("u", 3, 15), ("v", 1, 0)]
 
 
-# Sectioned report: field 0 of each record, in file order.
+# Sectioned report: field 0 of each record, in file order. Hosts, accounts and
+# findings are made up for the test.
 REPORT = [
     "orphan line",
     "IPAddress-192.0.2.1",
@@ -264,7 +265,7 @@ def _flip(token, index):
 
 
 def test_fernet_spec_vector_and_damage(spark):
-    other_key = "AAECAwQFBgcICQoLDA0ODxAREhMUFRYXGBkaGxwdHh8="
+    other_key = "AAECAwQFBgcICQoLDA0ODxAREhMUFRYXGBkaGxwdHh8="  # bytes 0..31, made up for the test
     tokens = spark.createDataFrame(
         [
             (1, SPEC_TOKEN),
