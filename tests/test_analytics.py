@@ -104,6 +104,7 @@ def test_components_on_a_long_chain(spark):
 
 
 def test_identity_groups_brute_force(spark):
+    # Hostnames and addresses are made up for the test.
     rows = [
         (1, "a", "10.0.0.1", None, None, None),
         (2, "b", "10.0.0.1", None, None, None),

@@ -48,6 +48,7 @@ def test_load_outputs_rerun_does_not_duplicate(spark, scratch):
 
 
 def _tables(spark, root):
+    # A small registry, asset register and audit store made up for the test.
     os.makedirs(root, exist_ok=True)
     reg = [
         ("RPT", "R", "SELECT asset_id, hostname, cost FROM asset_register", None, None, None, None, None),

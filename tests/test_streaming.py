@@ -68,6 +68,9 @@ def _write(path, name, text, mtime):
     os.utime(f"{path}/{name}", (mtime, mtime))
 
 
+# The report and upload files below are made up for the tests.
+
+
 def test_report_append_each_file_once(spark, scratch):
     landing, work = f"{scratch}/landing", f"{scratch}/work"
     target = spark.createDataFrame([("h0", "stored")], "ip string, line string")
