@@ -113,12 +113,19 @@ def read_current(spark: SparkSession, root: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def write_new_state(df: DataFrame, root: str) -> str:
+def write_new_state(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as the next version of the table at ``root`` and return its
-    path; it becomes current when the write completes."""
+    path; it becomes current when the write completes.
+
+    ``partition_by`` lays the version out by those columns (for example a report
+    keyed by user and year, partitioned by year), so readers prune by them.
+    """
     path = _next_version_path(df.sparkSession, root)
     check_not_reading(df, path)
-    df.write.mode("errorifexists").parquet(path)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     return path
 
 

@@ -126,3 +126,16 @@ def test_report_loads_store_and_count(spark, scratch):
     ]
     orphans = spark.read.csv(outputs.current_version_path(spark, f"{scratch}/orphans")).collect()
     assert [r[3] for r in orphans] == ["orphan"] and result["rows"] == 5
+
+
+def test_report_table_partitioned_by_year(spark, scratch):
+    from strata.plans import watch
+    from strata.sources.tables import WATCH_EVENTS
+
+    events = spark.createDataFrame(
+        [("u", 1, 1589550606, 10, None, None), ("u", 2, 1577750400, 5, None, None)], WATCH_EVENTS
+    )
+    path = outputs.write_new_state(watch.watch_time_report(events), f"{scratch}/report", ["year"])
+    assert sorted(os.listdir(path)) == ["_SUCCESS", "year=2019", "year=2020"]
+    back = spark.read.parquet(path).where("year = 2020").collect()
+    assert [(r.user_id, r.months_json) for r in back] == [("u", '{"may":10}')]
