@@ -136,6 +136,6 @@ def test_report_table_partitioned_by_year(spark, scratch):
         [("u", 1, 1589550606, 10, None, None), ("u", 2, 1577750400, 5, None, None)], WATCH_EVENTS
     )
     path = outputs.write_new_state(watch.watch_time_report(events), f"{scratch}/report", ["year"])
-    assert sorted(os.listdir(path)) == ["_SUCCESS", "year=2019", "year=2020"]
+    assert sorted(n for n in os.listdir(path) if not n.startswith(".")) == ["_SUCCESS", "year=2019", "year=2020"]
     back = spark.read.parquet(path).where("year = 2020").collect()
     assert [(r.user_id, r.months_json) for r in back] == [("u", '{"may":10}')]
