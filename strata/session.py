@@ -1,9 +1,7 @@
-"""Session helpers: shared scratch locations and the session settings jobs rely on."""
+"""Session helpers: the shared checkpoint folder that iterative jobs cut lineage into."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import SparkSession
 
 
@@ -26,9 +24,3 @@ def require_checkpoint_root(spark: SparkSession) -> str:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root
-
-
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh, unique folder under the shared checkpoint root for intermediate output."""
-    root = require_checkpoint_root(spark).rstrip("/")
-    return f"{root}/{name}-{uuid.uuid4().hex}"

@@ -143,6 +143,11 @@ def read_replaced(spark: SparkSession, base: DataFrame, states_path: str) -> Dat
     return current_state(spark, base, states_path, 1 << 62)
 
 
+def read_orphans(spark: SparkSession, orphans_path: str) -> DataFrame:
+    """Lines under no host key, returned by every applied batch of the replace stream."""
+    return batches.read_batches(spark, orphans_path, ORPHAN_SCHEMA)
+
+
 # Asset CSV load -----------------------------------------------------------------
 
 def run_asset_load(
@@ -180,3 +185,10 @@ def read_record_rejects(spark: SparkSession, out_path: str) -> DataFrame:
     return batches.read_batches(spark, f"{out_path}/rejects", RECORD_REJECT_SCHEMA).drop(
         batches.BATCH_COLUMN
     )
+
+
+def read_load_log(spark: SparkSession, out_path: str) -> DataFrame:
+    """The load log lines of every batch, in batch, section and record order."""
+    log = batches.read_batches(spark, f"{out_path}/log", LOG_SCHEMA)
+    return log.orderBy(batches.BATCH_COLUMN, "section", "file_name", "record_no")
+

@@ -94,6 +94,7 @@ def test_report_replace_applies_files_in_order(spark, scratch):
                            ("h2", "x"): 1, ("h9", "keep"): 1, (None, "nokey"): 1})
     file_loads.run_report_replace(spark, landing, f"{work}/ck", base, f"{work}/states", f"{work}/orphans")
     assert _bag(file_loads.read_replaced(spark, base, f"{work}/states")) == got
+    assert file_loads.read_orphans(spark, f"{work}/orphans").count() == 0
 
 
 def test_asset_stream_duplicates_across_files(spark, scratch):
@@ -108,3 +109,5 @@ def test_asset_stream_duplicates_across_files(spark, scratch):
     assert rejects == {("u1.csv", 2): "DUPLICATE_KEY", ("u2.csv", 1): "DUPLICATE_KEY", ("u2.csv", 3): "SHORT_RECORD"}
     file_loads.run_asset_load(spark, landing, f"{work}/ck", register, f"{work}/out")
     assert file_loads.read_loaded(spark, f"{work}/out").count() == 2
+    log = [r.line for r in file_loads.read_load_log(spark, f"{work}/out").collect()]
+    assert log[:3] == ["table: asset_register", "loaded: 2", "rejected: 3"] and len(log) == 6
