@@ -51,8 +51,13 @@ def committed_path(spark: SparkSession, table_path: str, batch_id: int) -> str |
     return complete[0] if complete else None
 
 
-def write_batch(df: DataFrame, table_path: str, batch_id: int) -> str:
-    """Write batch ``batch_id`` unless it is already written; return the path used."""
+def write_batch(
+    df: DataFrame, table_path: str, batch_id: int, partition_by: Sequence[str] | None = None
+) -> str:
+    """Write batch ``batch_id`` unless it is already written; return the path used.
+
+    ``partition_by`` lays the batch out in sub-folders by those columns.
+    """
     spark = df.sparkSession
     folder = batch_path(table_path, batch_id)
     attempts = _attempts(spark, folder)
@@ -61,7 +66,10 @@ def write_batch(df: DataFrame, table_path: str, batch_id: int) -> str:
             return path
     number = (attempts[-1][0] + 1) if attempts else 0
     path = f"{folder}/{ATTEMPT_COLUMN}={number}"
-    df.write.mode("errorifexists").parquet(path)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     return path
 
 

@@ -111,36 +111,82 @@ def read_appended(spark: SparkSession, target: DataFrame, appended_path: str) ->
     return target.select("ip", "line").unionByName(added)
 
 
-def current_state(spark: SparkSession, base: DataFrame, states_path: str, before: int) -> DataFrame:
-    """The newest complete state written by a batch before ``before``, else ``base``."""
-    written = [path for n, path in batches.committed_batches(spark, states_path) if n < before]
-    if not written:
-        return base.select("ip", "line")
-    return spark.read.schema(AUDIT_LINES).parquet(written[-1])
+STATE_BUCKETS = 64
+BUCKET_COLUMN = "bucket"
+
+
+def state_bucket(buckets: int = STATE_BUCKETS):
+    """The hash bucket of a stored line's host key."""
+    return F.pmod(F.xxhash64("ip"), F.lit(buckets)).cast("int")
+
+
+def _bucket_versions(spark: SparkSession, states_path: str, before: int) -> dict[int, str]:
+    """For each bucket, the folder of its newest version written by a batch before
+    ``before`` (listing only: one directory per written batch and bucket)."""
+    latest: dict[int, str] = {}
+    prefix = f"{BUCKET_COLUMN}="
+    for number, path in batches.committed_batches(spark, states_path):
+        if number >= before:
+            continue
+        root = spark._jvm.org.apache.hadoop.fs.Path(path)
+        fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith(prefix):
+                latest[int(name[len(prefix):])] = str(status.getPath())
+    return latest
+
+
+def current_state(
+    spark: SparkSession, base: DataFrame, states_path: str, before: int, buckets: int = STATE_BUCKETS
+) -> DataFrame:
+    """The stored lines as left by the batches before ``before``: for every bucket
+    its newest written version, and ``base`` for buckets no batch has touched."""
+    versions = _bucket_versions(spark, states_path, before)
+    untouched = base.select("ip", "line")
+    if not versions:
+        return untouched
+    untouched = untouched.where(~state_bucket(buckets).isin(list(versions)))
+    written = spark.read.schema(AUDIT_LINES).parquet(*versions.values())
+    return untouched.unionByName(written)
 
 
 def run_report_replace(
     spark: SparkSession, source: str, checkpoint: str, base: DataFrame, states_path: str,
-    orphans_path: str, max_files_per_trigger: int | None = None,
+    orphans_path: str, max_files_per_trigger: int | None = None, buckets: int = STATE_BUCKETS,
 ) -> None:
     """Apply report files in arrival order: each replaces the stored lines of the
     hosts it reports. Files taken together in one micro-batch are applied in
-    file-name order. Every new state goes to a new folder; no state is written
-    over, least of all the one being read."""
+    file-name order.
+
+    The store is kept in ``buckets`` hash buckets of the host key. A batch rewrites
+    only the buckets holding hosts it reports, as new folders of its own; the other
+    buckets and every earlier version stay as they are, so the work per batch
+    follows the touched buckets, not the whole store, and nothing is written over.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = _parsed_batch(batch).persist()
-        state = current_state(spark, base, states_path, batch_id)
-        new_state = reports.report_replace_in_file_order(state, parsed)
-        batches.write_batch(new_state, states_path, batch_id)
+        touched = [
+            row[0]
+            for row in reports.batch_keys(parsed).select(state_bucket(buckets)).distinct().collect()
+        ]  # at most ``buckets`` numbers
+        state = current_state(spark, base, states_path, batch_id, buckets)
+        state = state.where(state_bucket(buckets).isin(touched))
+        new_state = reports.report_replace_in_file_order(state, parsed).withColumn(
+            BUCKET_COLUMN, state_bucket(buckets)
+        )
+        batches.write_batch(new_state, states_path, batch_id, partition_by=[BUCKET_COLUMN])
         batches.write_batch(reports.orphan_lines(parsed), orphans_path, batch_id)
         parsed.unpersist()
 
     _start(_record_stream(spark, source, max_files_per_trigger), checkpoint, handle)
 
 
-def read_replaced(spark: SparkSession, base: DataFrame, states_path: str) -> DataFrame:
-    return current_state(spark, base, states_path, 1 << 62)
+def read_replaced(
+    spark: SparkSession, base: DataFrame, states_path: str, buckets: int = STATE_BUCKETS
+) -> DataFrame:
+    return current_state(spark, base, states_path, 1 << 62, buckets)
 
 
 def read_orphans(spark: SparkSession, orphans_path: str) -> DataFrame:

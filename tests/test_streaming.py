@@ -111,3 +111,31 @@ def test_asset_stream_duplicates_across_files(spark, scratch):
     assert file_loads.read_loaded(spark, f"{work}/out").count() == 2
     log = [r.line for r in file_loads.read_load_log(spark, f"{work}/out").collect()]
     assert log[:3] == ["table: asset_register", "loaded: 2", "rejected: 3"] and len(log) == 6
+
+
+def test_report_replace_one_file_per_batch_with_buckets(spark, scratch):
+    from strata.plans import reports
+
+    landing, work = f"{scratch}/landing", f"{scratch}/work"
+    base = spark.createDataFrame(
+        [(f"h{i}", f"old{i}") for i in range(12)] + [(None, "nokey")], "ip string, line string"
+    )
+    files = {
+        "a.csv": "IPAddress-h1\nx1\nIPAddress-h2\nx2\n",
+        "b.csv": "IPAddress-h1\ny1\nIPAddress-h7\ny7\n",
+        "c.csv": "orphan\nIPAddress-h7\nz7\nIPAddress-h11\n",
+    }
+    for i, (name, text) in enumerate(sorted(files.items())):
+        _write(landing, name, text, 1_600_000_000 + 100 * i)
+    file_loads.run_report_replace(
+        spark, landing, f"{work}/ck", base, f"{work}/states", f"{work}/orphans",
+        max_files_per_trigger=1, buckets=4,
+    )
+    got = _bag(file_loads.read_replaced(spark, base, f"{work}/states", buckets=4))
+    records = spark.createDataFrame(
+        [(name, i + 1, cell, []) for name, text in files.items() for i, cell in enumerate(text.splitlines())],
+        "file_name string, record_no bigint, cell string, more_fields array<string>",
+    )
+    expected = _bag(reports.report_replace_in_file_order(base, reports.parse_reports(records)))
+    assert got == expected
+    assert file_loads.read_orphans(spark, f"{work}/orphans").count() == 1
