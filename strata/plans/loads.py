@@ -135,10 +135,14 @@ def check_records(records: DataFrame, spec: LoadSpec, existing_keys: DataFrame)
     )
     checked = typed.withColumn("error_code", code).drop("_fields", "_bad")
 
-    passing = checked.where(F.col("error_code").isNull())
+    # The first passing record of each key, as a conditional min over all records:
+    # filtering on error_code first would let the optimizer push the filter below
+    # the CSV parse and repeat the parse once per reference in the condition.
+    passing_order = F.when(F.col("error_code").isNull(), F.struct("file_name", "record_no"))
     firsts = (
-        passing.groupBy(spec.key)
-        .agg(F.min(F.struct("file_name", "record_no")).alias("_first"))
+        checked.groupBy(spec.key)
+        .agg(F.min(passing_order).alias("_first"))
+        .where(F.col("_first").isNotNull())
         .join(existing_keys.select(spec.key), spec.key, "left_anti")
         .select(
             F.col("_first.file_name").alias("file_name"),
