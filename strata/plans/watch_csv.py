@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.calendar import epoch_to_timestamp
 from strata.functions.text import csv_field_count, integer_or_null
+from strata.operators.fence import fence
 from strata.plans import watch
 
 FIELDS = ("user", "episode", "timestamp", "duration")
@@ -58,7 +59,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
             "bad_value",
         )
     )
-    return parsed.select(
+    classified = parsed.select(
         "file_name",
         "line_no",
         "line",
@@ -68,6 +69,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         duration.alias("duration"),
         reason.alias("reason"),
     )
+    # Callers split on reason; the fence keeps that filter from repeating the parse.
+    return fence(classified)
 
 
 def accepted_plays(classified: DataFrame) -> DataFrame:
