@@ -73,8 +73,11 @@ def write_batch(
     return path
 
 
-def committed_batches(spark: SparkSession, table_path: str) -> list[tuple[int, str]]:
-    """(batch id, path of its complete attempt) for every written batch."""
+def committed_batches(
+    spark: SparkSession, table_path: str, since: int = 0, before: int | None = None
+) -> list[tuple[int, str]]:
+    """(batch id, path of its complete attempt) for every written batch numbered
+    from ``since`` and below ``before``; attempts are looked up only for those."""
     p, fs = _fs(spark, table_path)
     if not fs.exists(p):
         return []
@@ -84,6 +87,8 @@ def committed_batches(spark: SparkSession, table_path: str) -> list[tuple[int, s
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(prefix):
             number = int(name[len(prefix):])
+            if number < since or (before is not None and number >= before):
+                continue
             path = committed_path(spark, table_path, number)
             if path is not None:
                 found.append((number, path))
@@ -95,9 +100,7 @@ def read_batches(
 ) -> DataFrame:
     """All written batches of a table (or those numbered below ``before``), with
     ``batch_id``."""
-    chosen = [
-        (n, path) for n, path in committed_batches(spark, table_path) if before is None or n < before
-    ]
+    chosen = committed_batches(spark, table_path, before=before)
     full = f"{schema}, {BATCH_COLUMN} bigint"
     if not chosen:
         return spark.createDataFrame([], full)

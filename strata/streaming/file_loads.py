@@ -120,14 +120,22 @@ def state_bucket(buckets: int = STATE_BUCKETS):
     return F.pmod(F.xxhash64("ip"), F.lit(buckets)).cast("int")
 
 
-def _bucket_versions(spark: SparkSession, states_path: str, before: int) -> dict[int, str]:
-    """For each bucket, the folder of its newest version written by a batch before
-    ``before`` (listing only: one directory per written batch and bucket)."""
+SNAPSHOTS = "snapshots"
+
+
+def _snapshots_path(states_path: str) -> str:
+    return f"{states_path.rstrip('/')}/{SNAPSHOTS}"
+
+
+def _bucket_versions(
+    spark: SparkSession, states_path: str, since: int, before: int
+) -> dict[int, str]:
+    """For each bucket, the folder of its newest version written by a batch numbered
+    from ``since`` and below ``before`` (listing only: one directory per batch and
+    bucket)."""
     latest: dict[int, str] = {}
     prefix = f"{BUCKET_COLUMN}="
-    for number, path in batches.committed_batches(spark, states_path):
-        if number >= before:
-            continue
+    for _, path in batches.committed_batches(spark, states_path, since, before):
         root = spark._jvm.org.apache.hadoop.fs.Path(path)
         fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
         for status in fs.listStatus(root):
@@ -140,20 +148,50 @@ def _bucket_versions(spark: SparkSession, states_path: str, before: int) -> dict
 def current_state(
     spark: SparkSession, base: DataFrame, states_path: str, before: int, buckets: int = STATE_BUCKETS
 ) -> DataFrame:
-    """The stored lines as left by the batches before ``before``: for every bucket
-    its newest written version, and ``base`` for buckets no batch has touched."""
-    versions = _bucket_versions(spark, states_path, before)
-    untouched = base.select("ip", "line")
+    """The stored lines as left by the batches before ``before``.
+
+    The starting point is the newest snapshot that covers only batches before
+    ``before`` (see :func:`compact_store`), or ``base`` if there is none; on top of
+    it, every bucket rewritten by a later batch is taken from its newest version.
+    """
+    snapshots = batches.committed_batches(spark, _snapshots_path(states_path), before=before + 1)
+    since = snapshots[-1][0] if snapshots else 0
+    versions = _bucket_versions(spark, states_path, since, before)
+    if snapshots:
+        stored = spark.read.schema(f"{AUDIT_LINES}, {BUCKET_COLUMN} int").parquet(snapshots[-1][1])
+        untouched = stored.where(~F.col(BUCKET_COLUMN).isin(list(versions))).select("ip", "line")
+    else:
+        untouched = base.select("ip", "line").where(~state_bucket(buckets).isin(list(versions)))
     if not versions:
         return untouched
-    untouched = untouched.where(~state_bucket(buckets).isin(list(versions)))
     written = spark.read.schema(AUDIT_LINES).parquet(*versions.values())
     return untouched.unionByName(written)
 
 
+def compact_store(
+    spark: SparkSession, base: DataFrame, states_path: str, through: int,
+    buckets: int = STATE_BUCKETS,
+) -> str:
+    """Write the store as left by the batches before ``through`` as one snapshot,
+    laid out by bucket, and return its path.
+
+    Readers start from the newest snapshot and list only the batches after it, so
+    the listing per micro-batch stays short however long a stream runs, and
+    buckets no later batch touched are read by partition pruning. Writing it again
+    for the same ``through`` finds it written; batch folders before it stay where
+    they are for the caller to remove.
+    """
+    state = current_state(spark, base, states_path, through, buckets)
+    state = state.withColumn(BUCKET_COLUMN, state_bucket(buckets))
+    return batches.write_batch(
+        state, _snapshots_path(states_path), through, partition_by=[BUCKET_COLUMN]
+    )
+
+
 def run_report_replace(
     spark: SparkSession, source: str, checkpoint: str, base: DataFrame, states_path: str,
     orphans_path: str, max_files_per_trigger: int | None = None, buckets: int = STATE_BUCKETS,
+    compact_every: int | None = None,
 ) -> None:
     """Apply report files in arrival order: each replaces the stored lines of the
     hosts it reports. Files taken together in one micro-batch are applied in
@@ -163,6 +201,8 @@ def run_report_replace(
     only the buckets holding hosts it reports, as new folders of its own; the other
     buckets and every earlier version stay as they are, so the work per batch
     follows the touched buckets, not the whole store, and nothing is written over.
+    With ``compact_every``, every that many batches the whole store is written as a
+    snapshot (:func:`compact_store`) that later batches and readers start from.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -179,6 +219,8 @@ def run_report_replace(
         batches.write_batch(new_state, states_path, batch_id, partition_by=[BUCKET_COLUMN])
         batches.write_batch(reports.orphan_lines(parsed), orphans_path, batch_id)
         parsed.unpersist()
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_store(spark, base, states_path, batch_id + 1, buckets)
 
     _start(_record_stream(spark, source, max_files_per_trigger), checkpoint, handle)
 

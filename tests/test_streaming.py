@@ -139,3 +139,30 @@ def test_report_replace_one_file_per_batch_with_buckets(spark, scratch):
     expected = _bag(reports.report_replace_in_file_order(base, reports.parse_reports(records)))
     assert got == expected
     assert file_loads.read_orphans(spark, f"{work}/orphans").count() == 1
+
+
+def test_report_replace_compacted_store_reads_the_same(spark, scratch):
+    from strata.sinks import batches
+
+    base = spark.createDataFrame(
+        [(f"h{i}", f"old{i}") for i in range(12)] + [(None, "nokey")], "ip string, line string"
+    )
+    files = {
+        "a.csv": "IPAddress-h1\nx1\nIPAddress-h2\nx2\n",
+        "b.csv": "IPAddress-h1\ny1\nIPAddress-h7\ny7\n",
+        "c.csv": "IPAddress-h7\nz7\nIPAddress-h11\n",
+    }
+    results = {}
+    for every in (None, 1, 2):
+        landing, work = f"{scratch}/landing{every}", f"{scratch}/work{every}"
+        for i, (name, text) in enumerate(sorted(files.items())):
+            _write(landing, name, text, 1_600_000_000 + 100 * i)
+        file_loads.run_report_replace(
+            spark, landing, f"{work}/ck", base, f"{work}/states", f"{work}/orphans",
+            max_files_per_trigger=1, buckets=4, compact_every=every,
+        )
+        results[every] = _bag(file_loads.read_replaced(spark, base, f"{work}/states", buckets=4))
+        snapshots = [n for n, _ in batches.committed_batches(spark, f"{work}/states/snapshots")]
+        assert snapshots == {None: [], 1: [1, 2, 3], 2: [2]}[every]
+    assert results[1] == results[None] and results[2] == results[None]
+    assert results[None][("h1", "y1")] == 1 and ("h1", "x1") not in results[None]
