@@ -147,6 +147,20 @@ def fit(labelled: DataFrame, settings: Settings | None = None) -> ByteNetwork:
     return network
 
 
+def judge_texts(texts: list[str], network: ByteNetwork) -> tuple[list[str], list[float]]:
+    """Language and score of each whole text; ``und`` with score 0 for one without a letter."""
+    windows = [cut_windows(text.encode(), network.settings.window) for text in texts]
+    chances = network.predict(np.concatenate(windows))
+    starts = np.cumsum([0, *map(len, windows)])
+    names, scores = [], []
+    for text, a, b in zip(texts, starts, starts[1:], strict=False):
+        mean = chances[a:b].mean(axis=0)
+        known = LETTER.search(text) is not None
+        names.append(network.languages[int(mean.argmax())] if known else "und")
+        scores.append(min(1.0, float(mean.max())) if known else 0.0)
+    return names, scores
+
+
 def identify(documents: DataFrame, network: ByteNetwork, key: str = "doc_id") -> DataFrame:
     """``key``, lang_pred and score (0 to 1) for the whole text of every row.
 
@@ -154,25 +168,31 @@ def identify(documents: DataFrame, network: ByteNetwork, key: str = "doc_id") ->
     """
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        size = network.settings.window
         for batch in batches:
             for part in slices(batch, limit=1 << 20):
-                names, scores = [], []
-                texts = part.column("text").to_pylist()
-                windows = [cut_windows(text.encode(), size) for text in texts]
-                chances = network.predict(np.concatenate(windows))
-                starts = np.cumsum([0, *map(len, windows)])
-                for text, a, b in zip(texts, starts, starts[1:], strict=False):
-                    mean = chances[a:b].mean(axis=0)
-                    known = LETTER.search(text) is not None
-                    names.append(network.languages[int(mean.argmax())] if known else "und")
-                    scores.append(min(1.0, float(mean.max())) if known else 0.0)
-                yield pa.record_batch([part.column(key), pa.array(names), pa.array(scores)], names=[key, "lang_pred", "score"])
+                names, scores = judge_texts(part.column("text").to_pylist(), network)
+                columns = [part.column(key), pa.array(names, pa.string()), pa.array(scores, pa.float64())]
+                yield pa.record_batch(columns, names=[key, "lang_pred", "score"])
 
     kind = dict(documents.dtypes)[key]
     return documents.select(key, "text").mapInArrow(judge, f"`{key}` {kind}, lang_pred string, score double")
 
 
+def keep_identified(documents: DataFrame, network: ByteNetwork, least: float = 0.3) -> DataFrame:
+    """The rows of ``documents``, unchanged, whose language is known with a score of ``least``."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = [
+                score
+                for part in slices(batch.select(["text"]), limit=1 << 20)
+                for score in judge_texts(part.column("text").to_pylist(), network)[1]
+            ]
+            yield batch.filter(pa.array([score >= least for score in scores], pa.bool_()))
+
+    return documents.mapInArrow(keep, documents.schema)
+
+
 def fold(key: Column, folds: int) -> Column:
     """A number from 0 to ``folds`` - 1 for each key, by the CRC-32 of the key as text."""
     return F.crc32(key.cast("string").cast("binary")) % folds

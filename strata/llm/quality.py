@@ -85,19 +85,19 @@ def repeated_window_words(words: Column, size: int = WINDOW) -> Column:
 
 
 def measures(documents: DataFrame) -> DataFrame:
-    """doc_id and the counts of each whole text: words, their characters, stop words, symbols,
-    lines, repeated lines, and words in repeated runs."""
+    """``document``, the row as a struct, and the counts of its whole text: words, their characters,
+    symbols, lines, repeated lines, words in repeated runs, and stop words."""
     text = F.coalesce("text", F.lit(""))
     stop_words = [word for line in STOP_WORDS for word in line.split()]
     split = documents.select(
-        "doc_id",
+        F.struct("*").alias("document"),
         text.alias("text"),
         F.array_remove(F.split(text, WORD_BREAK), "").alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")).alias("lines"),
     )
     plain = F.array_remove(F.split(F.lower("text"), r"[^\p{L}]+"), "")
     return split.select(
-        "doc_id",
+        "document",
         F.size("words").cast("long").alias("n_words"),
         F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.regexp_count("text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
@@ -129,19 +129,12 @@ def verdict(rules: tuple[Rule, ...] = RULES) -> Column:
 
 
 def judge_quality(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """The measures of every document (doc_id, text), ``base_failed`` and ``kept``.
+    """Every row of ``documents`` (text) as a struct, its measures, ``base_failed`` and ``kept``.
 
     The base limits ask for 20 words, of which at most 30 % lie in repeated runs of eight; a text
     that fails them is not kept, any other follows ``rules``. A null or empty text has no words
-    and fails. Equal rows are all judged; other columns are ignored.
+    and fails. Equal rows are all judged, and other columns can have any name.
     """
     failed = (F.col("n_words") < 20) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 30)
-    return (
-        measures(documents)
-        .withColumn("base_failed", failed)
-        .withColumn("kept", ~F.col("base_failed") & verdict(rules))
-        .select(
-            "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
-            "n_stop_words", "n_lines",
-        )
-    )
+    judged = measures(documents).withColumn("base_failed", failed)
+    return judged.withColumn("kept", ~F.col("base_failed") & verdict(rules))
