@@ -238,7 +238,7 @@ def score_texts(documents: DataFrame, training: DataFrame, settings: Settings |
         "doc_id",
         "n_tokens",
         (F.col("found") + F.coalesce("more", F.lit(0))).alias("n_known"),
-        F.lit(int(total)).alias("train_tokens"),
+        F.lit(int(total)).cast("long").alias("train_tokens"),
         (numerator - F.col("n_tokens") * base).alias("base_score"),
         (numerator + F.col("moves")).alias("score"),
     )

@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.fence import fence
+
 WORD_BREAK = r"[\x20\x09-\x0D]+"
 SYMBOLS = "[#*$%&|<>]"
 WINDOW = 8
@@ -136,5 +138,5 @@ def judge_quality(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> Data
     and fails. Equal rows are all judged, and other columns can have any name.
     """
     failed = (F.col("n_words") < 20) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 30)
-    judged = measures(documents).withColumn("base_failed", failed)
+    judged = fence(measures(documents)).withColumn("base_failed", failed)
     return judged.withColumn("kept", ~F.col("base_failed") & verdict(rules))
