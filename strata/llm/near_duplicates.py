@@ -8,8 +8,11 @@ misses about one pair in 40,000, at 0.85 one in two million.
 
 Sharing a key only makes a candidate: links are confirmed on the full sets. A key's
 documents are compared with its smallest one first, so a group of n copies costs n
-comparisons; then documents of one key that are still in different components are compared
-with each other. Equal sets are one node throughout.
+comparisons. Where documents of one key are still apart, shingles that no other of them has
+bound what one can share with another, exactly: most edited copies are ruled out by that alone.
+What is left is compared in tiles: blocks of documents that keys connect are cut into parts of
+bounded size, every two parts meet in a task, and only links come out. Equal sets are one node
+throughout.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -117,6 +121,65 @@ def components(links: DataFrame) -> DataFrame:
     return connected_components(ends, item="node", value="other").withColumnRenamed("item", "node")
 
 
+def still_apart(shared: DataFrame, found: DataFrame) -> DataFrame:
+    """The rows of ``shared`` (key, node and more) whose key holds several components of ``found``."""
+    labelled = shared.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    mixed = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return labelled.join(mixed.select("key"), "key")
+
+
+def without_loners(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The rows of ``apart`` (key, node) whose node shares enough shingles with others to be linked at all."""
+    own = sets.join(apart.select("node").distinct(), "node").select("node", F.explode("shingles").alias("shingle"))
+    # a shingle's only node is its least and its greatest one
+    single = own.groupBy("shingle").agg(F.min("node").alias("node"), F.max("node").alias("last")).where("node = last")
+    alone = single.groupBy("node").agg(F.count("*").alias("alone"))
+    loners = sets.select("node", F.size("shingles").alias("size")).join(alone, "node").where(
+        (F.col("size") - F.col("alone")) * 100 < F.col("size") * percent
+    )
+    return apart.join(loners.select("node"), "node", "left_anti")
+
+
+def linked_in_tile(tile: pa.Table, percent: int) -> pa.Table:
+    """Links (node, other) that join different components of a tile's nodes; not more than it has nodes."""
+    tile = tile.combine_chunks()
+    nodes = tile.column("node").to_numpy()
+    lists = tile.column("shingles").chunk(0)
+    sizes = pc.list_value_length(lists).to_numpy()
+    starts = np.cumsum(sizes) - sizes
+    values, codes = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+    component = tile.column("component").to_numpy().copy()
+    found = []
+    mark = np.zeros(len(values), dtype=np.int32)
+    for at in range(len(nodes)):
+        own = codes[starts[at] : starts[at] + sizes[at]]
+        mark[own] = 1
+        shared = np.add.reduceat(mark[codes], starts)
+        mark[own] = 0
+        near = shared * 100 >= (sizes + sizes[at] - shared) * percent
+        for other in np.flatnonzero(near & (component != component[at])):
+            if component[other] != component[at]:
+                found.append((nodes[at], nodes[other]))
+                component[component == component[other]] = component[at]
+    return pa.table({"node": pa.array([a for a, _ in found], pa.int64()), "other": pa.array([b for _, b in found], pa.int64())})
+
+
+def links_in_tiles(apart: DataFrame, found: DataFrame, sets: DataFrame, percent: int, part: int = 200) -> DataFrame:
+    """All links that are missing between the nodes of ``apart`` (key, node), each pair compared on its full sets.
+
+    The nodes of a block are dealt into parts of about ``part``; a task gets two parts.
+    """
+    blocks = connected_components(apart, item="node", value="key").select(F.col("item").alias("node"), F.col("component").alias("block"))
+    parts = blocks.groupBy("block").agg(F.ceil(F.count("*") / part).cast("int").alias("parts"))
+    dealt = blocks.join(parts, "block").withColumn("own", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
+    pairs = F.transform(
+        F.sequence(F.lit(0), F.col("parts") - 1), lambda k: F.struct(F.least("own", k).alias("low"), F.greatest("own", k).alias("high"))
+    )
+    tiles = dealt.select("node", "block", F.explode(pairs).alias("tile")).join(found, "node", "left")
+    tiles = tiles.select("node", "block", "tile", F.coalesce("component", "node").alias("component")).join(sets, "node")
+    return tiles.groupBy("block", "tile").applyInArrow(lambda tile: linked_in_tile(tile, percent), "node long, other long")
+
+
 def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """The near-duplicate group of every document (doc_id, text): doc_id, n_shingles, component_id, kept.
 
@@ -142,16 +205,13 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     links = confirm(pairs, sets, percent).checkpoint()
     found = components(links)
 
-    labelled = shared.select("key", "node").join(found, "node", "left")
-    labelled = labelled.select("key", "node", F.coalesce("component", "node").alias("component"))
-    mixed = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    apart = labelled.join(mixed.select("key"), "key").checkpoint()
-    others = apart.select("key", F.col("node").alias("other"), F.col("component").alias("their"))
-    rest = apart.join(others, "key").where("component < their").select("node", "other").distinct()
-    more = confirm(rest.join(pairs.select(F.col("node").alias("other"), F.col("other").alias("node")), ["node", "other"], "left_anti"), sets, percent)
-    more = more.checkpoint()
-    if not more.isEmpty():
-        found = components(links.unionByName(more))
+    apart = without_loners(still_apart(shared.select("key", "node"), found), sets, percent)
+    apart = still_apart(apart.select("key", "node"), found).select("key", "node").checkpoint()
+    if not apart.isEmpty():
+        theirs = [F.col(name).alias(f"their_{name}") for name in ("size", "common", "component")]
+        more = links_in_tiles(apart, found, sets, percent).checkpoint()
+        if not more.isEmpty():
+            found = components(links.unionByName(more))
 
     known = nodes.join(found, "node", "left").select("doc_id", F.coalesce("component", "node").alias("component_id"))
     result = sketched.select("doc_id", "n_shingles").join(known, "doc_id", "left")
