@@ -15,6 +15,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -90,7 +91,10 @@ def word_counts(documents: DataFrame, settings: Settings) -> DataFrame:
 
 def frequent_items(counts: DataFrame, settings: Settings) -> Items:
     """The ``settings.table`` most frequent words; the first ones are items of their own, and so is the end."""
-    rows = counts.orderBy(F.col("word") != END, F.desc("n"), "word").limit(settings.table).select("word", "n").toPandas()
+    first = counts.orderBy(F.col("word") != END, F.desc("n"), "word").limit(settings.table).select("word", "n")
+    rows = first.toPandas()
+    if rows.empty:
+        rows = pd.DataFrame({"word": [END], "n": [0]})
     items = np.where(np.arange(len(rows)) < settings.words, np.arange(len(rows)), -1)
     order = np.argsort(rows["word"].to_numpy())
     return Items(rows["word"].to_numpy()[order], rows["n"].to_numpy()[order], items[order], settings)
@@ -171,14 +175,13 @@ def score_texts(documents: DataFrame, training: DataFrame, settings: Settings |
 
     doc_id, n_tokens, n_known, train_tokens, base_score (log10 probability by single words) and
     score (by classes). Both smooth counts by one half, with one more word for all unseen ones. A
-    null text is empty and has the end token alone. doc_id must be unique; other columns are ignored.
+    null text is empty and has the end token alone; without training texts no token is known. doc_id
+    must be unique; other columns are ignored.
     """
     settings = settings or Settings()
     require_checkpoint_root(documents.sparkSession)
     counts = word_counts(training, settings).checkpoint()
-    total, distinct = counts.agg(F.sum("n"), F.count("*")).first()
-    if not distinct:
-        raise ValueError("no text to learn from")
+    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     frequent = frequent_items(counts, settings)
     pairs = item_pairs(training, frequent)
     member = exchange(pairs, settings.classes, settings.sweeps)
@@ -215,10 +218,11 @@ def score_texts(documents: DataFrame, training: DataFrame, settings: Settings |
                 sizes = np.diff(words.starts) + 1
                 rare = seen[words.codes] < 0
                 offsets = np.append(0, np.cumsum(rare))[words.starts]
+                found = np.diff(np.append(0, np.cumsum(seen[words.codes] > 0))[words.starts])
                 columns = {
                     "doc_id": part.column("doc_id"),
                     "n_tokens": pa.array(sizes),
-                    "found": pa.array(sizes - np.diff(offsets)),
+                    "found": pa.array(found + (end_count > 0)),
                     "numerator": pa.array(numerator),
                     "moves": pa.array(moved[ends[1:] - 1] - moved[ends[:-1] - 1]),
                     "rare": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(hashes[words.codes[rare]])),

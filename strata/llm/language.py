@@ -123,13 +123,14 @@ def fit(labelled: DataFrame, settings: Settings | None = None) -> ByteNetwork:
     """A network trained on ``labelled`` (text, lang); rows without either are left out.
 
     Of each language about ``settings.sample`` texts are drawn by a hash of the text, and windows
-    at places spread over the text; only these come to the driver.
+    at places spread over the text; only these come to the driver. Without labelled text the
+    network knows no language and finds ``und`` everywhere.
     """
     settings = settings or Settings()
     rows = labelled.where("text <> '' AND lang IS NOT NULL").select("text", "lang")
     counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not counts:
-        raise ValueError("no labelled text to learn from")
+        return ByteNetwork(["und"], settings)
     share = F.lit(0.0)
     for lang, count in counts.items():
         share = F.when(F.col("lang") == lang, F.lit(min(1.0, settings.sample / count))).otherwise(share)
@@ -155,7 +156,7 @@ def judge_texts(texts: list[str], network: ByteNetwork) -> tuple[list[str], list
     names, scores = [], []
     for text, a, b in zip(texts, starts, starts[1:], strict=False):
         mean = chances[a:b].mean(axis=0)
-        known = LETTER.search(text) is not None
+        known = network.languages != ["und"] and LETTER.search(text) is not None
         names.append(network.languages[int(mean.argmax())] if known else "und")
         scores.append(min(1.0, float(mean.max())) if known else 0.0)
     return names, scores
