@@ -28,7 +28,7 @@ TAG_BYTES = 32
 BLOCK_BYTES = 16
 HMAC_BLOCK_BYTES = 64
 # URL-safe base64 with canonical '=' padding.
-URLSAFE_B64 = r"^(?:[A-Za-z0-9_-]{4})*(?:[A-Za-z0-9_-]{2}==|[A-Za-z0-9_-]{3}=)?$"
+URLSAFE_B64 = r"^(?:[A-Za-z0-9_-]{4})*(?:[A-Za-z0-9_-]{2}==|[A-Za-z0-9_-]{3}=)?\z"
 
 KEYRING_SCHEMA = "key_name string, inner_pad binary, outer_pad binary, encryption_key binary"
 
@@ -59,9 +59,12 @@ def keyring(spark: SparkSession, keys: Mapping[str, str]) -> DataFrame:
 
 def verify(tokens: DataFrame, token_col: str, ring: DataFrame, key_name: str) -> DataFrame:
     """Add ``reason`` (first failure or ``valid``) and ``plaintext`` (UTF-8 text of a
-    valid token, else null) to ``tokens``."""
+    valid token, else null) to ``tokens``. The keyring must hold ``key_name``."""
+    key = ring.where(F.col("key_name") == key_name)
+    if key.isEmpty():
+        raise ValueError(f"the keyring has no key named {key_name!r}")
     joined = tokens.withColumn("_key_name", F.lit(key_name)).join(
-        F.broadcast(ring.withColumnRenamed("key_name", "_key_name")), "_key_name", "inner"
+        F.broadcast(key.withColumnRenamed("key_name", "_key_name")), "_key_name", "inner"
     )
     token = F.col(token_col)
     well_formed = token.rlike(URLSAFE_B64)

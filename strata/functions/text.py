@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A double-quoted CSV span, where a doubled quote stands for one quote.
-QUOTED_SPAN = r'"(?:[^"]|"")*"'
+# A double-quoted CSV field with what stands before it; a doubled quote stands for one quote. The
+# possessive quantifiers keep the match from recursing once per character of a long field.
+QUOTED_FIELD = r'(^|,) *"(?:[^"]++|"")*+"'
 # Optional sign followed by decimal digits.
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
@@ -26,9 +27,12 @@ def is_present(c) -> Column:
     return col.isNotNull() & (col != F.lit(""))
 
 
-def csv_field_count(record) -> Column:
-    """Number of comma-separated fields of a CSV record, commas inside quotes ignored."""
-    unquoted = F.regexp_replace(_col(record), QUOTED_SPAN, "")
+def csv_field_count(record, spaces_before_quotes: bool = False) -> Column:
+    """Number of comma-separated fields of a CSV record, commas inside quoted fields ignored.
+
+    A quote only opens a field at its start, or behind spaces if these are allowed there."""
+    pattern = QUOTED_FIELD if spaces_before_quotes else QUOTED_FIELD.replace(" *", "")
+    unquoted = F.regexp_replace(_col(record), pattern, "$1")
     return F.size(F.split(unquoted, ",", -1))
 
 

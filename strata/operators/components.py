@@ -20,9 +20,7 @@ from pyspark.sql import functions as F
 from strata.session import require_checkpoint_root
 
 
-def connected_components(
-    edges: DataFrame, item: str = "item", value: str = "value", max_rounds: int = 100
-) -> DataFrame:
+def connected_components(edges: DataFrame, item: str = "item", value: str = "value") -> DataFrame:
     """``(item, component)`` for every item of ``edges``; component is the smallest
     item id reachable through shared values."""
     spark = edges.sparkSession
@@ -30,7 +28,7 @@ def connected_components(
     links = edges.select(F.col(item).alias("item"), F.col(value).alias("value")).distinct()
     links = links.checkpoint()
     labels = links.select("item").distinct().withColumn("label", F.col("item")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         value_labels = links.join(labels, "item").groupBy("value").agg(F.min("label").alias("vlabel"))
         spread = (
             links.join(value_labels, "value")
@@ -53,7 +51,6 @@ def connected_components(
         labels = jumped
         if changed == 0:
             return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
 
 
 def asset_identity_groups(register: DataFrame) -> DataFrame:

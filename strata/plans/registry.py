@@ -159,8 +159,29 @@ _UPDATE = re.compile(
     r"^\s*UPDATE\s+(?P<table>\w+)\s+SET\s+(?P<sets>.*?)(?:\s+WHERE\s+(?P<pred>.*?))?\s*;?\s*$",
     re.IGNORECASE | re.DOTALL,
 )
-# Commas outside single-quoted text.
-_TOP_LEVEL_COMMA = re.compile(r",(?=(?:[^']*'[^']*')*[^']*$)")
+# Quoted text, and the characters that matter for splitting a list of assignments.
+_LIST_PART = re.compile(r"'(?:[^']|'')*'|`[^`]*`|[(),]|[^'`(),]+")
+
+
+def split_list(text: str) -> list[str]:
+    """``text`` split at commas outside quotes and parentheses."""
+    parts, depth = [""], 0
+    for token in _LIST_PART.findall(text):
+        depth += (token == "(") - (token == ")")
+        if token == "," and not depth:
+            parts.append("")
+        else:
+            parts[-1] += token
+    return [part.strip() for part in parts]
+
+
+def column_name(table: DataFrame, name: str) -> str:
+    """The column of ``table`` that ``name`` means, ignoring case as SQL does."""
+    wanted = name.strip().strip("`").lower()
+    for column in table.columns:
+        if column.lower() == wanted:
+            return column
+    raise JobError(f"the table has no column {name.strip()!r}")
 
 
 @dataclass(frozen=True)
@@ -198,9 +219,10 @@ def run_statement(spark: SparkSession, sql: str, tables: Mapping[str, DataFrame]
     register_tables(tables)
     m = _INSERT_SELECT.match(sql or "")
     if m:
-        target = _target(tables, m["table"])
+        name = table_name(tables, m["table"])
+        target = tables[name]
         rows = spark.sql(m["query"])
-        cols = [c.strip() for c in m["cols"].split(",")] if m["cols"] else target.columns
+        cols = [column_name(target, c) for c in m["cols"].split(",")] if m["cols"] else target.columns
         if len(cols) != len(rows.columns):
             raise JobError(f"insert names {len(cols)} columns but its query returns {len(rows.columns)}")
         rows = rows.toDF(*cols)
@@ -210,28 +232,31 @@ def run_statement(spark: SparkSession, sql: str, tables: Mapping[str, DataFrame]
                 for c in target.columns
             ]
         )
-        return StatementResult(m["table"], loads.insert_select(target, full), full)
+        return StatementResult(name, loads.insert_select(target, full), full)
     m = _DELETE.match(sql or "")
     if m:
-        target = _target(tables, m["table"])
+        name = table_name(tables, m["table"])
+        target = tables[name]
         pred = F.expr(m["pred"]) if m["pred"] else F.lit(True)
-        return StatementResult(m["table"], loads.delete_where(target, pred))
+        return StatementResult(name, loads.delete_where(target, pred))
     m = _UPDATE.match(sql or "")
     if m:
-        target = _target(tables, m["table"])
+        name = table_name(tables, m["table"])
+        target = tables[name]
         assignments = {}
-        for part in _TOP_LEVEL_COMMA.split(m["sets"]):
-            name, _, value = part.partition("=")
-            assignments[name.strip()] = F.expr(value.strip())
+        for part in split_list(m["sets"]):
+            column, _, value = part.partition("=")
+            assignments[column_name(target, column)] = F.expr(value.strip())
         pred = F.expr(m["pred"]) if m["pred"] else F.lit(True)
-        return StatementResult(m["table"], loads.update_where(target, pred, assignments))
+        return StatementResult(name, loads.update_where(target, pred, assignments))
     raise JobError("statement is not INSERT ... SELECT, DELETE or UPDATE")
 
 
-def _target(tables: Mapping[str, DataFrame], name: str) -> DataFrame:
-    for key, df in tables.items():
+def table_name(tables: Mapping[str, DataFrame], name: str) -> str:
+    """The key in ``tables`` that ``name`` means, ignoring case as SQL does."""
+    for key in tables:
         if key.lower() == name.lower():
-            return df
+            return key
     raise JobError(f"statement targets unknown table {name!r}")
 
 
@@ -264,7 +289,7 @@ def run_load_job(
     fields; returns the statement and the checked records (see plans.loads)."""
     job = find_job(registry, job_id, kind="load")
     stmt = load_statement(job.query)
-    bound = [c for c in stmt.columns]
+    bound = [column_name(target, c) for c in stmt.columns]
     rest = [f for f in base.struct.fields if f.name not in bound]
     ordered = [base.struct[c] for c in bound] + rest
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ordered)

@@ -1,8 +1,8 @@
 """Report loads end to end: parse, store, write the side outputs, return the figures.
 
 * :func:`append_load` appends the body lines of every report (packed body lines and
-  lines under no host included) to the stored lines as one batch named by the
-  input, so a rerun after a stop does not append them twice.
+  lines under no host included) to the stored lines as one batch named by the run:
+  a rerun adds them again, a stopped run resumed under its id does not.
 * :func:`replace_load` writes the complete new state (every reported host's lines
   replaced by the batch's) as the next version of the store, never over the version
   being read, and writes the lines under no host key to a separate output.
@@ -38,7 +38,7 @@ def append_load(
 ) -> dict[str, int]:
     """Append the body lines of ``records`` to the stored lines at ``target_root``
     (a batch folder table, see strata.sinks.batches)."""
-    batch = batch or outputs.load_id(records)
+    batch = batch or outputs.new_run_id()
     parsed = reports.parse_reports(records).persist()
     try:
         body = parsed.where(~F.col("is_header")).select("ip", "line")

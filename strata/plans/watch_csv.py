@@ -41,7 +41,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         "file_name",
         "line_no",
         "line",
-        csv_field_count("line").alias("_fields"),
+        csv_field_count("line", spaces_before_quotes=True).alias("_fields"),
         F.from_csv("line", _FIELD_SCHEMA, _CSV_OPTIONS).alias("_f"),
     )
     user = F.trim(F.col("_f.user"))

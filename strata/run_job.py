@@ -17,6 +17,9 @@ What happens depends on the job's kind (see ``strata.plans.registry.dispatch``):
   ``--input`` with the register's checks, appends accepted rows to
   ``<state>/<table>/appended``, and writes the bad-record file and load log when
   asked.
+
+With ``--state`` every job sees the tables as earlier jobs left them. Each run adds its
+rows; to resume a stopped run, before any other job changes the table, give its ``--run-id``.
 """
 
 from __future__ import annotations
@@ -40,6 +43,8 @@ LOAD_TARGETS = {"asset_register": loads.ASSET_LOAD}
 def run(spark: SparkSession, args: argparse.Namespace) -> str:
     registry_df = read_table(spark, args.tables, "job_registry")
     tables = {name: read_table(spark, args.tables, name) for name in DEFAULT_TABLES}
+    if args.state:
+        tables = {name: outputs.read_table_state(df, f"{args.state.rstrip('/')}/{name}") for name, df in tables.items()}
     job = registry.find_job(registry_df, args.job_id)
     sql = args.sql or job.query
     if job.kind == "read":
@@ -52,10 +57,8 @@ def run(spark: SparkSession, args: argparse.Namespace) -> str:
         change = registry.run_statement(spark, sql, tables)
         root = f"{args.state.rstrip('/')}/{change.table}"
         if change.inserted is not None:
-            root = f"{root}/appended"
-            batch = outputs.load_id(change.inserted)
             inserted = change.inserted.persist()
-            batches.write_batch(inserted, root, batch)
+            batches.write_batch(inserted, outputs.append_root(spark, root), args.run_id)
             count = inserted.count()
             inserted.unpersist()
             return f"{job.id}: {count} rows inserted into {change.table}"
@@ -64,14 +67,14 @@ def run(spark: SparkSession, args: argparse.Namespace) -> str:
     if not args.input:
         raise registry.JobError(f"load job {job.id!r} needs --input")
     stmt = registry.load_statement(sql)
-    base = LOAD_TARGETS.get(stmt.table)
+    table = registry.table_name(tables, stmt.table)
+    base = LOAD_TARGETS.get(table)
     if base is None:
-        raise registry.JobError(f"no load declaration for table {stmt.table!r}")
+        raise registry.JobError(f"no load declaration for table {table!r}")
     records = read_line_records(spark, args.input)
-    _, checked = registry.run_load_job(registry_df, job.id, records, tables[stmt.table], base)
-    batch = outputs.write_load_outputs(
-        checked, base, f"{args.state.rstrip('/')}/{stmt.table}/appended", args.bad, args.log, stmt.table
-    )
+    _, checked = registry.run_load_job(registry_df, job.id, records, tables[table], base)
+    target = outputs.append_root(spark, f"{args.state.rstrip('/')}/{table}")
+    batch = outputs.write_load_outputs(checked, base, target, args.bad, args.log, table, args.run_id)
     return f"{job.id}: load batch {batch} written"
 
 
@@ -85,6 +88,9 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     parser.add_argument("--log", default=None, help="load log path")
     parser.add_argument("--bad", default=None, help="bad-record file path")
     parser.add_argument("--input", default=None, help="CSV files for load jobs")
+    parser.add_argument(
+        "--run-id", type=int, default=outputs.new_run_id(), help="id of a stopped run to resume (default: a new run)"
+    )
     return parser.parse_args(argv)
 
 
@@ -92,6 +98,7 @@ def main(argv: list[str] | None = None) -> int:
     args = parse_args(sys.argv[1:] if argv is None else argv)
     spark = SparkSession.builder.appName(f"job {args.job_id}").getOrCreate()
     try:
+        print(f"run id {args.run_id}")
         print(run(spark, args))
     except registry.JobError as exc:
         print(f"error: {exc}", file=sys.stderr)

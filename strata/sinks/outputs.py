@@ -6,14 +6,15 @@
   replaces what readers see without removing the earlier output, readers never
   see a half-written version, and the state being read is never written over.
 * A write is refused when the target overlaps a path the plan itself reads.
-* Load outputs append accepted rows as a batch named by a load id derived from
-  the input, so rerunning a stopped load finds its batch already written (or
-  writes it once) instead of adding rows twice.
+* Loads append rows as a batch named by the id of the run, so a stopped run that is
+  resumed under its id finds its batch already written (or writes it once), while
+  every new run adds its rows.
+* A table's current rows are its newest version and the batches appended since.
 """
 
 from __future__ import annotations
 
-import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -129,14 +130,28 @@ def write_new_state(df: DataFrame, root: str, partition_by: list[str] | None = N
     return path
 
 
+def append_root(spark: SparkSession, root: str) -> str:
+    """Where batches are appended to the table at ``root`` until its next version is written."""
+    complete = [n for n, done in _versions(spark, f"{root}/versions") if done]
+    return f"{root}/appended/after={complete[-1] if complete else 0}"
+
+
+def read_table_state(base: DataFrame, root: str) -> DataFrame:
+    """The current rows of the changed table at ``root``, which began as ``base``."""
+    spark, schema = base.sparkSession, base.schema
+    path = current_version_path(spark, f"{root}/versions")
+    state = spark.read.schema(schema).parquet(path) if path else base
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    added = batches.read_batches(spark, append_root(spark, root), ddl)
+    return state.unionByName(added.select(*schema.names))
+
+
 # Loads --------------------------------------------------------------------------
 
-def load_id(records: DataFrame) -> int:
-    """A stable numeric id for a load: a digest of the input files it reads (or of
-    the plan for inputs that are not files)."""
-    files = sorted(records.inputFiles())
-    text = "\n".join(files) if files else f"plan:{records.semanticHash()}"
-    return int(hashlib.sha256(text.encode()).hexdigest()[:15], 16)
+def new_run_id() -> int:
+    """An id for a new run of a load. Passing a stopped run's id again resumes that run, which then
+    adds nothing twice; any other run adds its rows, also when it reads the same files."""
+    return uuid.uuid4().int >> 68
 
 
 def write_load_outputs(
@@ -148,9 +163,9 @@ def write_load_outputs(
     table: str = "target",
     batch: int | None = None,
 ) -> int:
-    """Append accepted rows as batch ``batch`` (default: the load id) of the table at
+    """Append accepted rows as batch ``batch`` (default: a new run id) of the table at
     ``table_root``, and write the bad-record file and load log when paths are given."""
-    batch = batch or load_id(checked)
+    batch = batch or new_run_id()
     checked = checked.persist()
     try:
         batches.write_batch(loads.accepted_rows(checked, spec), table_root, batch)

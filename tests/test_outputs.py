@@ -78,8 +78,9 @@ def test_job_runner_kinds(spark, scratch):
     assert lines == ["1,a,1.50", "2,b,", "3,c,"]
     message = run_job.run(spark, run_job.parse_args(["Daily_REFRESH", *base]))
     assert "2 rows inserted" in message
-    run_job.run(spark, run_job.parse_args(["Daily_REFRESH", *base]))  # rerun rewrites its batch
-    assert batches.read_batches(spark, f"{state}/audit_lines/appended", "ip string, line string").count() == 2
+    for run_id in ("5", "5"):  # a new run adds its rows again, the same run resumed does not
+        run_job.run(spark, run_job.parse_args(["Daily_REFRESH", *base, "--run-id", run_id]))
+    assert batches.read_batches(spark, f"{state}/audit_lines/appended/after=0", "ip string, line string").count() == 4
     run_job.run(spark, run_job.parse_args(["PURGE", *base]))
     kept = outputs.read_current(spark, f"{state}/asset_register/versions", loads.ASSET_SCHEMA)
     assert sorted(r.asset_id for r in kept.collect()) == [1, 2]
@@ -87,8 +88,20 @@ def test_job_runner_kinds(spark, scratch):
     with open(f"{scratch}/upload/u.csv", "w") as handle:
         handle.write("7,g,,,1.00,ignored\n1,dup,,,\n8,h\n")
     run_job.run(spark, run_job.parse_args(["LOAD5", *base, "--input", f"{scratch}/upload", "--bad", f"{scratch}/bad", "--log", f"{scratch}/log"]))
-    loaded = batches.read_batches(spark, f"{state}/asset_register/appended", loads.ASSET_SCHEMA).collect()
+    appended = f"{state}/asset_register/appended/after=1"
+    loaded = batches.read_batches(spark, appended, loads.ASSET_SCHEMA).collect()
     assert [(r.asset_id, r.commissioned) for r in loaded] == [(7, None)]
+    with open(f"{scratch}/upload/u.csv", "w") as handle:  # new content at the old path; id 7 is taken by now
+        handle.write("7,again,,,\n9,i,,,\n")
+    run_job.run(spark, run_job.parse_args(["LOAD5", *base, "--input", f"{scratch}/upload"]))
+    loaded = batches.read_batches(spark, appended, loads.ASSET_SCHEMA).collect()
+    assert sorted((r.asset_id, r.hostname) for r in loaded) == [(7, "g"), (9, "i")]
+    fix = "UPDATE ASSET_REGISTER SET OWNER = coalesce(owner, 'none, yet') WHERE asset_id <> 2"
+    run_job.run(spark, run_job.parse_args(["PURGE", *base, "--sql", fix]))
+    kept = outputs.read_current(spark, f"{state}/asset_register/versions", loads.ASSET_SCHEMA)
+    assert {r.asset_id: r.owner for r in kept.collect()} == {1: "none, yet", 2: "o", 7: "none, yet", 9: "none, yet"}
+    with pytest.raises(registry.JobError):
+        run_job.run(spark, run_job.parse_args(["PURGE", *base, "--sql", "UPDATE asset_register SET ownr = 'x'"]))
     with pytest.raises(registry.JobError):
         run_job.run(spark, run_job.parse_args(["NOPE", *base]))
 
@@ -139,3 +152,12 @@ def test_report_table_partitioned_by_year(spark, scratch):
     assert sorted(n for n in os.listdir(path) if not n.startswith(".")) == ["_SUCCESS", "year=2019", "year=2020"]
     back = spark.read.parquet(path).where("year = 2020").collect()
     assert [(r.user_id, r.months_json) for r in back] == [("u", '{"may":10}')]
+
+
+def test_field_count_of_quoted_records(spark):
+    from strata.functions.text import csv_field_count
+
+    records = ['1,h"1,10.0.0.1,o"2,1.00,2020-01-01', '"a,b",c', 'a,"b ""x"", c","d"', '"' + "x," * 100_000 + '",b', "", ' "a,b",c']
+    frame = spark.createDataFrame([(i, r) for i, r in enumerate(records)], "i int, r string").orderBy("i")
+    assert [row[0] for row in frame.select(csv_field_count("r")).collect()] == [6, 2, 3, 2, 1, 3]
+    assert frame.select(csv_field_count("r", spaces_before_quotes=True)).collect()[-1][0] == 2

@@ -58,3 +58,14 @@ def test_health_counts_add_up(spark, data_dir):
     valid = fernet.decrypt_column(tokens, "token", ring, "k").where("is_valid").count()
     assert sum(health.values()) == tokens.count()
     assert health.get("valid", 0) == valid
+
+
+def test_trailing_newline_and_unknown_key(spark, data_dir):
+    import pytest
+
+    tokens = read_table(spark, f"{data_dir}/sf0.001", "vault_tokens")
+    ring = fernet.keyring(spark, {"k": TABLE_KEY})
+    valid = fernet.verify(tokens, "token", ring, "k").where("reason = 'valid'").selectExpr("concat(token, '\n') AS token")
+    assert {row.reason for row in fernet.verify(valid, "token", ring, "k").collect()} == {"malformed"}
+    with pytest.raises(ValueError):
+        fernet.verify(tokens, "token", ring, "other")
