@@ -90,9 +90,17 @@ def word_counts(documents: DataFrame, settings: Settings) -> DataFrame:
 
 
 def frequent_items(counts: DataFrame, settings: Settings) -> Items:
-    """The ``settings.table`` most frequent words; the first ones are items of their own, and so is the end."""
-    first = counts.orderBy(F.col("word") != END, F.desc("n"), "word").limit(settings.table).select("word", "n")
-    rows = first.toPandas()
+    """At most ``settings.table`` of the most frequent words; the first ones are items of their own, and so is the end.
+
+    A histogram of the counts' sizes gives the least count that still fits, so that the driver
+    gets no more words than it keeps, whatever the number of tasks.
+    """
+    size = F.floor(F.log2("n") * 16)
+    sizes = counts.groupBy(size.alias("size")).count().toPandas().sort_values("size", ascending=False)
+    fitting = sizes[sizes["count"].cumsum() < settings.table]
+    least = int(fitting["size"].min()) if len(fitting) else 1 << 20
+    rows = counts.where((size >= least) | (F.col("word") == END)).select("word", "n").toPandas()
+    rows = rows.assign(later=rows["word"] != END).sort_values(["later", "n", "word"], ascending=[True, False, True])
     if rows.empty:
         rows = pd.DataFrame({"word": [END], "n": [0]})
     items = np.where(np.arange(len(rows)) < settings.words, np.arange(len(rows)), -1)
