@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.llm import language, near_duplicates, packing, quality
-from strata.llm.queries import tokenizer_file
+from strata.llm.packing import tokenizer_file
 from strata.session import require_checkpoint_root
 
 

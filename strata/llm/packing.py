@@ -18,6 +18,7 @@ import hashlib
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from pathlib import Path
 from zlib import crc32
 
 import numpy as np
@@ -49,6 +50,11 @@ class Capacity:
     rule: str = "residual"
 
 
+def tokenizer_file(name: str) -> str:
+    """The text of a tokenizer file in the folder that TOKENIZER_DIR names."""
+    return Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
+
+
 class ChunkIds:
     """Token ids, as bytes, of strings without white space; keeps the last ``limit`` strings."""
 

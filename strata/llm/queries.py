@@ -7,13 +7,11 @@ environment variable TOKENIZER_DIR names.
 
 from __future__ import annotations
 
-import os
-from pathlib import Path
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import byte_bpe, class_ngrams, host_trust, html_text, language, near_duplicates, packing, quality
+from strata.llm.packing import tokenizer_file
 
 URL_RULES = [
     host_trust.UrlRule("org", "/", "allow"),
@@ -28,11 +26,6 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
-def tokenizer_file(name: str) -> str:
-    """The text of a tokenizer file."""
-    return Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
-
-
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens: the place of every piece."""
     return packing.pack_documents(_table(spark, root, "documents"), tokenizer_file("word_bpe_49k.json"))
