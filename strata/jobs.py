@@ -8,10 +8,15 @@ one registry row a registry job runs.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import clean, habits, loads, registry, reports, watch
 from strata.operators import components
+from strata.plans import clean, habits, loads, registry, reports, watch
+from strata.plans.versions import row_history
+from strata.session import require_checkpoint_root
+from strata.sinks import outputs
 from strata.sources.tables import read_table
 
 
@@ -255,6 +260,49 @@ def registry_load_job(spark: SparkSession, root: str, job_id: str = "LOAD_ASSETS
     return loads.accepted_rows(checked, loads.ASSET_LOAD)
 
 
+#: Brings staged corrections and new assets into the register; a missing owner keeps the registered one.
+ASSET_REFRESH_MERGE = """
+MERGE INTO ASSET_REGISTER t USING asset_register_staging s ON t.asset_id = s.asset_id
+WHEN MATCHED THEN UPDATE SET HOSTNAME = s.hostname, ip = s.ip, Owner = coalesce(s.owner, t.owner), cost = s.cost
+WHEN NOT MATCHED THEN INSERT (asset_id, hostname, ip, owner, cost, commissioned)
+VALUES (s.asset_id, s.hostname, s.ip, s.owner, s.cost, s.commissioned)
+"""
+
+
+def registry_merge_job(spark: SparkSession, root: str, job_id: str = "ASSET_REFRESH") -> DataFrame:
+    """The asset register after the refresh job, run with a MERGE from the staging table."""
+    tables = _tables(spark, root, ("asset_register", "asset_register_staging"))
+    return registry.run_job(spark, _registry(spark, root), job_id, tables, ASSET_REFRESH_MERGE).new_state
+
+
+def asset_register_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of the asset register over two loads, a merge, a purge and an owner fix.
+
+    Each job reads the version that the one before it wrote; versions go to a new folder of the
+    checkpoint folder and stay there.
+    """
+    folder = f"{require_checkpoint_root(spark)}/asset-register-{uuid.uuid4().hex}"
+    jobs, uploads = _registry(spark, root), read_table(spark, root, "upload_records")
+    tables = _tables(spark, root, ("asset_register", "asset_register_staging"))
+    versions = [tables["asset_register"]]
+    writers = ["LOAD_ASSETS", "LOAD_ASSETS_Q3", "ASSET_REFRESH", "PURGE_OLD_ASSETS", "FIX_OWNER"]
+    for job_id in writers:
+        register = versions[-1]
+        if job_id.startswith("LOAD"):
+            _, checked = registry.run_load_job(jobs, job_id, uploads, register, loads.ASSET_LOAD)
+            changed = loads.insert_select(register, loads.accepted_rows(checked, loads.ASSET_LOAD))
+        else:
+            sql = ASSET_REFRESH_MERGE if job_id == "ASSET_REFRESH" else None
+            changed = registry.run_job(spark, jobs, job_id, tables | {"asset_register": register}, sql).new_state
+        versions.append(spark.read.schema(register.schema).parquet(outputs.write_new_state(changed, folder)))
+    return row_history(versions, [None, *writers])
+
+
+def next_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """The five episodes that most viewers played next, for every episode."""
+    return watch.next_episodes(clean.clean_plays(_events(spark, root)))
+
+
 def watch_events_clean(spark: SparkSession, root: str) -> DataFrame:
     return clean.clean_plays(_events(spark, root))
 

@@ -128,3 +128,13 @@ SELECT * FROM (
   FROM checked WHERE error_code IS NOT NULL
 )
 """
+
+REGISTRY_MERGE_JOB_SQL = """
+SELECT coalesce(t.asset_id, s.asset_id) AS asset_id,
+       CASE WHEN s.asset_id IS NULL THEN t.hostname ELSE s.hostname END AS hostname,
+       CASE WHEN s.asset_id IS NULL THEN t.ip ELSE s.ip END AS ip,
+       coalesce(s.owner, t.owner) AS owner,
+       CASE WHEN s.asset_id IS NULL THEN t.cost ELSE s.cost END AS cost,
+       CASE WHEN t.asset_id IS NULL THEN s.commissioned ELSE t.commissioned END AS commissioned
+FROM asset_register t FULL JOIN asset_register_staging s ON t.asset_id = s.asset_id
+"""

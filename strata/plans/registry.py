@@ -3,7 +3,7 @@
 A registry row holds a job id, an operation code and SQL text. ``R`` jobs read
 (their SQL is a query), ``W`` jobs write (an ``INSERT``: with a ``SELECT`` it is a
 refresh, with positional ``VALUES`` binds it is a CSV load), ``D`` jobs run a
-statement (``DELETE`` or ``UPDATE``). Statements become DataFrame changes that
+statement (``DELETE``, ``UPDATE`` or ``MERGE``). Statements become DataFrame changes that
 return the table's new state; the stored SQL runs on Spark over the tables the
 caller registers as views.
 
@@ -16,7 +16,7 @@ import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.text import plain_line
@@ -159,6 +159,13 @@ _UPDATE = re.compile(
     r"^\s*UPDATE\s+(?P<table>\w+)\s+SET\s+(?P<sets>.*?)(?:\s+WHERE\s+(?P<pred>.*?))?\s*;?\s*$",
     re.IGNORECASE | re.DOTALL,
 )
+_MERGE = re.compile(
+    r"^\s*MERGE\s+INTO\s+(?P<table>\w+)(?:\s+(?:AS\s+)?(?P<t>(?!USING\b)\w+))?"
+    r"\s+USING\s+(?P<source>\w+)(?:\s+(?:AS\s+)?(?P<s>(?!ON\b)\w+))?\s+ON\s+(?P<on>.*?)"
+    r"(?:\s+WHEN\s+MATCHED\s+THEN\s+UPDATE\s+SET\s+(?P<sets>.*?))?"
+    r"(?:\s+WHEN\s+NOT\s+MATCHED\s+THEN\s+INSERT\s*\((?P<cols>[^)]*)\)\s*VALUES\s*\((?P<values>.*)\))?\s*;?\s*$",
+    re.IGNORECASE | re.DOTALL,
+)
 # Quoted text, and the characters that matter for splitting a list of assignments.
 _LIST_PART = re.compile(r"'(?:[^']|'')*'|`[^`]*`|[(),]|[^'`(),]+")
 
@@ -177,7 +184,7 @@ def split_list(text: str) -> list[str]:
 
 def column_name(table: DataFrame, name: str) -> str:
     """The column of ``table`` that ``name`` means, ignoring case as SQL does."""
-    wanted = name.strip().strip("`").lower()
+    wanted = name.strip().rpartition(".")[2].strip("`").lower()
     for column in table.columns:
         if column.lower() == wanted:
             return column
@@ -213,8 +220,51 @@ class StatementResult:
     inserted: DataFrame | None = None
 
 
+def assignments(target: DataFrame, text: str) -> dict[str, Column]:
+    """The values that ``a = x, b = y`` gives to columns of ``target``."""
+    found = {}
+    for part in split_list(text):
+        column, _, value = part.partition("=")
+        found[column_name(target, column)] = F.expr(value.strip())
+    return found
+
+
+def merge_statement(merge: re.Match, tables: Mapping[str, DataFrame]) -> StatementResult:
+    """The target of a MERGE with its matched rows updated and unmatched source rows added.
+
+    As in SQL, a target row that several source rows match is an error. It is looked for
+    before the result is returned, over the columns of the condition alone.
+    """
+    name = table_name(tables, merge["table"])
+    target, source = tables[name], tables[table_name(tables, merge["source"])]
+    ours, theirs = merge["t"] or merge["table"], merge["s"] or merge["source"]
+    updated = assignments(target, merge["sets"]) if merge["sets"] else {}
+    added = {}
+    if merge["cols"]:
+        columns, values = split_list(merge["cols"]), split_list(merge["values"])
+        if len(columns) != len(values):
+            raise JobError(f"insert names {len(columns)} columns but has {len(values)} values")
+        added = {column_name(target, c): F.expr(v) for c, v in zip(columns, values, strict=True)}
+
+    rows = target.withColumn("_row", F.monotonically_increasing_id()).alias(ours)
+    staged = source.withColumn("_staged", F.lit(True)).alias(theirs)
+    condition = F.expr(merge["on"])
+    matches = rows.join(staged, condition).groupBy("_row").count()
+    if not matches.where("count > 1").isEmpty():
+        raise JobError(f"several rows of {merge['source']} match one row of {name}")
+
+    pairs = rows.join(staged, condition, "full" if added else "left")
+    known, matched = F.col("_row").isNotNull(), F.col("_row").isNotNull() & F.col("_staged").isNotNull()
+    values = []
+    for field in target.schema.fields:
+        old = F.col(f"{ours}.`{field.name}`")
+        value = F.when(matched, updated.get(field.name, old)).when(known, old).otherwise(added.get(field.name, F.lit(None)))
+        values.append(value.cast(field.dataType).alias(field.name))
+    return StatementResult(name, pairs.select(*values))
+
+
 def run_statement(spark: SparkSession, sql: str, tables: Mapping[str, DataFrame]) -> StatementResult:
-    """Apply an INSERT ... SELECT, DELETE or UPDATE to the named table and return
+    """Apply an INSERT ... SELECT, DELETE, UPDATE or MERGE to the named table and return
     its new state. The target must be one of ``tables``."""
     register_tables(tables)
     m = _INSERT_SELECT.match(sql or "")
@@ -243,13 +293,12 @@ def run_statement(spark: SparkSession, sql: str, tables: Mapping[str, DataFrame]
     if m:
         name = table_name(tables, m["table"])
         target = tables[name]
-        assignments = {}
-        for part in split_list(m["sets"]):
-            column, _, value = part.partition("=")
-            assignments[column_name(target, column)] = F.expr(value.strip())
         pred = F.expr(m["pred"]) if m["pred"] else F.lit(True)
-        return StatementResult(name, loads.update_where(target, pred, assignments))
-    raise JobError("statement is not INSERT ... SELECT, DELETE or UPDATE")
+        return StatementResult(name, loads.update_where(target, pred, assignments(target, m["sets"])))
+    m = _MERGE.match(sql or "")
+    if m:
+        return merge_statement(m, tables)
+    raise JobError("statement is not INSERT ... SELECT, DELETE, UPDATE or MERGE")
 
 
 def table_name(tables: Mapping[str, DataFrame], name: str) -> str:

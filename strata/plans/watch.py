@@ -386,3 +386,29 @@ def viewing_sessions(
             "total",
         )
     )
+
+
+def next_episodes(plays: DataFrame, top: int = 5) -> DataFrame:
+    """For every episode, the ``top`` episodes that most users played directly after it.
+
+    ``plays`` are clean plays, taken by ``ts`` and then episode. Each user's days are ordered
+    apart, and only the first and last play of a day take part in joining days, so a user with
+    very many plays is spread over tasks.
+    """
+    in_day = Window.partitionBy("user_id", "day").orderBy("ts", "episode_id")
+    placed = plays.select("user_id", "episode_id", "ts", F.to_date("ts").alias("day")).select(
+        "user_id", "day", "episode_id",
+        F.lead("episode_id").over(in_day).alias("next_episode_id"),
+        F.lag("episode_id").over(in_day).isNull().alias("opens"),
+    )
+    closes = F.col("next_episode_id").isNull()
+    over_days = Window.partitionBy("user_id").orderBy("day", closes)
+    edges = placed.where(F.col("opens") | closes).withColumn("following", F.lead("episode_id").over(over_days))
+    steps = placed.where(~closes).select("user_id", "episode_id", "next_episode_id").unionByName(
+        edges.where(closes).select("user_id", "episode_id", F.col("following").alias("next_episode_id"))
+    )
+    followed = steps.where("next_episode_id <> episode_id").distinct()
+    users = followed.groupBy("episode_id", "next_episode_id").agg(F.count("*").alias("users"))
+    best = Window.partitionBy("episode_id").orderBy(F.desc("users"), "next_episode_id")
+    ranked = users.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+    return ranked.select("episode_id", "rank", "next_episode_id", "users")

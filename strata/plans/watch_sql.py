@@ -216,3 +216,18 @@ UNION ALL
 SELECT user_id, episode_id, ts, duration, device, received_at, 'redelivery' AS reason
 FROM r WHERE rn > 1
 """
+
+NEXT_EPISODES_SQL = f"""
+WITH plays AS ({WATCH_EVENTS_CLEAN_SQL}),
+steps AS (
+  SELECT user_id, episode_id, lead(episode_id) OVER (PARTITION BY user_id ORDER BY ts, episode_id) AS next_episode_id
+  FROM plays
+),
+counted AS (
+  SELECT episode_id, next_episode_id, count(DISTINCT user_id) AS users
+  FROM steps WHERE next_episode_id <> episode_id GROUP BY ALL
+)
+SELECT episode_id, CAST(rank AS INTEGER) AS rank, next_episode_id, users
+FROM (SELECT *, row_number() OVER (PARTITION BY episode_id ORDER BY users DESC, next_episode_id) AS rank FROM counted)
+WHERE rank <= 5
+"""

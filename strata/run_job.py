@@ -11,7 +11,7 @@ What happens depends on the job's kind (see ``strata.plans.registry.dispatch``):
   version is the current export; nothing is deleted);
 * refresh (a W job with ``INSERT ... SELECT``): appends only the inserted rows to
   ``<state>/<table>/appended`` as a batch and reports the number of rows inserted;
-* statement (a D job with ``DELETE``/``UPDATE``): writes the table's new state as
+* statement (``DELETE``, ``UPDATE`` or ``MERGE``): writes the table's new state as
   the next version under ``<state>/<table>/versions``;
 * load (a W job with positional ``VALUES`` binds): loads the CSV files at
   ``--input`` with the register's checks, appends accepted rows to
@@ -42,7 +42,7 @@ LOAD_TARGETS = {"asset_register": loads.ASSET_LOAD}
 
 def run(spark: SparkSession, args: argparse.Namespace) -> str:
     registry_df = read_table(spark, args.tables, "job_registry")
-    tables = {name: read_table(spark, args.tables, name) for name in DEFAULT_TABLES}
+    tables = {name: read_table(spark, args.tables, name) for name in (*DEFAULT_TABLES, *args.table)}
     if args.state:
         tables = {name: outputs.read_table_state(df, f"{args.state.rstrip('/')}/{name}") for name, df in tables.items()}
     job = registry.find_job(registry_df, args.job_id)
@@ -83,6 +83,7 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     parser.add_argument("job_id")
     parser.add_argument("--tables", required=True, help="folder of <table>.parquet")
     parser.add_argument("--state", default=None, help="folder for changed tables")
+    parser.add_argument("--table", action="append", default=[], help="a further table that the SQL names (repeatable)")
     parser.add_argument("--sql", default=None, help="SQL that replaces the stored one")
     parser.add_argument("--output", default=None, help="export folder for read jobs")
     parser.add_argument("--log", default=None, help="load log path")

@@ -86,6 +86,34 @@ def read_csv_records(
     return _numbered(scan, cols, "record_no")
 
 
+def report_record_reader(reader):
+    """Configure a (batch or streaming) reader for report files: ``cell``, the first field, and
+    ``_record``, the whole text of a record that has more."""
+    return csv_record_reader(reader, "cell string, _record string").option("columnNameOfCorruptRecord", "_record")
+
+
+def number_report_records(tagged: DataFrame) -> DataFrame:
+    """``file_name``, ``record_no`` (from 1), ``cell`` and ``more_fields``, the fields behind the
+    first, of rows read with :func:`report_record_reader` and :func:`with_file_columns`."""
+    records = number_file_rows(tagged, ["cell", "_record"], "record_no")
+    field = r',("(?:[^"]++|"")*+"|[^,]*+)'
+    text = F.concat(F.lit(","), F.regexp_replace("_record", r"\r?\n\z", ""))
+    fields = F.regexp_extract_all(text, F.lit(field), 1)
+    plain = F.transform(
+        F.slice(fields, 2, F.size(fields)),
+        lambda field: F.when(
+            field.startswith('"'), F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        ).otherwise(field),
+    )
+    more = F.coalesce(plain, F.array().cast("array<string>"))
+    return records.select("file_name", "record_no", "cell", more.alias("more_fields"))
+
+
+def read_report_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records of headerless report files with all their fields, as report loads take them."""
+    return number_report_records(with_file_columns(report_record_reader(spark.read).csv(path)))
+
+
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """CSV files with a header, letting the reader infer column types.
 

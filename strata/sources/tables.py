@@ -39,6 +39,7 @@ SCHEMAS = {
     "report_records": REPORT_RECORDS,
     "audit_lines": AUDIT_LINES,
     "asset_register": ASSET_REGISTER,
+    "asset_register_staging": ASSET_REGISTER,
     "upload_records": UPLOAD_RECORDS,
     "vault_tokens": VAULT_TOKENS,
     "job_registry": JOB_REGISTRY,

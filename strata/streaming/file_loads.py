@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from strata.plans import loads, reports, watch_csv
 from strata.sinks import batches
-from strata.sources.files import csv_record_reader, number_file_rows, with_file_columns
+from strata.sources.files import number_file_rows, number_report_records, report_record_reader, with_file_columns
 from strata.sources.tables import AUDIT_LINES
 
 PLAY_SCHEMA = (
@@ -53,7 +53,7 @@ def _record_stream(spark: SparkSession, source: str, max_files: int | None) -> D
     reader = spark.readStream
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return with_file_columns(csv_record_reader(reader).csv(source))
+    return with_file_columns(report_record_reader(reader).csv(source))
 
 
 # Watch-log CSV ------------------------------------------------------------------
@@ -85,10 +85,7 @@ def read_line_rejects(spark: SparkSession, rejects_path: str) -> DataFrame:
 # Sectioned reports --------------------------------------------------------------
 
 def _parsed_batch(batch: DataFrame) -> DataFrame:
-    records = number_file_rows(batch, ["cell"], "record_no").withColumn(
-        "more_fields", F.array().cast("array<string>")
-    )
-    return reports.parse_reports(records)
+    return reports.parse_reports(number_report_records(batch))
 
 
 def run_report_append(

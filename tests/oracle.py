@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 
 TABLES = (
-    "watch_events", "watch_csv", "report_records", "audit_lines", "asset_register",
+    "watch_events", "watch_csv", "report_records", "audit_lines", "asset_register", "asset_register_staging",
     "upload_records", "vault_tokens", "job_registry",
 )
 
