@@ -208,7 +208,6 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     apart = without_loners(still_apart(shared.select("key", "node"), found), sets, percent)
     apart = still_apart(apart.select("key", "node"), found).select("key", "node").checkpoint()
     if not apart.isEmpty():
-        theirs = [F.col(name).alias(f"their_{name}") for name in ("size", "common", "component")]
         more = links_in_tiles(apart, found, sets, percent).checkpoint()
         if not more.isEmpty():
             found = components(links.unionByName(more))
