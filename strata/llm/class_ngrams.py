@@ -1,24 +1,26 @@
 """Scoring texts with a Brown class model: classes of words follow each other, words come from classes.
 
 Exchange clustering moves one item at a time to the class that raises the likelihood of class
-bigrams most. Items are the most frequent words; every other word belongs to the item of its
-ending, so each word has a class and any text a score.
+bigrams most. Items are the most frequent words, and the endings of all others. Then every other
+word of the training texts joins the class that makes its own neighbours most likely, so what the
+model learns grows with the vocabulary. Only words that no training text holds take the class of
+their ending.
 
-Counts cover the whole training corpus. The most frequent words' counts travel to the tasks as
-a table of fixed size; counts of the others are joined, so nothing that grows with the
+Counts cover the whole training corpus. The most frequent words' counts and classes travel to the
+tasks as a table of bounded size; those of the others are joined, so nothing that grows with the
 vocabulary is broadcast.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.words import Words, hash_strings, lower_ascii, slices, split_words
@@ -30,7 +32,7 @@ END = -1  # the hash that stands for the end of a text
 @dataclass(frozen=True)
 class Settings:
     """Sizes of the model: ``words`` and ``endings`` are clustered into ``classes`` in at most
-    ``sweeps`` passes over the items; ``table`` words have their counts sent to the tasks."""
+    ``sweeps`` passes over the items; ``table`` words have their counts and classes sent to the tasks."""
 
     words: int = 1000
     endings: int = 256
@@ -40,27 +42,34 @@ class Settings:
 
 
 @dataclass
-class Items:
-    """The frequent words, sorted by hash, with their counts and items (-1: that of the ending)."""
+class Table:
+    """Some words, sorted by hash, with their counts and groups (items or classes); the end is always one of them."""
 
     hashes: np.ndarray
     counts: np.ndarray
-    items: np.ndarray
-    settings: Settings
+    groups: np.ndarray
 
-    def find(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Hash, count (-1 if not in the table) and item of each distinct word."""
-        hashes = hash_strings(words.distinct).view(np.int64)
+    @classmethod
+    def of(cls, rows: pd.DataFrame) -> Table:
+        rows = rows.sort_values("word")
+        return cls(*(rows[name].to_numpy(dtype=np.int64) for name in ("word", "n", "group")))
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Count and group of each word; -1 if it is not in the table."""
         at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
         known = self.hashes[at] == hashes
-        items = np.where(known, self.items[at], -1)
-        return hashes, np.where(known, self.counts[at], -1), np.where(items < 0, self.settings.words + endings(words, self.settings), items)
+        return np.where(known, self.counts[at], -1), np.where(known, self.groups[at], -1)
 
     @property
     def end(self) -> tuple[int, int]:
-        """Count and item of the end token."""
-        at = int(np.searchsorted(self.hashes, END))
-        return int(self.counts[at]), int(self.items[at])
+        """Count and group of the end token."""
+        count, group = self.find(np.array([END]))
+        return int(count[0]), int(group[0])
+
+
+def word_hashes(words: Words) -> np.ndarray:
+    """The hash of each distinct word."""
+    return hash_strings(words.distinct).view(np.int64)
 
 
 def endings(words: Words, settings: Settings) -> np.ndarray:
@@ -69,69 +78,74 @@ def endings(words: Words, settings: Settings) -> np.ndarray:
     return (hash_strings(tails) % np.uint64(settings.endings)).astype(np.int64)
 
 
-def word_counts(documents: DataFrame, settings: Settings) -> DataFrame:
-    """word (its hash), ending and n over all texts; every text ends with one end token."""
+def word_counts(documents: DataFrame) -> DataFrame:
+    """word (its hash) and n over all texts; every text ends with one end token."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 words = split_words(lower_ascii(part.column("text")))
-                found = np.bincount(words.codes, minlength=len(words.distinct))
-                columns = (
-                    np.append(hash_strings(words.distinct).view(np.int64), END),
-                    np.append(endings(words, settings), -1),
-                    np.append(found, len(part)),
-                )
-                used = columns[2] > 0
-                yield pa.record_batch([pa.array(c[used]) for c in columns], names=["word", "ending", "n"])
+                found = np.append(np.bincount(words.codes, minlength=len(words.distinct)), len(part))
+                hashes, used = np.append(word_hashes(words), END), found > 0
+                yield pa.record_batch([pa.array(hashes[used]), pa.array(found[used])], names=["word", "n"])
 
-    counted = documents.select("text").mapInArrow(count, "word long, ending long, n long")
-    return counted.groupBy("word").agg(F.first("ending").alias("ending"), F.sum("n").alias("n"))
+    return documents.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def frequent_items(counts: DataFrame, settings: Settings) -> Table:
+    """The most frequent words, each an item of its own, and so is the end."""
+    rows = counts.orderBy(F.col("word") != END, F.desc("n"), "word").limit(settings.words).toPandas()
+    if rows.empty:
+        rows = pd.DataFrame({"word": [END], "n": [0]})
+    return Table.of(rows.assign(group=np.arange(len(rows))))
 
 
-def frequent_items(counts: DataFrame, settings: Settings) -> Items:
-    """At most ``settings.table`` of the most frequent words; the first ones are items of their own, and so is the end.
+def frequent_classes(known: DataFrame, settings: Settings) -> Table:
+    """At most ``settings.table`` of the most frequent words, and the end, with their classes.
 
     A histogram of the counts' sizes gives the least count that still fits, so that the driver
     gets no more words than it keeps, whatever the number of tasks.
     """
     size = F.floor(F.log2("n") * 16)
-    sizes = counts.groupBy(size.alias("size")).count().toPandas().sort_values("size", ascending=False)
+    sizes = known.groupBy(size.alias("size")).count().toPandas().sort_values("size", ascending=False)
     fitting = sizes[sizes["count"].cumsum() < settings.table]
     least = int(fitting["size"].min()) if len(fitting) else 1 << 20
-    rows = counts.where((size >= least) | (F.col("word") == END)).select("word", "n").toPandas()
-    rows = rows.assign(later=rows["word"] != END).sort_values(["later", "n", "word"], ascending=[True, False, True])
-    if rows.empty:
-        rows = pd.DataFrame({"word": [END], "n": [0]})
-    items = np.where(np.arange(len(rows)) < settings.words, np.arange(len(rows)), -1)
-    order = np.argsort(rows["word"].to_numpy())
-    return Items(rows["word"].to_numpy()[order], rows["n"].to_numpy()[order], items[order], settings)
+    rows = known.where((size >= least) | (F.col("word") == END)).select("word", "n", F.col("class").alias("group")).toPandas()
+    return Table.of(rows if len(rows) else pd.DataFrame({"word": [END], "n": [0], "group": [0]}))
 
 
-def item_sequence(words: Words, items: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
-    """The items of all texts with an end after each, after a first end; and where each text begins."""
-    sequence = np.insert(items[words.codes], words.starts, end)
-    return sequence, words.starts[:-1] + np.arange(1, len(words.starts))
+def group_sequence(words: Words, groups: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """The groups of all texts with an end after each, after a first end; and the place of each word in it."""
+    texts = np.repeat(np.arange(1, len(words.starts)), np.diff(words.starts))
+    return np.insert(groups[words.codes], words.starts, end), np.arange(len(words.codes)) + texts
 
 
-def item_pairs(documents: DataFrame, frequent: Items) -> np.ndarray:
-    """How often each item follows each other one, over all texts: previous x next."""
-    size = frequent.settings.words + frequent.settings.endings
+def group_pairs(documents: DataFrame, find: Callable[[Words], np.ndarray], end: int, size: int) -> np.ndarray:
+    """How often each of ``size`` groups follows each other one, over all texts: previous x next.
+
+    ``find`` gives the group of each distinct word; pairs with a word of group -1 are left out.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size * size, dtype=np.int64)
         for batch in batches:
             for part in slices(batch):
                 words = split_words(lower_ascii(part.column("text")))
-                sequence, _ = item_sequence(words, frequent.find(words)[2], frequent.end[1])
-                total += np.bincount(sequence[:-1] * size + sequence[1:], minlength=size * size)
+                sequence, _ = group_sequence(words, find(words), end)
+                before, after = sequence[:-1], sequence[1:]
+                total += np.bincount((before * size + after)[(before >= 0) & (after >= 0)], minlength=size * size)
         pair = np.flatnonzero(total)
         yield pa.record_batch([pa.array(pair), pa.array(total[pair])], names=["pair", "n"])
 
-    rows = documents.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
-    pairs = np.zeros(size * size)
-    pairs[rows["pair"].to_numpy(dtype=np.int64)] = rows["n"].to_numpy()
-    return pairs.reshape(size, size)
+    return pair_table(documents.select("text").mapInArrow(count, "pair long, n long"), size)
+
+
+def pair_table(pairs: DataFrame, size: int) -> np.ndarray:
+    """The sums of ``pairs`` (pair, n) as a table of ``size`` x ``size``."""
+    rows = pairs.groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    table = np.zeros(size * size)
+    table[rows["pair"].to_numpy(dtype=np.int64)] = rows["n"].to_numpy()
+    return table.reshape(size, size)
 
 
 def _gain(n: np.ndarray) -> np.ndarray:
@@ -178,79 +192,179 @@ def exchange(pairs: np.ndarray, classes: int, sweeps: int) -> np.ndarray:
     return member
 
 
+def transitions(follows: np.ndarray) -> np.ndarray:
+    """The log10 probability of each class after each other one, smoothed by the classes' shares."""
+    share = (follows.sum(axis=0) + 1) / (follows.sum() + len(follows))
+    return np.log10((follows + 10 * share) / (follows.sum(axis=1, keepdims=True) + 10))
+
+
+def learned_classes(training: DataFrame, items: Table, member: np.ndarray, follows: np.ndarray, settings: Settings) -> DataFrame:
+    """word and class of every training word that is no item: the class in which its neighbours are most likely.
+
+    A word's neighbours are counted by class, before and after it, over all texts. A task's counts
+    for a word are one row of at most two numbers for each class.
+    """
+    classes = len(follows)
+    slots = 2 * classes
+    moves = transitions(follows)
+    # what one neighbour of each class, before or after a word, adds to the likelihood of the word in each class
+    weights = np.concatenate((moves - np.log10(follows.sum(axis=0) + 1), moves.T))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                words = split_words(lower_ascii(part.column("text")))
+                hashes = word_hashes(words)
+                item = items.find(hashes)[1]
+                own = member[np.where(item < 0, settings.words + endings(words, settings), item)]
+                sequence, places = group_sequence(words, own, member[items.end[1]])
+                other = item[words.codes] < 0
+                codes, places = words.codes[other].astype(np.int64) * slots, places[other]
+                pairs = np.concatenate((codes + sequence[places - 1], codes + classes + sequence[places + 1]))
+                pairs, n = np.unique(pairs, return_counts=True)
+                found, sizes = np.unique(pairs // slots, return_counts=True)
+                offsets = pa.array(np.append(0, np.cumsum(sizes)), pa.int32())
+                near = pa.ListArray.from_arrays(offsets, pa.array(n * slots + pairs % slots))
+                yield pa.record_batch([pa.array(hashes[found]), near], names=["word", "near"])
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            near = batch.column("near")
+            rows = np.repeat(np.arange(len(batch)), pc.list_value_length(near).to_numpy())
+            values = near.flatten().to_numpy()
+            counted = np.bincount(rows * slots + values % slots, weights=values // slots, minlength=len(batch) * slots)
+            best = (counted.reshape(len(batch), slots) @ weights).argmax(axis=1)
+            yield pa.record_batch([batch.column("word"), pa.array(best, pa.int32())], names=["word", "class"])
+
+    counted = training.select("text").mapInArrow(count, "word long, near array<long>")
+    return counted.groupBy("word").agg(F.flatten(F.collect_list("near")).alias("near")).mapInArrow(choose, "word long, class int")
+
+
+GAPS = "word array<long>, unseen array<short>, before array<short>, after array<short>"
+
+
+def gaps(words: Words, hashes: np.ndarray, unseen: np.ndarray, sequence: np.ndarray, places: np.ndarray) -> dict[str, pa.Array]:
+    """For each text its words of no known class, in order: hash, class if never seen, and the classes beside it (-1: none known)."""
+    open_ = sequence[places] < 0
+    offsets = pa.array(np.append(0, np.cumsum(open_))[words.starts], pa.int32())
+    codes, at = words.codes[open_], places[open_]
+    columns = {"word": hashes[codes], "unseen": unseen[codes], "before": sequence[at - 1], "after": sequence[at + 1]}
+    kinds = {"word": pa.int64()}
+    return {k: pa.ListArray.from_arrays(offsets, pa.array(v, kinds.get(k, pa.int16()))) for k, v in columns.items()}
+
+
+def fill_gaps(texts: DataFrame, known: DataFrame, classes: int) -> DataFrame:
+    """The words in the gaps of ``texts`` (row and ``GAPS``): row, n (null if unseen), and the pairs of classes they make.
+
+    ``pair`` is that with the word before, ``next_pair`` that with the word after, null if that is in a gap too.
+    """
+    words = texts.select("row", F.posexplode(F.arrays_zip("word", "unseen", "before", "after"))).select("row", "pos", "col.*")
+    found = words.join(known, "word", "left").withColumn("class", F.coalesce("class", F.col("unseen").cast("int")))
+    last = F.lag("class").over(Window.partitionBy("row").orderBy("pos"))
+    before = F.when(F.col("before") >= 0, F.col("before").cast("int")).otherwise(last)
+    return found.select(
+        "row",
+        "n",
+        (before * classes + F.col("class")).alias("pair"),
+        F.when(F.col("after") >= 0, F.col("class") * classes + F.col("after")).alias("next_pair"),
+    )
+
+
+def class_pairs(training: DataFrame, known: DataFrame, table: Table, classes: int) -> np.ndarray:
+    """How often each class follows each other one in ``training``, whose words all have a class in ``known``."""
+
+    def find_gaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                words = split_words(lower_ascii(part.column("text")))
+                hashes = word_hashes(words)
+                sequence, places = group_sequence(words, table.find(hashes)[1], table.end[1])
+                yield pa.record_batch({"row": part.column("row")} | gaps(words, hashes, np.zeros_like(hashes), sequence, places))
+
+    pairs = group_pairs(training, lambda words: table.find(word_hashes(words))[1], table.end[1], classes)
+    texts = training.select(F.monotonically_increasing_id().alias("row"), "text").mapInArrow(find_gaps, f"row long, {GAPS}")
+    filled = fill_gaps(texts, known, classes).select(F.explode(F.array("pair", "next_pair")).alias("pair"), F.lit(1).alias("n"))
+    return pairs + pair_table(filled.where("pair IS NOT NULL"), classes)
+
+
 def score_texts(documents: DataFrame, training: DataFrame, settings: Settings | None = None) -> DataFrame:
     """Every document (doc_id, text) scored by a model of ``training`` (text).
 
     doc_id, n_tokens, n_known, train_tokens, base_score (log10 probability by single words) and
     score (by classes). Both smooth counts by one half, with one more word for all unseen ones. A
-    null text is empty and has the end token alone; without training texts no token is known. doc_id
-    must be unique; other columns are ignored.
+    null text is empty and has the end token alone; without training texts no token is known. Each
+    row is scored by itself, whether its doc_id is null or repeated; other columns are ignored.
     """
     settings = settings or Settings()
-    require_checkpoint_root(documents.sparkSession)
-    counts = word_counts(training, settings).checkpoint()
+    spark = documents.sparkSession
+    require_checkpoint_root(spark)
+    counts = word_counts(training).checkpoint()
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = frequent_items(counts, settings)
-    pairs = item_pairs(training, frequent)
-    member = exchange(pairs, settings.classes, settings.sweeps)
+    items = frequent_items(counts, settings)
+
+    def item_of(words: Words) -> np.ndarray:
+        item = items.find(word_hashes(words))[1]
+        return np.where(item < 0, settings.words + endings(words, settings), item)
 
+    pairs = group_pairs(training, item_of, items.end[1], settings.words + settings.endings)
+    member = exchange(pairs, settings.classes, settings.sweeps)
     one_hot = np.eye(settings.classes)[member]
-    follows = one_hot.T @ pairs @ one_hot
-    share = (follows.sum(axis=0) + 1) / (follows.sum() + settings.classes)
-    transition = np.log10((follows + 10 * share) / (follows.sum(axis=1, keepdims=True) + 10))
 
-    spark = documents.sparkSession
-    own = [(int(h), int(member[i])) for h, i in zip(frequent.hashes, frequent.items, strict=True) if i >= 0]
-    by_word = F.broadcast(spark.createDataFrame(own, "word long, class int"))  # settings.words rows
-    by_ending = F.element_at(F.array(*map(F.lit, member[settings.words :].tolist())), F.greatest("ending", F.lit(0)).cast("int") + 1)
-    sizes = counts.join(by_word, "word", "left").groupBy(F.coalesce("class", by_ending).alias("class"))
+    own = spark.createDataFrame([(int(h), int(member[i])) for h, i in zip(items.hashes, items.groups, strict=True)], "word long, class int")
+    learned = learned_classes(training, items, member, one_hot.T @ pairs @ one_hot, settings)
+    known = counts.join(learned.unionByName(own), "word").select("word", "n", "class").checkpoint()
+    table = frequent_classes(known, settings)
+    transition = transitions(class_pairs(training, known, table, settings.classes))
+
     mass = np.full(settings.classes, 0.5)
-    for row in sizes.agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():
+    for row in known.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():
         mass[row["class"]] = row["n"] + 0.5 * (row["words"] + 1)
-    within, base = np.log10(mass), float(np.log10(total + 0.5 * (distinct + 1)))
+    step, base = transition - np.log10(mass), float(np.log10(total + 0.5 * (distinct + 1)))
+    by_ending = member[settings.words :]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end_count, end_item = frequent.end
+        end_count, end_class = table.end
         for batch in batches:
             for part in slices(batch):
                 words = split_words(lower_ascii(part.column("text")))
-                hashes, seen, items = frequent.find(words)
-                sequence, begins = item_sequence(words, items, end_item)
-                classes = member[sequence]
-                moves = transition[classes[:-1], classes[1:]] - within[classes[1:]]
+                hashes = word_hashes(words)
+                seen, classes = table.find(hashes)
+                sequence, places = group_sequence(words, classes, end_class)
+                before, after = sequence[:-1], sequence[1:]
+                moved = np.append(0, np.cumsum(np.where((before >= 0) & (after >= 0), step[before, after], 0)))
+                ends = words.starts + np.arange(len(words.starts))
                 logs = np.where(seen >= 0, np.log10(np.maximum(seen, 0) + 0.5), 0)
-                ends = np.append(begins, len(sequence))
                 words_log = np.append(0, np.cumsum(logs[words.codes]))
-                moved = np.append(0, np.cumsum(moves))
-                numerator = words_log[words.starts[1:]] - words_log[words.starts[:-1]] + np.log10(end_count + 0.5)
-                sizes = np.diff(words.starts) + 1
-                rare = seen[words.codes] < 0
-                offsets = np.append(0, np.cumsum(rare))[words.starts]
                 found = np.diff(np.append(0, np.cumsum(seen[words.codes] > 0))[words.starts])
                 columns = {
+                    "row": part.column("row"),
                     "doc_id": part.column("doc_id"),
-                    "n_tokens": pa.array(sizes),
+                    "n_tokens": pa.array(np.diff(words.starts) + 1),
                     "found": pa.array(found + (end_count > 0)),
-                    "numerator": pa.array(numerator),
-                    "moves": pa.array(moved[ends[1:] - 1] - moved[ends[:-1] - 1]),
-                    "rare": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(hashes[words.codes[rare]])),
+                    "numerator": pa.array(np.diff(words_log[words.starts]) + np.log10(end_count + 0.5)),
+                    "moves": pa.array(np.diff(moved[ends])),
                 }
-                yield pa.record_batch(columns)
+                yield pa.record_batch(columns | gaps(words, hashes, by_ending[endings(words, settings)], sequence, places))
 
-    schema = "doc_id long, n_tokens long, found long, numerator double, moves double, rare array<long>"
-    scored = documents.selectExpr("cast(doc_id AS long) AS doc_id", "text").mapInArrow(score, schema).checkpoint()
+    schema = f"row long, doc_id long, n_tokens long, found long, numerator double, moves double, {GAPS}"
+    texts = documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
+    scored = texts.mapInArrow(score, schema).checkpoint()
+    steps = F.lit(step.ravel())
     looked_up = (
-        scored.select("doc_id", F.explode("rare").alias("word"))
-        .join(counts.select("word", "n"), "word", "left")
-        .groupBy("doc_id")
-        .agg(F.count("n").alias("more"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("logs"))
+        fill_gaps(scored, known, settings.classes)
+        .groupBy("row")
+        .agg(
+            F.count("n").alias("more"),
+            F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("logs"),
+            F.sum(F.get(steps, "pair") + F.coalesce(F.get(steps, "next_pair"), F.lit(0.0))).alias("more_moves"),
+        )
     )
     numerator = F.col("numerator") + F.coalesce("logs", F.lit(0.0))
-    return scored.drop("rare").join(looked_up, "doc_id", "left").select(
+    return scored.join(looked_up, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("found") + F.coalesce("more", F.lit(0))).alias("n_known"),
         F.lit(int(total)).cast("long").alias("train_tokens"),
         (numerator - F.col("n_tokens") * base).alias("base_score"),
-        (numerator + F.col("moves")).alias("score"),
+        (numerator + F.col("moves") + F.coalesce("more_moves", F.lit(0.0))).alias("score"),
     )

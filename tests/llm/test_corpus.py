@@ -164,6 +164,38 @@ def test_class_model_scores(documents):
         assert rows[doc].base_score == pytest.approx(base) and rows[doc].score < 0
 
 
+def test_rare_words_learn_a_class_from_their_neighbours(spark):
+    # invented sentences: rare words with equal endings stand where "cat" or where "runs" stands
+    rng = np.random.default_rng(6)
+    nouns, verbs = ([f"{kind}{k}xx" for k in range(40)] for kind in "nv")
+    texts = [f"the {rng.choice(['cat', 'dog', *nouns])} {rng.choice(['runs', 'sits', *verbs])} here" for _ in range(3000)]
+    training = spark.createDataFrame([(text,) for text in texts], "text string")
+    tests = spark.createDataFrame([(1, "the n1xx v1xx here"), (2, "the v1xx n1xx here")], "doc_id long, text string")
+    for table in (200, 9):
+        settings = class_ngrams.Settings(words=7, endings=4, classes=6, table=table)
+        rows = {row.doc_id: row for row in class_ngrams.score_texts(tests, training, settings).collect()}
+        assert rows[1].base_score == pytest.approx(rows[2].base_score)
+        assert rows[1].score > rows[2].score + 1
+
+
+def test_scores_do_not_depend_on_the_size_of_the_table(documents):
+    found = []
+    for table in (3, 60, 10_000):
+        settings = class_ngrams.Settings(words=50, endings=16, classes=8, table=table)
+        rows = class_ngrams.score_texts(documents, documents.where("doc_id % 2 = 0"), settings).orderBy("doc_id").collect()
+        found.append([row.score for row in rows])
+    assert found[0] == pytest.approx(found[2]) and found[1] == pytest.approx(found[2])
+
+
+def test_repeated_and_missing_ids_are_scored_row_by_row(spark):
+    texts = ["a b c d", "a b c d", "c d e f g"]
+    rows = spark.createDataFrame([(i, text) for i in (None, 1) for text in texts], "doc_id long, text string")
+    settings = class_ngrams.Settings(words=2, endings=4, classes=2, table=3)
+    found = class_ngrams.score_texts(rows, rows, settings).collect()
+    assert sorted(row.n_known for row in found) == [5, 5, 5, 5, 6, 6]
+    assert len({round(row.score, 9) for row in found}) == 2
+
+
 def test_exchange_raises_the_likelihood():
     def likelihood(member: np.ndarray) -> float:
         one_hot = np.eye(3)[member]
