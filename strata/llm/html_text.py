@@ -10,6 +10,7 @@ nearest decided neighbours: good only if both sides are good.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -30,7 +31,21 @@ BLOCKS = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-CLOSED_BY_NEXT = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
+TABLE_PARTS = {"thead", "tbody", "tfoot"}
+CLOSED_BY_NEXT = {
+    "p": BLOCKS,
+    "li": {"li"},
+    "dt": {"dt", "dd"},
+    "dd": {"dt", "dd"},
+    "tr": {"tr"} | TABLE_PARTS,
+    "td": {"td", "th", "tr"} | TABLE_PARTS,
+    "th": {"td", "th", "tr"} | TABLE_PARTS,
+    **dict.fromkeys(TABLE_PARTS, TABLE_PARTS),
+    "option": {"option", "optgroup"},
+    "optgroup": {"optgroup"},
+}
+#: Tags that do not end while only inline tags inside them are closed.
+WALLS = BLOCKS | BOILERPLATE | HIDDEN
 
 #: Parts of class, id and role values that name something other than the article.
 NAMED = re.compile(
@@ -66,7 +81,9 @@ class BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, str]] = []  # tag, and what its content is
+        self.open: list[tuple[str, str, str]] = []  # tag, and what the text around it and inside it is
+        self.places: defaultdict[str, list[int]] = defaultdict(list)  # where each tag is open
+        self.walls: list[int] = []
         self.kind = ""
         self.parts: list[str] = []
         self.link_chars = 0
@@ -86,7 +103,7 @@ class BlockReader(HTMLParser):
             self.parts.append(" ")
         if tag in VOID:
             return
-        if self.open and tag in CLOSED_BY_NEXT.get(self.open[-1][0], ()):
+        while self.open and tag in CLOSED_BY_NEXT.get(self.open[-1][0], ()):
             self._close(len(self.open) - 1)
         kind = self.kind
         if kind not in ("hidden", "boilerplate"):
@@ -99,7 +116,10 @@ class BlockReader(HTMLParser):
                 kind = "boilerplate"
             elif tag in ("article", "main"):
                 kind = "article"
-        self.open.append((tag, self.kind))
+        self.places[tag].append(len(self.open))
+        if tag in WALLS:
+            self.walls.append(len(self.open))
+        self.open.append((tag, self.kind, kind))
         self.kind = kind
         self.links += tag == "a"
         self.heading = tag in HEADINGS or self.heading
@@ -107,17 +127,28 @@ class BlockReader(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self.end_block()
-        for at in range(len(self.open) - 1, max(-1, len(self.open) - 200), -1):
-            if self.open[at][0] == tag:
-                self._close(at)
-                return
+        if not self.places[tag]:
+            return
+        at = self.places[tag][-1]
+        _, around, inside = self.open[at]
+        if tag not in WALLS and around == inside and self.walls and self.walls[-1] > at:
+            # an inline tag ends, the blocks that began inside it do not
+            self.places[tag].pop()
+            self.links -= tag == "a"
+            self.open[at] = ("", around, inside)
+        else:
+            self._close(at)
 
     def _close(self, at: int) -> None:
         self.kind = self.open[at][1]
-        for tag, _ in self.open[at:]:
+        for tag, _, _ in self.open[at:]:
+            if tag:
+                self.places[tag].pop()
             self.links -= tag == "a"
             self.heading = self.heading and tag not in HEADINGS
         del self.open[at:]
+        while self.walls and self.walls[-1] >= at:
+            self.walls.pop()
 
     def handle_data(self, data: str) -> None:
         if self.kind != "hidden":

@@ -224,6 +224,14 @@ def test_main_text_of_a_page(spark):
     assert found[1].n_chars == len(found[1].text) and found[2].text == "" and found[4].text == ""
 
 
+def test_unclosed_tags_end_with_their_parent():
+    article = "<article><p>The text.</p></article>"
+    options = "".join(f"<option>Country {k}" for k in range(300))
+    assert html_text.main_text(f"<form><select><optgroup>{options}<optgroup>{options}</select></form>{article}") == "The text."
+    assert html_text.main_text(f"<nav>{'<b>x' * 5000}</nav>{article}") == "The text."
+    assert html_text.main_text("<b><article><p>The</b> text.</p><p>More.</p></article><nav>x</nav>") == "The text.\n\nMore."
+
+
 def test_short_blocks_follow_their_neighbours():
     labels = ["open", "good", "open", "good", "open", "bad", "open"]
     assert html_text.settle(labels) == [True, True, True, True, False, False, False]
