@@ -2,7 +2,8 @@
 
 A page is cut into blocks, runs of text between block-level tags. The first pass decides by
 length, link density and stop-word density, after what the markup says outright: text inside
-navigation, headers, footers, forms and the like never counts, text inside an article does.
+navigation, headers, footers, forms and the like never counts, text inside an article does, also
+where only the class name of a part around it speaks against it.
 Blocks too short to decide are left open, and the second pass gives them the label of the
 nearest decided neighbours: good only if both sides are good.
 """
@@ -24,6 +25,7 @@ from strata.llm.words import slices
 WORDS = frozenset(word for line in STOP_WORDS for word in line.split())
 
 HIDDEN = frozenset("head script style noscript template iframe object svg canvas math video audio map".split())
+IN_HEAD = frozenset("html head title base basefont bgsound link meta noframes noscript script style template".split())
 BOILERPLATE = frozenset("nav header footer aside form menu dialog button select textarea fieldset".split())
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form "
@@ -54,6 +56,8 @@ NAMED = re.compile(
     r"social|sponsor\w*|subscribe|teaser|toolbar|widget)(?=$|[\s_-])",
     re.IGNORECASE,
 )
+#: Those of them that hold readers' comments, which may be articles by their tags.
+COMMENTS = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|replies|respond)(?=$|[\s_-])", re.IGNORECASE)
 
 
 @dataclass(frozen=True)
@@ -71,7 +75,7 @@ class Limits:
 class Block:
     text: str
     link_chars: int
-    inside: str  # what the markup says: "boilerplate", "article" or ""
+    inside: str  # what the markup says: "boilerplate", "named" (boilerplate by a class name only), "article" or ""
     heading: bool
 
 
@@ -101,6 +105,10 @@ class BlockReader(HTMLParser):
             self.end_block()
         elif tag == "br":
             self.parts.append(" ")
+        if tag == "body" and self.places["head"]:
+            self._close(self.places["head"][-1])
+        elif tag not in IN_HEAD:
+            self._end_head()
         if tag in VOID:
             return
         while self.open and tag in CLOSED_BY_NEXT.get(self.open[-1][0], ()):
@@ -112,10 +120,10 @@ class BlockReader(HTMLParser):
                 kind = "hidden"
             elif tag in BOILERPLATE and not (tag == "header" and kind == "article"):
                 kind = "boilerplate"
-            elif named and tag not in ("html", "body", "article", "main") and NAMED.search(named):
-                kind = "boilerplate"
             elif tag in ("article", "main"):
                 kind = "article"
+            elif named and tag not in ("html", "body") and NAMED.search(named):
+                kind = "boilerplate" if COMMENTS.search(named) else "named"
         self.places[tag].append(len(self.open))
         if tag in WALLS:
             self.walls.append(len(self.open))
@@ -139,6 +147,11 @@ class BlockReader(HTMLParser):
         else:
             self._close(at)
 
+    def _end_head(self) -> None:
+        """What cannot stand in a head ends it, as its end tag may be left out."""
+        if self.open and self.open[-1][0] == "head":
+            self._close(len(self.open) - 1)
+
     def _close(self, at: int) -> None:
         self.kind = self.open[at][1]
         for tag, _, _ in self.open[at:]:
@@ -151,6 +164,8 @@ class BlockReader(HTMLParser):
             self.walls.pop()
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._end_head()
         if self.kind != "hidden":
             self.parts.append(data)
             if self.links:
@@ -160,7 +175,7 @@ class BlockReader(HTMLParser):
 def decide(block: Block, limits: Limits) -> str:
     """``good``, ``bad``, or ``open`` for a block too short to tell."""
     size = len(block.text)
-    if block.inside == "boilerplate":
+    if block.inside in ("boilerplate", "named"):
         return "bad"
     if block.link_chars > limits.link_density * size:
         return "bad"

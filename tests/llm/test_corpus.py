@@ -232,6 +232,16 @@ def test_unclosed_tags_end_with_their_parent():
     assert html_text.main_text("<b><article><p>The</b> text.</p><p>More.</p></article><nav>x</nav>") == "The text.\n\nMore."
 
 
+def test_labels_end_where_the_article_begins():
+    article = "<article><p>The text.</p></article>"
+    for start in ("<head><title>T</title><body>", "<head><meta charset=utf-8><title>T</title>", '<div class="content-sidebar-wrap">', '<body class="x"><div class="has-sidebar">'):
+        assert html_text.main_text(f"<html>{start}{article}") == "The text."
+    assert html_text.main_text("<head><title>T</title>The text.") == ""  # a lone short block decides nothing
+    for start in ('<div class="comments">', "<nav>", '<div class="sidebar"><nav>', "<div hidden>"):
+        assert html_text.main_text(start + article) == ""
+    assert html_text.main_text('<div class="sidebar"><p>Links</p><script>x</script></div>' + article) == "The text."
+
+
 def test_short_blocks_follow_their_neighbours():
     labels = ["open", "good", "open", "good", "open", "bad", "open"]
     assert html_text.settle(labels) == [True, True, True, True, False, False, False]
