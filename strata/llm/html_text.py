@@ -177,10 +177,10 @@ def decide(block: Block, limits: Limits) -> str:
     size = len(block.text)
     if block.inside in ("boilerplate", "named"):
         return "bad"
-    if block.link_chars > limits.link_density * size:
-        return "bad"
     if block.inside == "article":
         return "good"
+    if block.link_chars > limits.link_density * size:
+        return "bad"
     if size < limits.short:
         return "open"
     words = block.text.lower().split()

@@ -242,6 +242,12 @@ def test_labels_end_where_the_article_begins():
     assert html_text.main_text('<div class="sidebar"><p>Links</p><script>x</script></div>' + article) == "The text."
 
 
+def test_links_of_an_article_stay():
+    linked = '<h1><a href="/1">Title</a></h1><p>See <a href="/2">the other page</a>.</p><ul><li><a href="/3">Source</a></ul>'
+    assert html_text.main_text(f"<article>{linked}</article>") == "Title\n\nSee the other page.\n\nSource"
+    assert html_text.main_text(linked) == ""
+
+
 def test_short_blocks_follow_their_neighbours():
     labels = ["open", "good", "open", "good", "open", "bad", "open"]
     assert html_text.settle(labels) == [True, True, True, True, False, False, False]
