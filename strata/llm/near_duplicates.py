@@ -13,10 +13,14 @@ bound what one can share with another, exactly: most edited copies are ruled out
 What is left is compared in tiles: blocks of documents that keys connect are cut into parts of
 bounded size, every two parts meet in a task, and only links come out. Equal sets are one node
 throughout.
+
+Rows are told apart by a key of their own, written with a copy of the documents, so a doc_id may
+be null or repeated.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -69,8 +73,20 @@ def index_keys(shingles: np.ndarray) -> np.ndarray:
     return np.concatenate(keys)
 
 
+def with_row_keys(documents: DataFrame) -> DataFrame:
+    """Each row of ``documents`` as ``document``, with a unique ``row``, from a new folder of the checkpoint folder.
+
+    Being written, a row has the same key whenever it is read.
+    """
+    spark = documents.sparkSession
+    path = f"{require_checkpoint_root(spark)}/rows-{uuid.uuid4().hex}"
+    keyed = documents.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document"))
+    keyed.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(keyed.schema).parquet(path)
+
+
 def sketches(documents: DataFrame, width: int) -> DataFrame:
-    """doc_id, n_shingles, a 128-bit digest of the set (a, b) and its index keys."""
+    """row, doc_id, n_shingles, a 128-bit digest of the set (a, b) and its index keys."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -83,22 +99,23 @@ def sketches(documents: DataFrame, width: int) -> DataFrame:
                     keys.append(index_keys(shingles).view(np.int64) if len(shingles) else [])
                 columns = [pa.array(x, pa.int64()) for x in (sizes, firsts, seconds)]
                 columns.append(pa.array(keys, pa.list_(pa.int64())))
-                yield pa.record_batch([part.column("doc_id"), *columns], names=["doc_id", "n_shingles", "a", "b", "keys"])
+                ids = [part.column("row"), part.column("doc_id")]
+                yield pa.record_batch([*ids, *columns], names=["row", "doc_id", "n_shingles", "a", "b", "keys"])
 
-    schema = "doc_id long, n_shingles long, a long, b long, keys array<long>"
-    return documents.selectExpr("cast(doc_id AS long) AS doc_id", "text").mapInArrow(sketch, schema)
+    schema = "row long, doc_id long, n_shingles long, a long, b long, keys array<long>"
+    return documents.select("row", "doc_id", "text").mapInArrow(sketch, schema)
 
 
 def full_sets(documents: DataFrame, width: int) -> DataFrame:
-    """doc_id and its full shingle set."""
+    """Each row's key as ``node``, and its full shingle set."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, limit=2 << 20):
                 sets = [s.view(np.int64) for s in shingle_sets(split_words(lower_ascii(part.column("text"))), width)]
-                yield pa.record_batch([part.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], names=["node", "shingles"])
+                yield pa.record_batch([part.column("row"), pa.array(sets, pa.list_(pa.int64()))], names=["node", "shingles"])
 
-    return documents.selectExpr("cast(doc_id AS long) AS doc_id", "text").mapInArrow(collect, "node long, shingles array<long>")
+    return documents.select("row", "text").mapInArrow(collect, "node long, shingles array<long>")
 
 
 def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -180,28 +197,28 @@ def links_in_tiles(apart: DataFrame, found: DataFrame, sets: DataFrame, percent:
     return tiles.groupBy("block", "tile").applyInArrow(lambda tile: linked_in_tile(tile, percent), "node long, other long")
 
 
-def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """The near-duplicate group of every document (doc_id, text): doc_id, n_shingles, component_id, kept.
+def first_of_each(groups: DataFrame, found: DataFrame) -> DataFrame:
+    """``groups`` (node, first and more) with the least ``first`` of all nodes in the component that ``found`` names."""
+    linked = found.join(groups.select("node", "first"), "node")
+    least = linked.groupBy("component").agg(F.min("first").alias("least"))
+    return groups.join(found.join(least, "component").select("node", "least"), "node", "left").withColumn("first", F.coalesce("least", "first"))
 
-    Documents are linked if their sets of ``width``-word shingles share at least ``percent`` of
-    their union; A-Z count as lower case. ``component_id`` is the smallest doc_id reachable over
-    links, and only that document is ``kept``. A null text or one without words has no shingles
-    and stays alone. An empty table gives no rows; other columns are ignored. doc_id must be unique.
-    """
-    require_checkpoint_root(documents.sparkSession)
+
+def group_rows(keyed: DataFrame, width: int, percent: int) -> DataFrame:
+    """row, doc_id, n_shingles, component_id and kept for the documents of ``with_row_keys``."""
+    documents = keyed.select("row", F.col("document.doc_id").cast("long").alias("doc_id"), "document.text")
     sketched = sketches(documents, width).checkpoint()
     some = sketched.where("n_shingles > 0")
-    groups = some.groupBy("a", "b").agg(F.min("doc_id").alias("node"))
-    nodes = some.select("doc_id", "a", "b").join(groups, ["a", "b"]).select("doc_id", "node").checkpoint()
+    order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row")
+    groups = some.groupBy("a", "b").agg(F.min(order).alias("first")).withColumn("node", F.col("first.row")).checkpoint()
 
-    single = nodes.where("doc_id = node").select("doc_id")
-    indexed = some.select("doc_id", "keys").join(single, "doc_id").select(F.col("doc_id").alias("node"), F.explode("keys").alias("key"))
+    indexed = some.select(F.col("row").alias("node"), "keys").join(groups.select("node"), "node").select("node", F.explode("keys").alias("key"))
     first = indexed.groupBy("key").agg(F.min("node").alias("other"), F.max("node").alias("last")).where("other < last")
     shared = indexed.join(first.select("key", "other"), "key").checkpoint()
 
     pairs = shared.where("node > other").select("node", "other").distinct()
-    wanted = shared.select(F.col("node").alias("doc_id")).distinct()
-    sets = full_sets(documents.join(wanted, "doc_id", "left_semi"), width).checkpoint()
+    wanted = shared.select(F.col("node").alias("row")).distinct()
+    sets = full_sets(documents.join(wanted, "row", "left_semi"), width).checkpoint()
     links = confirm(pairs, sets, percent).checkpoint()
     found = components(links)
 
@@ -212,7 +229,27 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
         if not more.isEmpty():
             found = components(links.unionByName(more))
 
-    known = nodes.join(found, "node", "left").select("doc_id", F.coalesce("component", "node").alias("component_id"))
-    result = sketched.select("doc_id", "n_shingles").join(known, "doc_id", "left")
-    component = F.coalesce("component_id", "doc_id")
-    return result.select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))
+    firsts = first_of_each(groups, found).select("a", "b", "first")
+    known = some.select("row", "doc_id", "n_shingles", "a", "b").join(firsts, ["a", "b"])
+    known = known.select("row", "doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), (F.col("first.row") == F.col("row")).alias("kept"))
+    alone = sketched.where("n_shingles = 0").select("row", "doc_id", "n_shingles", F.col("doc_id").alias("component_id"), F.lit(True).alias("kept"))
+    return known.unionByName(alone)
+
+
+def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """The near-duplicate group of every document (doc_id, text): doc_id, n_shingles, component_id, kept.
+
+    Documents are linked if their sets of ``width``-word shingles share at least ``percent`` of
+    their union; A-Z count as lower case. ``component_id`` is the smallest doc_id reachable over
+    links, null if none of the group has one. One row of each group is ``kept``: one with that
+    doc_id. A null text or one without words has no shingles and stays alone. An empty table gives
+    no rows; other columns are ignored.
+    """
+    return group_rows(with_row_keys(documents.select("doc_id", "text")), width, percent).drop("row")
+
+
+def keep_one_of_each(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``documents``, unchanged, that ``near_duplicates`` keeps."""
+    keyed = with_row_keys(documents)
+    kept = group_rows(keyed, width, percent).where("kept").select("row")
+    return keyed.join(kept, "row", "left_semi").select("document.*")

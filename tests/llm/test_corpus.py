@@ -118,6 +118,19 @@ def test_near_duplicates_equal_all_pairs(documents, width, percent):
     }
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    texts = {k: " ".join(f"{k}{i}" for i in range(60)) for k in "abc"}
+    near = texts["a"] + " more"
+    rows = [(7, texts["a"]), (7, texts["a"]), (None, texts["a"]), (5, near), (None, texts["b"]), (None, texts["b"]), (7, texts["c"]), (None, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near_duplicates.near_duplicates(table).collect()
+    assert Counter((row.doc_id, row.component_id, row.kept) for row in found) == Counter(
+        [(7, 5, False)] * 2 + [(None, 5, False), (5, 5, True), (None, None, True), (None, None, False), (7, 7, True), (None, None, True)]
+    )
+    kept = near_duplicates.keep_one_of_each(table).collect()
+    assert Counter(map(tuple, kept)) == Counter([(5, near), (None, texts["b"]), (7, texts["c"]), (None, None)])
+
+
 def test_fingerprints_and_search(documents):
     rows = fingerprints.fingerprints(documents).select(F.col("doc_id").alias("id"), F.col("text_bits").alias("bits")).cache()
     bits = {row.id: np.unpackbits(np.frombuffer(row.bits, dtype=np.uint8)) for row in rows.collect()}
