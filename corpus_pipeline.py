@@ -21,7 +21,7 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents in a language that the labelled ones among them teach."""
+    """The documents in a language that the labelled ones among them teach; without labels, all that have a letter."""
     return language.keep_identified(docs, language.fit(docs))
 
 

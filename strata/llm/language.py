@@ -180,7 +180,13 @@ def identify(documents: DataFrame, network: ByteNetwork, key: str = "doc_id") ->
 
 
 def keep_identified(documents: DataFrame, network: ByteNetwork, least: float = 0.3) -> DataFrame:
-    """The rows of ``documents``, unchanged, whose language is known with a score of ``least``."""
+    """The rows of ``documents``, unchanged, whose language is known with a score of ``least``.
+
+    A network that learned no language, for want of labelled text, cannot tell: then every row
+    whose text has a letter stays.
+    """
+    if network.languages == ["und"]:
+        return documents.where(F.col("text").rlike(r"\p{L}"))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -165,6 +165,13 @@ def test_language_of_held_out_texts(spark):
     assert set(found[found.doc_id >= 1000].lang_pred) == {"und"} and found.score.between(0, 1).all()
 
 
+def test_unlabelled_documents_with_letters_stay(spark):
+    rows = [(1, "some text", None), (2, "中文", None), (3, " 12 !", None), (4, None, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = language.keep_identified(table, language.fit(table)).collect()
+    assert sorted(row.doc_id for row in kept) == [1, 2]
+
+
 def test_class_model_scores(documents):
     settings = class_ngrams.Settings(words=50, endings=16, classes=8, table=60)
     rows = {row.doc_id: row for row in class_ngrams.score_texts(documents, documents.where("doc_id % 2 = 0"), settings).collect()}
