@@ -4,58 +4,22 @@ A document's set is its distinct word shingles. Its signature holds 16 bits of e
 minimum hashes, in 8 chunks of 5. Two signatures that differ in at most 15 places differ in
 at most one place of some chunk (pigeonhole), so each chunk is indexed five times, leaving
 out one place each time: such a pair always shares a key. At a similarity of 0.8 that
-misses about one pair in 40,000, at 0.85 one in two million.
-
-Sharing a key only makes a candidate: links are confirmed on the full sets. A key's
-documents are compared with its smallest one first, so a group of n copies costs n
-comparisons. Where documents of one key are still apart, shingles that no other of them has
-bound what one can share with another, exactly: most edited copies are ruled out by that alone.
-What is left is compared in tiles: blocks of documents that keys connect are cut into parts of
-bounded size, every two parts meet in a task, and only links come out. Equal sets are one node
-throughout.
-
-Rows are told apart by a key of their own, written with a copy of the documents, so a doc_id may
-be null or repeated.
+misses about one pair in 40,000, at 0.85 one in two million. Links are confirmed on the full
+sets (see ``shingle_links``).
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.words import Words, lower_ascii, mix, slices, split_words
-from strata.operators.components import connected_components
-from strata.session import require_checkpoint_root
+from strata.llm.shingle_links import group_documents, in_files, with_places
+from strata.llm.words import mix
 
 CHUNKS, CHUNK_PLACES = 8, 5
 _SEEDS = np.random.default_rng(3).integers(0, 1 << 64, CHUNKS * CHUNK_PLACES, dtype=np.uint64)
 _FACTORS = np.random.default_rng(4).integers(0, 1 << 63, CHUNKS * CHUNK_PLACES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_STEP = np.uint64(0x9FB21C651E98DF25)
-
-
-def shingle_sets(words: Words, width: int) -> Iterator[np.ndarray]:
-    """The sorted distinct hashes of each text's runs of ``width`` words.
-
-    A text with fewer words has one shingle, its whole sequence; one without words has none.
-    """
-    hashes = words.hashes()
-    rolled = hashes[: max(0, len(hashes) - width + 1)].copy()
-    for k in range(1, width):
-        rolled = mix(rolled * _STEP + hashes[k : k + len(rolled)])
-    for start, stop in zip(words.starts, words.starts[1:], strict=False):
-        if stop - start >= width:
-            yield np.unique(rolled[start : stop - width + 1])
-        else:
-            whole = np.full(min(1, stop - start), stop - start, dtype=np.uint64)
-            for value in hashes[start:stop]:
-                whole = mix(whole * _STEP + value)
-            yield whole
 
 
 def index_keys(shingles: np.ndarray) -> np.ndarray:
@@ -73,183 +37,23 @@ def index_keys(shingles: np.ndarray) -> np.ndarray:
     return np.concatenate(keys)
 
 
-def with_row_keys(documents: DataFrame) -> DataFrame:
-    """Each row of ``documents`` as ``document``, with a unique ``row``, from a new folder of the checkpoint folder.
-
-    Being written, a row has the same key whenever it is read.
-    """
-    spark = documents.sparkSession
-    path = f"{require_checkpoint_root(spark)}/rows-{uuid.uuid4().hex}"
-    keyed = documents.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document"))
-    keyed.write.option("compression", "zstd").parquet(path)
-    return spark.read.schema(keyed.schema).parquet(path)
-
-
-def sketches(documents: DataFrame, width: int) -> DataFrame:
-    """row, doc_id, n_shingles, a 128-bit digest of the set (a, b) and its index keys."""
-
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch):
-                sizes, firsts, seconds, keys = [], [], [], []
-                for shingles in shingle_sets(split_words(lower_ascii(part.column("text"))), width):
-                    sizes.append(len(shingles))
-                    firsts.append(int(shingles.sum(dtype=np.uint64)) - (1 << 63))
-                    seconds.append(int(mix(shingles ^ _STEP).sum(dtype=np.uint64)) - (1 << 63))
-                    keys.append(index_keys(shingles).view(np.int64) if len(shingles) else [])
-                columns = [pa.array(x, pa.int64()) for x in (sizes, firsts, seconds)]
-                columns.append(pa.array(keys, pa.list_(pa.int64())))
-                ids = [part.column("row"), part.column("doc_id")]
-                yield pa.record_batch([*ids, *columns], names=["row", "doc_id", "n_shingles", "a", "b", "keys"])
-
-    schema = "row long, doc_id long, n_shingles long, a long, b long, keys array<long>"
-    return documents.select("row", "doc_id", "text").mapInArrow(sketch, schema)
-
-
-def full_sets(documents: DataFrame, width: int) -> DataFrame:
-    """Each row's key as ``node``, and its full shingle set."""
-
-    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, limit=2 << 20):
-                sets = [s.view(np.int64) for s in shingle_sets(split_words(lower_ascii(part.column("text"))), width)]
-                yield pa.record_batch([part.column("row"), pa.array(sets, pa.list_(pa.int64()))], names=["node", "shingles"])
-
-    return documents.select("row", "text").mapInArrow(collect, "node long, shingles array<long>")
-
-
-def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` (node, other) whose sets share at least ``percent`` of their union."""
-    ours = sets.select("node", F.col("shingles").alias("ours"))
-    theirs = sets.select(F.col("node").alias("other"), F.col("shingles").alias("theirs"))
-    shared = F.size(F.array_intersect("ours", "theirs"))
-    return (
-        pairs.join(theirs, "other")
-        .join(ours, "node")
-        .select("node", "other", shared.alias("shared"), (F.size("ours") + F.size("theirs")).alias("sizes"))
-        .where(F.col("shared") * 100 >= (F.col("sizes") - F.col("shared")) * percent)
-        .select("node", "other")
-    )
-
-
-def components(links: DataFrame) -> DataFrame:
-    """node and the smallest node that it reaches over ``links`` (node, other)."""
-    ends = links.select("node", "other").unionByName(links.select(F.col("other").alias("node"), "other"))
-    return connected_components(ends, item="node", value="other").withColumnRenamed("item", "node")
-
-
-def still_apart(shared: DataFrame, found: DataFrame) -> DataFrame:
-    """The rows of ``shared`` (key, node and more) whose key holds several components of ``found``."""
-    labelled = shared.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    return labelled.join(mixed.select("key"), "key")
-
-
-def without_loners(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The rows of ``apart`` (key, node) whose node shares enough shingles with others to be linked at all."""
-    own = sets.join(apart.select("node").distinct(), "node").select("node", F.explode("shingles").alias("shingle"))
-    # a shingle's only node is its least and its greatest one
-    single = own.groupBy("shingle").agg(F.min("node").alias("node"), F.max("node").alias("last")).where("node = last")
-    alone = single.groupBy("node").agg(F.count("*").alias("alone"))
-    loners = sets.select("node", F.size("shingles").alias("size")).join(alone, "node").where(
-        (F.col("size") - F.col("alone")) * 100 < F.col("size") * percent
-    )
-    return apart.join(loners.select("node"), "node", "left_anti")
-
-
-def linked_in_tile(tile: pa.Table, percent: int) -> pa.Table:
-    """Links (node, other) that join different components of a tile's nodes; not more than it has nodes."""
-    tile = tile.combine_chunks()
-    nodes = tile.column("node").to_numpy()
-    lists = tile.column("shingles").chunk(0)
-    sizes = pc.list_value_length(lists).to_numpy()
-    starts = np.cumsum(sizes) - sizes
-    values, codes = np.unique(lists.flatten().to_numpy(), return_inverse=True)
-    component = tile.column("component").to_numpy().copy()
-    found = []
-    mark = np.zeros(len(values), dtype=np.int32)
-    for at in range(len(nodes)):
-        own = codes[starts[at] : starts[at] + sizes[at]]
-        mark[own] = 1
-        shared = np.add.reduceat(mark[codes], starts)
-        mark[own] = 0
-        near = shared * 100 >= (sizes + sizes[at] - shared) * percent
-        for other in np.flatnonzero(near & (component != component[at])):
-            if component[other] != component[at]:
-                found.append((nodes[at], nodes[other]))
-                component[component == component[other]] = component[at]
-    return pa.table({"node": pa.array([a for a, _ in found], pa.int64()), "other": pa.array([b for _, b in found], pa.int64())})
-
-
-def links_in_tiles(apart: DataFrame, found: DataFrame, sets: DataFrame, percent: int, part: int = 200) -> DataFrame:
-    """All links that are missing between the nodes of ``apart`` (key, node), each pair compared on its full sets.
-
-    The nodes of a block are dealt into parts of about ``part``; a task gets two parts.
-    """
-    blocks = connected_components(apart, item="node", value="key").select(F.col("item").alias("node"), F.col("component").alias("block"))
-    parts = blocks.groupBy("block").agg(F.ceil(F.count("*") / part).cast("int").alias("parts"))
-    dealt = blocks.join(parts, "block").withColumn("own", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
-    pairs = F.transform(
-        F.sequence(F.lit(0), F.col("parts") - 1), lambda k: F.struct(F.least("own", k).alias("low"), F.greatest("own", k).alias("high"))
-    )
-    tiles = dealt.select("node", "block", F.explode(pairs).alias("tile")).join(found, "node", "left")
-    tiles = tiles.select("node", "block", "tile", F.coalesce("component", "node").alias("component")).join(sets, "node")
-    return tiles.groupBy("block", "tile").applyInArrow(lambda tile: linked_in_tile(tile, percent), "node long, other long")
-
-
-def first_of_each(groups: DataFrame, found: DataFrame) -> DataFrame:
-    """``groups`` (node, first and more) with the least ``first`` of all nodes in the component that ``found`` names."""
-    linked = found.join(groups.select("node", "first"), "node")
-    least = linked.groupBy("component").agg(F.min("first").alias("least"))
-    return groups.join(found.join(least, "component").select("node", "least"), "node", "left").withColumn("first", F.coalesce("least", "first"))
-
-
-def group_rows(keyed: DataFrame, width: int, percent: int) -> DataFrame:
-    """row, doc_id, n_shingles, component_id and kept for the documents of ``with_row_keys``."""
-    documents = keyed.select("row", F.col("document.doc_id").cast("long").alias("doc_id"), "document.text")
-    sketched = sketches(documents, width).checkpoint()
-    some = sketched.where("n_shingles > 0")
-    order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row")
-    groups = some.groupBy("a", "b").agg(F.min(order).alias("first")).withColumn("node", F.col("first.row")).checkpoint()
-
-    indexed = some.select(F.col("row").alias("node"), "keys").join(groups.select("node"), "node").select("node", F.explode("keys").alias("key"))
-    first = indexed.groupBy("key").agg(F.min("node").alias("other"), F.max("node").alias("last")).where("other < last")
-    shared = indexed.join(first.select("key", "other"), "key").checkpoint()
-
-    pairs = shared.where("node > other").select("node", "other").distinct()
-    wanted = shared.select(F.col("node").alias("row")).distinct()
-    sets = full_sets(documents.join(wanted, "row", "left_semi"), width).checkpoint()
-    links = confirm(pairs, sets, percent).checkpoint()
-    found = components(links)
-
-    apart = without_loners(still_apart(shared.select("key", "node"), found), sets, percent)
-    apart = still_apart(apart.select("key", "node"), found).select("key", "node").checkpoint()
-    if not apart.isEmpty():
-        more = links_in_tiles(apart, found, sets, percent).checkpoint()
-        if not more.isEmpty():
-            found = components(links.unionByName(more))
-
-    firsts = first_of_each(groups, found).select("a", "b", "first")
-    known = some.select("row", "doc_id", "n_shingles", "a", "b").join(firsts, ["a", "b"])
-    known = known.select("row", "doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), (F.col("first.row") == F.col("row")).alias("kept"))
-    alone = sketched.where("n_shingles = 0").select("row", "doc_id", "n_shingles", F.col("doc_id").alias("component_id"), F.lit(True).alias("kept"))
-    return known.unionByName(alone)
-
-
-def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, stored: bool = False) -> DataFrame:
     """The near-duplicate group of every document (doc_id, text): doc_id, n_shingles, component_id, kept.
 
     Documents are linked if their sets of ``width``-word shingles share at least ``percent`` of
     their union; A-Z count as lower case. ``component_id`` is the smallest doc_id reachable over
     links, null if none of the group has one. One row of each group is ``kept``: one with that
     doc_id. A null text or one without words has no shingles and stays alone. An empty table gives
-    no rows; other columns are ignored.
+    no rows; other columns are ignored. Rows that are not ``stored``, that is read from Parquet files
+    as they are, are written to the checkpoint folder first.
     """
-    return group_rows(with_row_keys(documents.select("doc_id", "text")), width, percent).drop("row")
+    documents = documents if stored else in_files(documents.select("doc_id", "text"))
+    return group_documents(documents, width, percent, index_keys).drop("place")
 
 
-def keep_one_of_each(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+def keep_one_of_each(documents: DataFrame, width: int = 5, percent: int = 80, stored: bool = False) -> DataFrame:
     """The rows of ``documents``, unchanged, that ``near_duplicates`` keeps."""
-    keyed = with_row_keys(documents)
-    kept = group_rows(keyed, width, percent).where("kept").select("row")
-    return keyed.join(kept, "row", "left_semi").select("document.*")
+    documents = documents if stored else in_files(documents)
+    kept = group_documents(documents, width, percent, index_keys).where("kept").select("place")
+    rows = with_places(documents, F.struct("*").alias("document"))
+    return rows.join(kept, "place", "left_semi").select("document.*")

@@ -10,7 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import byte_bpe, class_ngrams, host_trust, html_text, language, near_duplicates, packing, quality
+from strata.llm import (
+    byte_bpe,
+    class_ngrams,
+    host_trust,
+    html_text,
+    jaccard_join,
+    language,
+    near_duplicates,
+    packing,
+    quality,
+    resampling,
+)
 from strata.llm.packing import tokenizer_file
 
 URL_RULES = [
@@ -38,7 +49,7 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their three-word shingles, directly or through others."""
-    return near_duplicates.near_duplicates(_table(spark, root, "documents"), width=3, percent=85)
+    return near_duplicates.near_duplicates(_table(spark, root, "documents"), width=3, percent=85, stored=True)
 
 
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
@@ -68,3 +79,13 @@ def text_scores(spark: SparkSession, root: str) -> DataFrame:
     test = language.fold(F.col("doc_id"), 5) == 1
     scored = class_ngrams.score_texts(documents, documents.where(~test))
     return scored.select("doc_id", test.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that share at least 80 % of their five-word n-grams, directly or through others."""
+    return jaccard_join.linked_documents(_table(spark, root, "documents"), stored=True)
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The tenth of all documents whose words are distributed most like those of the benchmark texts, drawn by weight."""
+    return resampling.draw(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
