@@ -19,7 +19,7 @@ from __future__ import annotations
 import base64
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 VERSION_HEX = "80"
@@ -57,15 +57,25 @@ def keyring(spark: SparkSession, keys: Mapping[str, str]) -> DataFrame:
     return spark.createDataFrame(rows, KEYRING_SCHEMA)
 
 
-def verify(tokens: DataFrame, token_col: str, ring: DataFrame, key_name: str) -> DataFrame:
-    """Add ``reason`` (first failure or ``valid``) and ``plaintext`` (UTF-8 text of a
-    valid token, else null) to ``tokens``. The keyring must hold ``key_name``."""
+def _with_key(tokens: DataFrame, ring: DataFrame, key_name: str) -> DataFrame:
+    """``tokens`` with the named key's columns."""
     key = ring.where(F.col("key_name") == key_name)
     if key.isEmpty():
         raise ValueError(f"the keyring has no key named {key_name!r}")
-    joined = tokens.withColumn("_key_name", F.lit(key_name)).join(
+    return tokens.withColumn("_key_name", F.lit(key_name)).join(
         F.broadcast(key.withColumnRenamed("key_name", "_key_name")), "_key_name", "inner"
     )
+
+
+def _mac(signed: Column) -> Column:
+    """HMAC-SHA256 of ``signed`` with the row's key, in lower-case hex."""
+    inner = F.unhex(F.sha2(F.concat(F.col("inner_pad"), signed), 256))
+    return F.sha2(F.concat(F.col("outer_pad"), inner), 256)
+
+
+def _opened(tokens: DataFrame, token_col: str, ring: DataFrame, key_name: str) -> DataFrame:
+    """``tokens`` with ``reason`` and ``_plain``, the bytes of a valid token."""
+    joined = _with_key(tokens, ring, key_name)
     token = F.col(token_col)
     well_formed = token.rlike(URLSAFE_B64)
     raw = F.when(well_formed, F.unbase64(F.translate(token, "-_", "+/")))
@@ -78,9 +88,7 @@ def verify(tokens: DataFrame, token_col: str, ring: DataFrame, key_name: str) ->
     version_ok = F.hex(F.substring("_raw", 1, 1)) == F.lit(VERSION_HEX)
     signed = F.expr(f"substring(_raw, 1, _size - {TAG_BYTES})")
     tag = F.expr(f"substring(_raw, _size - {TAG_BYTES - 1}, {TAG_BYTES})")
-    inner = F.unhex(F.sha2(F.concat(F.col("inner_pad"), signed), 256))
-    mac = F.sha2(F.concat(F.col("outer_pad"), inner), 256)
-    signature_ok = mac == F.lower(F.hex(tag))
+    signature_ok = _mac(signed) == F.lower(F.hex(tag))
     body = F.expr(f"substring(_raw, 10, _size - {1 + 8 + TAG_BYTES})")
     decrypted = F.try_aes_decrypt(body, F.col("encryption_key"), F.lit("CBC"), F.lit("PKCS"))
     checked = staged.withColumn(
@@ -95,14 +103,35 @@ def verify(tokens: DataFrame, token_col: str, ring: DataFrame, key_name: str) ->
         .when(F.col("_plain").isNull(), "bad_padding")
         .otherwise("valid")
     )
-    result = checked.withColumn("reason", reason).withColumn(
-        "plaintext", F.when(F.col("reason") == "valid", F.col("_plain").cast("string"))
-    )
-    return result.drop(
-        "_key_name", "inner_pad", "outer_pad", "encryption_key", "_raw", "_size", "_plain"
+    return checked.withColumn("reason", reason).drop(
+        "_key_name", "inner_pad", "outer_pad", "encryption_key", "_raw", "_size"
     )
 
 
+def verify(tokens: DataFrame, token_col: str, ring: DataFrame, key_name: str) -> DataFrame:
+    """Add ``reason`` (first failure or ``valid``) and ``plaintext`` (UTF-8 text of a
+    valid token, else null) to ``tokens``. The keyring must hold ``key_name``."""
+    opened = _opened(tokens, token_col, ring, key_name)
+    return opened.withColumn("plaintext", F.when(F.col("reason") == "valid", F.col("_plain").cast("string"))).drop("_plain")
+
+
+def rekey(tokens: DataFrame, token_col: str, ring: DataFrame, old: str, new: str) -> DataFrame:
+    """``tokens`` with each token that is valid under key ``old`` replaced by one under key ``new``, and ``rekeyed``.
+
+    A new token holds the same bytes, the current time and an IV of its own. Other tokens stay as they are, so a
+    second run changes none. The IVs are drawn anew whenever the result is computed: write it once.
+    """
+    opened = _with_key(_opened(tokens, token_col, ring, old), ring, new)
+    time = F.unhex(F.lpad(F.hex(F.unix_timestamp()), 16, "0"))
+    # CBC mode puts a random IV before the encrypted bytes, as the token wants it
+    body = F.concat(F.unhex(F.lit(VERSION_HEX)), time, F.aes_encrypt("_plain", "encryption_key", F.lit("CBC"), F.lit("PKCS")))
+    # a lambda's argument is computed once, so the signature is that of the bytes beside it
+    signed = F.get(F.transform(F.array(body), lambda part: F.base64(F.concat(part, F.unhex(_mac(part))))), 0)
+    valid = F.col("reason") == "valid"
+    token = F.when(valid, F.translate(signed, "+/\r\n", "-_")).otherwise(F.col(token_col))
+    return opened.withColumn(token_col, token).withColumn("rekeyed", valid).select(*tokens.columns, "rekeyed")
+
+
 def decrypt_column(tokens: DataFrame, token_col: str, ring: DataFrame, key_name: str) -> DataFrame:
     """``tokens`` with ``plaintext`` and ``is_valid`` for column ``token_col``."""
     checked = verify(tokens, token_col, ring, key_name)

@@ -62,6 +62,10 @@ def monthly_active_users(spark: SparkSession, root: str) -> DataFrame:
     return watch.monthly_active_users(_events(spark, root))
 
 
+def viewer_retention(spark: SparkSession, root: str) -> DataFrame:
+    return watch.viewer_retention(_events(spark, root))
+
+
 def approx_monthly_active_users(spark: SparkSession, root: str) -> DataFrame:
     return watch.approx_monthly_active_users(_events(spark, root))
 
@@ -150,6 +154,14 @@ def weak_accounts_per_host(spark: SparkSession, root: str) -> DataFrame:
     return reports.weak_accounts_per_host(_parsed(spark, root))
 
 
+def weak_host_owners(spark: SparkSession, root: str) -> DataFrame:
+    return reports.weak_host_owners(_parsed(spark, root), read_table(spark, root, "asset_register"))
+
+
+def audit_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return reports.audit_coverage_gaps(report_replace(spark, root), read_table(spark, root, "asset_register"))
+
+
 def audit_store_diff(spark: SparkSession, root: str) -> DataFrame:
     before = read_table(spark, root, "audit_lines").select("ip", "line")
     parsed = _parsed(spark, root)

@@ -6,8 +6,9 @@
 * :func:`replace_load` writes the complete new state (every reported host's lines
   replaced by the batch's) as the next version of the store, never over the version
   being read, and writes the lines under no host key to a separate output.
+* :func:`feed_load` does so for a folder that may hold copies of report files.
 
-Both write the long-line and wide-header findings when asked and return the
+All write the long-line and wide-header findings when asked and return the
 loader's figures: headers, distinct keys and output rows.
 """
 
@@ -51,6 +52,21 @@ def append_load(
         parsed.unpersist()
 
 
+def feed_load(
+    target: DataFrame, records: DataFrame, state_root: str, orphans_path: str, copies_path: str, findings_root: str | None = None
+) -> dict[str, int | str]:
+    """As :func:`replace_load`, leaving out report files that were sent twice, whole or only their start.
+
+    The files left out are listed under ``copies_path`` with the file that each copies.
+    """
+    copies = reports.copied_files(records).persist()
+    try:
+        outputs.write_csv_records(copies, copies_path)
+        return replace_load(target, records.join(copies, "file_name", "left_anti"), state_root, orphans_path, findings_root)
+    finally:
+        copies.unpersist()
+
+
 def replace_load(
     target: DataFrame,
     records: DataFrame,

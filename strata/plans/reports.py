@@ -248,6 +248,30 @@ def weak_accounts_per_host(parsed: DataFrame, weak_status: str = "weak") -> Data
     )
 
 
+def weak_host_owners(parsed: DataFrame, register: DataFrame) -> DataFrame:
+    """The owners of every host with weak accounts, and how many of its assets each has.
+
+    A host that the register does not know has one row, without owner and with 0 assets.
+    Both sides are aggregated before they meet.
+    """
+    weak = weak_accounts_per_host(parsed).where("weak_lines > 0").select("ip", "weak_accounts")
+    owned = register.groupBy("ip", "owner").agg(F.count("*").alias("assets"))
+    return weak.join(owned, "ip", "left").select("ip", "owner", F.coalesce("assets", F.lit(0)).alias("assets"), "weak_accounts")
+
+
+def audit_coverage_gaps(lines: DataFrame, register: DataFrame) -> DataFrame:
+    """Addresses that only the asset register or only the stored audit ``lines`` name, with their rows there."""
+
+    def rows_of(table: DataFrame, name: str) -> DataFrame:
+        return table.where("ip <> ''").groupBy("ip").agg(F.count("*").alias(name))
+
+    both = rows_of(register, "assets").join(rows_of(lines, "lines"), "ip", "full")
+    gap = F.when(F.col("lines").isNull(), "not_audited").when(F.col("assets").isNull(), "not_registered")
+    return both.select("ip", gap.alias("gap"), F.coalesce("assets", F.lit(0)).alias("assets"), F.coalesce("lines", F.lit(0)).alias("lines")).where(
+        "gap IS NOT NULL"
+    )
+
+
 def store_diff(before: DataFrame, after: DataFrame, keys: DataFrame) -> DataFrame:
     """Per key of either side (null as one key): rows before and after a load and
     whether the key was replaced, new or unchanged."""
@@ -330,3 +354,31 @@ def resent_files(records: DataFrame, chunk_records: int = DEFAULT_CHUNK_RECORDS)
     return checked.where(F.col("equal") == F.col("n")).select(
         F.col("a").alias("file_name"), F.col("b").alias("copy_of")
     )
+
+
+def copied_files(records: DataFrame, chunk_records: int = DEFAULT_CHUNK_RECORDS) -> DataFrame:
+    """Files whose records are the first ones of a longer file, or equal another's, with that file as ``copy_of``.
+
+    Null and empty fields are alike. Of files with equal records the one with the greatest name is no copy.
+    Each record's running hash stands for the file up to there; the longest file through each such state is
+    the one that files ending there copy, so a file meets one other however many copies there are. These two
+    are then compared record by record. ``record_no`` counts each file's records from 1.
+    """
+    fields = F.transform(F.concat(F.array("cell"), F.coalesce("more_fields", F.array().cast("array<string>"))), lambda x: F.coalesce(x, F.lit("")))
+    content = records.select("file_name", "record_no", fields.alias("fields"))
+    states = content
+    for name, value in (("a", F.xxhash64("record_no", "fields")), ("b", F.xxhash64("fields", "record_no"))):
+        states = running_sum(
+            states, ["file_name"], "record_no", value.cast("decimal(38,0)"), F.floor((F.col("record_no") - 1) / chunk_records), name
+        )
+    sizes = content.groupBy("file_name").agg(F.count("*").alias("size"))
+    states = states.drop("fields").join(sizes, "file_name")
+    longest = states.groupBy("record_no", "a", "b").agg(F.max(F.struct("size", "file_name")).alias("longest"))
+    ends = states.where("record_no = size").join(longest, ["record_no", "a", "b"])
+    copies = ends.select("file_name", F.col("longest.file_name").alias("copy_of")).where("file_name <> copy_of")
+
+    copied = content.join(copies, "file_name")
+    source = content.select(F.col("file_name").alias("copy_of"), "record_no", F.col("fields").alias("source"))
+    equal = F.coalesce(F.col("fields") == F.col("source"), F.lit(False))
+    compared = copied.join(source, ["copy_of", "record_no"], "left").groupBy("file_name", "copy_of").agg(F.every(equal).alias("equal"))
+    return compared.where("equal").select("file_name", "copy_of")

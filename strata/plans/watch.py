@@ -53,6 +53,26 @@ def monthly_sum(events: DataFrame) -> DataFrame:
     )
 
 
+def viewer_retention(events: DataFrame) -> DataFrame:
+    """How many of the viewers who began in each UTC month watched again in each later one.
+
+    A viewer belongs to the month of the earliest play. Each task reduces its plays to a set of
+    months per viewer, so one shuffle by viewer carries one small row for each.
+    """
+    number = F.col("year") * 12 + F.col("month") - 1
+    months = plays(events).groupBy("user_id").agg(F.collect_set(number).alias("months"))
+    first = F.array_min("months").alias("first")
+    active = months.select(first, F.explode("months").alias("month")).groupBy("first", "month").agg(F.count("*").alias("users"))
+    begun = active.where("month = first").select("first", F.col("users").alias("cohort_users"))
+    return active.join(begun, "first").select(
+        F.expr("int(first div 12)").alias("year"),
+        F.expr("int(first % 12 + 1)").alias("month"),
+        F.expr("int(month - first)").alias("months_later"),
+        "cohort_users",
+        "users",
+    )
+
+
 def monthly_sum_local_time(events: DataFrame, zone: str = "Australia/Sydney") -> DataFrame:
     """As :func:`monthly_sum` with year and month taken in time zone ``zone``."""
     local = plays(events).withColumn("_local", local_wall_time("ts", zone))
