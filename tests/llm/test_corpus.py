@@ -22,6 +22,7 @@ from strata.llm import (
     fingerprints,
     host_trust,
     html_text,
+    jaccard_join,
     language,
     near_duplicates,
     packing,
@@ -99,8 +100,8 @@ def test_byte_bpe_equals_public_encoder(documents):
         assert rows[doc].decoded_sha256 == hashlib.sha256((text or "").encode()).hexdigest()
 
 
-@pytest.mark.parametrize(("width", "percent"), [(3, 85), (5, 80)])
-def test_near_duplicates_equal_all_pairs(documents, width, percent):
+def groups_by_all_pairs(width: int, percent: int) -> dict[int, tuple[int, int]]:
+    """The size of each made-up text's shingle set and its smallest linked id, every pair compared."""
     sets = {}
     for doc, text in enumerate(made_up_texts()):
         words = WORD.findall(lowered(text))
@@ -112,12 +113,34 @@ def test_near_duplicates_equal_all_pairs(documents, width, percent):
             shared = len(sets[a] & sets[b])
             if shared and shared * 100 >= len(sets[a] | sets[b]) * percent:
                 smallest[a] = smallest[b] = min(smallest[a], smallest[b])
+    return {doc: (len(sets[doc]), smallest[doc]) for doc in sets}
+
+
+@pytest.mark.parametrize(("width", "percent"), [(3, 85), (5, 80)])
+def test_near_duplicates_equal_all_pairs(documents, width, percent):
     rows = near_duplicates.near_duplicates(documents, width, percent).collect()
     assert {row.doc_id: (row.n_shingles, row.component_id, row.kept) for row in rows} == {
-        doc: (len(sets[doc]), smallest[doc], smallest[doc] == doc) for doc in sets
+        doc: (size, first, first == doc) for doc, (size, first) in groups_by_all_pairs(width, percent).items()
     }
 
 
+def test_jaccard_join_equals_all_pairs(documents):
+    rows = jaccard_join.linked_documents(documents).collect()
+    assert {row.doc_id: (row.n_shingles, row.component_id) for row in rows} == groups_by_all_pairs(5, 80)
+
+
+def test_similar_sets_share_a_signature():
+    rng = np.random.default_rng(6)
+    for size in [*range(1, 60), 150, 179, 180, 181, 400, 3000, 20_000]:
+        for _ in range(20 if size < 1000 else 3):
+            values = rng.integers(0, 1 << 64, 2 * size + 1, dtype=np.uint64)
+            changed = size // 9  # replacing so many of n leaves (n - k) / (n + k) >= 0.8 in common
+            ours, theirs = np.sort(values[:size]), np.sort(np.append(values[changed:size], values[size : size + changed]))
+            assert np.intersect1d(jaccard_join.signatures(ours, 80), jaccard_join.signatures(theirs, 80)).size
+            grown = np.sort(values[: size + size // 4])  # the other set whole, and a quarter more
+            assert np.intersect1d(jaccard_join.signatures(ours, 80), jaccard_join.signatures(grown, 80)).size
+
+
 def test_one_row_of_each_group_stays_whatever_its_id(spark):
     texts = {k: " ".join(f"{k}{i}" for i in range(60)) for k in "abc"}
     near = texts["a"] + " more"
