@@ -7,6 +7,11 @@ token rows with the vocabulary and concatenates their bytes in order.
 
 A task handles each distinct stretch of text, and each distinct run of ids, only once per
 slice of rows; words already encoded are kept up to a bound.
+
+Words of any length are exact in bounded memory. A long one is cut where no token reaches from one side to
+the other. What is still long after that is merged in overlapping windows: ids are right if each two
+neighbours are what their bytes alone encode to, so where two windows hold the same token at the same place,
+the second goes on from the first.
 """
 
 from __future__ import annotations
@@ -45,37 +50,6 @@ WITH RECURSIVE words(word, tokens) USING KEY (word) AS (
 SELECT tokens AS ids FROM words ORDER BY word
 """
 
-#: The same for very long words, whose rows stay apart: a round contracts all places of the word's
-#: minimum pair, from the left and without overlap, so it takes a round for each pair and not for each place.
-LONG_MERGE_SQL = """
-WITH RECURSIVE tokens(word, pos, token, pair) USING KEY (word, pos) AS (
-    SELECT word, pos, token, token::BIGINT * 1048576 + lead(token) OVER (PARTITION BY word ORDER BY pos)
-    FROM symbols
-    UNION ALL
-    SELECT word, pos, token,
-           CASE WHEN token IS NOT NULL THEN token::BIGINT * 1048576 + lead(token IGNORE NULLS) OVER places END
-    FROM (
-        SELECT word, pos, CASE WHEN lag(odd) OVER places THEN NULL WHEN odd THEN merged ELSE token END AS token
-        FROM (
-            SELECT *, merged = least AND (nth - coalesce(max(CASE WHEN merged = least THEN NULL ELSE nth END)
-                                                         OVER places, 0)) % 2 = 1 AS odd
-            FROM (
-                SELECT word, pos, token, merged, min(merged) OVER (PARTITION BY word) AS least,
-                       row_number() OVER places AS nth
-                FROM tokens LEFT JOIN merges USING (pair)
-                WHERE token IS NOT NULL
-                WINDOW places AS (PARTITION BY word ORDER BY pos)
-            )
-            WHERE least IS NOT NULL
-            WINDOW places AS (PARTITION BY word ORDER BY pos)
-        )
-        WINDOW places AS (PARTITION BY word ORDER BY pos)
-    )
-    WINDOW places AS (PARTITION BY word ORDER BY pos)
-)
-SELECT list(token ORDER BY pos) AS ids FROM tokens WHERE token IS NOT NULL GROUP BY word ORDER BY word
-"""
-
 DECODE_SQL = """
 SELECT string_agg(piece, '' ORDER BY pos) AS text
 FROM ids JOIN vocabulary USING (token)
@@ -85,6 +59,8 @@ ORDER BY run
 
 
 LONG_WORD = 300  # bytes
+WINDOW = 256  # bytes
+MERGED_AT_ONCE = 400_000  # bytes
 
 
 def read_ranks(lines: str) -> dict[bytes, int]:
@@ -104,8 +80,16 @@ class ByteBpe:
         self.decoded: dict[bytes, bytes] = {}
         self.first = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int32)
         self.opens_word = np.zeros(max(ranks.values()) + 1, dtype=bool)
+        self.sizes = np.zeros(len(self.opens_word), dtype=np.int64)
+        # pairs of bytes that are a token, and runs of three bytes that lie in one
+        self.pairs, self.triples = np.zeros(1 << 16, dtype=bool), np.zeros(1 << 24, dtype=bool)
         for token, rank in ranks.items():
             self.opens_word[rank] = token[:1] == b" "
+            self.sizes[rank] = len(token)
+            if len(token) == 2:
+                self.pairs[int.from_bytes(token)] = True
+            for i in range(len(token) - 2):
+                self.triples[int.from_bytes(token[i : i + 3])] = True
         merges = [
             (ranks[token[:i]] * 1048576 + ranks[token[i:]], rank)
             for token, rank in ranks.items()
@@ -123,23 +107,60 @@ class ByteBpe:
         self.db.execute(f"CREATE TABLE {name} AS SELECT * FROM given")
         self.db.unregister("given")
 
-    def merge(self, words: list[bytes], long: bool = False) -> list[bytes]:
+    def merge(self, words: list[bytes]) -> list[bytes]:
         """The ids of each word, as little-endian unsigned 32-bit integers."""
         sizes = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
-        ends = np.concatenate(([0], np.cumsum(sizes)))
         tokens = self.first[np.frombuffer(b"".join(words), dtype=np.uint8)]
-        if long:
-            place = (np.arange(len(tokens)) - np.repeat(ends[:-1], sizes)).astype(np.int32)
-            symbols = {"word": np.repeat(np.arange(len(words), dtype=np.int32), sizes), "pos": place, "token": tokens}
-        else:
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(tokens))
-            symbols = {"word": np.arange(len(words), dtype=np.int32), "tokens": lists}
-        self.db.register("symbols", pa.table(symbols))
-        found = self.db.sql(LONG_MERGE_SQL if long else MERGE_SQL).to_arrow_table().column("ids").combine_chunks()
+        lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(tokens))
+        self.db.register("symbols", pa.table({"word": np.arange(len(words), dtype=np.int32), "tokens": lists}))
+        found = self.db.sql(MERGE_SQL).to_arrow_table().column("ids").combine_chunks()
         ids = found.flatten().to_numpy().astype("<u4").tobytes()
         ends = (np.cumsum(pc.list_value_length(found).to_numpy()) * 4).tolist()
         return [ids[a:b] for a, b in zip([0, *ends], ends, strict=False)]
 
+    def merge_all(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """The ids of each distinct word, merged in runs of bounded size."""
+        found, run, size = {}, [], 0
+        for word in dict.fromkeys(words):
+            if run and size + len(word) > MERGED_AT_ONCE:
+                found.update(zip(run, self.merge(run), strict=True))
+                run, size = [], 0
+            run.append(word)
+            size += len(word)
+        return found | dict(zip(run, self.merge(run), strict=True)) if run else found
+
+    def merge_long(self, word: bytes) -> bytes:
+        """The ids of a word of any length."""
+        data = np.frombuffer(word, dtype=np.uint8).astype(np.int64)
+        pairs = data[:-1] << 8 | data[1:]
+        inside = self.triples[pairs[:-1] << 8 | data[2:]]
+        held = self.pairs[pairs]  # together by a token that reaches over the place between two bytes
+        held[:-1] |= inside
+        held[1:] |= inside
+        cuts = [0, *(np.flatnonzero(~held) + 1).tolist(), len(word)]
+        parts = [word[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
+        ids = self.merge_all([part for part in parts if len(part) <= LONG_WORD])
+        for part in {part for part in parts if len(part) > LONG_WORD}:
+            ids[part] = self.merge_windows(part)
+        return b"".join(map(ids.__getitem__, parts))
+
+    def merge_windows(self, part: bytes, size: int = WINDOW) -> bytes:
+        """The ids of ``part`` from windows that overlap by half; larger ones if two have no token in common."""
+        step = size // 2
+        windows = [part[at : at + size] for at in range(0, max(1, len(part) - step), step)]
+        merged = self.merge_all(windows)
+        runs = {window: np.frombuffer(ids, dtype="<u4") for window, ids in merged.items()}
+        places = {window: np.cumsum(self.sizes[ids]) - self.sizes[ids] for window, ids in runs.items()}
+        taken, begin = [], 0
+        for ours, theirs in zip(windows, windows[1:], strict=False):
+            marks = (places[ours] - step) * (1 << 32) + runs[ours], places[theirs] * (1 << 32) + runs[theirs]
+            _, ends, begins = np.intersect1d(*marks, assume_unique=True, return_indices=True)
+            if not len(ends):
+                return self.merge_windows(part, 2 * size)
+            taken.append(runs[ours][begin : ends[0]])
+            begin = begins[0]
+        return np.concatenate([*taken, runs[windows[-1]][begin:]]).tobytes()
+
     def encode(self, strings: list[str]) -> list[bytes]:
         """The ids of each string. Strings and words seen before are looked up; new words are merged."""
         found = list(map(self.known.get, strings))
@@ -149,12 +170,9 @@ class ByteBpe:
         matches = [self.pattern.findall(strings[i]) for i in new]
         words = list({word for match in matches for word in match if word not in self.known})
         encoded = [word.encode() for word in words]
-        for long in (False, True):
-            some = [i for i, word in enumerate(encoded) if (len(word) > LONG_WORD) == long]
-            for at in range(0, len(some), 30_000):
-                part = some[at : at + 30_000]
-                ids = self.merge([encoded[i] for i in part], long)
-                self.known.update(zip([words[i] for i in part], ids, strict=True))
+        short = self.merge_all([word for word in encoded if len(word) <= LONG_WORD])
+        for word, data in zip(words, encoded, strict=True):
+            self.known[word] = short[data] if len(data) <= LONG_WORD else self.merge_long(data)
         for i, match in zip(new, matches, strict=True):
             found[i] = b"".join(map(self.known.__getitem__, match))
             self.known[strings[i]] = found[i]
@@ -228,7 +246,8 @@ def per_text(
 ) -> DataFrame:
     """doc_id with ``columns`` of each whole text: name -> (Spark type, function of its ids and decoded bytes).
 
-    Ids come as little-endian unsigned 32-bit integers. A null text is empty: no ids, no bytes.
+    Ids come as little-endian unsigned 32-bit integers. A null text is empty: no ids, no bytes. A text
+    counts whole, whatever the length of it or of its words; an empty table gives no rows.
     Other columns of ``documents`` are ignored; equal rows are all returned.
     """
 
