@@ -198,7 +198,8 @@ def place(pieces: DataFrame, shards: int, first_shard: int, capacity: Capacity,
             shard = shard.append_column(name, pa.array(values))
         return shard
 
-    shard = F.pmod(F.xxhash64("doc_id", "piece", F.lit(first_shard)), F.lit(shards))
+    # by row, as ids may be null or repeated
+    shard = F.pmod(F.xxhash64(F.monotonically_increasing_id(), F.lit(first_shard)), F.lit(shards))
     return pieces.withColumn("shard", shard).groupBy("shard").applyInArrow(fill, PLACED)
 
 
