@@ -6,6 +6,10 @@ navigation, headers, footers, forms and the like never counts, text inside an ar
 where only the class name of a part around it speaks against it.
 Blocks too short to decide are left open, and the second pass gives them the label of the
 nearest decided neighbours: good only if both sides are good.
+
+Stop words say nothing about a language without a list; there, length and links decide. Some sites put
+their whole page into a form: an article inside counts all the same, and if a page has no text
+elsewhere, the blocks of its forms are judged like any others.
 """
 
 from __future__ import annotations
@@ -13,16 +17,18 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from html.parser import HTMLParser
 
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 
-from strata.llm.quality import STOP_WORDS
+from strata.llm.quality import OTHER_LETTER, OTHER_SHARE, STOP_WORDS
 from strata.llm.words import slices
 
 WORDS = frozenset(word for line in STOP_WORDS for word in line.split())
+OTHER_LETTERS = regex.compile(OTHER_LETTER)
 
 HIDDEN = frozenset("head script style noscript template iframe object svg canvas math video audio map".split())
 IN_HEAD = frozenset("html head title base basefont bgsound link meta noframes noscript script style template".split())
@@ -75,7 +81,7 @@ class Limits:
 class Block:
     text: str
     link_chars: int
-    inside: str  # what the markup says: "boilerplate", "named" (boilerplate by a class name only), "article" or ""
+    inside: str  # what the markup says: "boilerplate", "named" (boilerplate by a class name only), "form", "article" or ""
     heading: bool
 
 
@@ -118,6 +124,8 @@ class BlockReader(HTMLParser):
             named = " ".join(value for name, value in attrs if value and name in ("class", "id", "role"))
             if tag in HIDDEN or any(name == "hidden" for name, _ in attrs):
                 kind = "hidden"
+            elif tag == "form" and kind != "article":
+                kind = kind or "form"
             elif tag in BOILERPLATE and not (tag == "header" and kind == "article"):
                 kind = "boilerplate"
             elif tag in ("article", "main"):
@@ -175,7 +183,7 @@ class BlockReader(HTMLParser):
 def decide(block: Block, limits: Limits) -> str:
     """``good``, ``bad``, or ``open`` for a block too short to tell."""
     size = len(block.text)
-    if block.inside in ("boilerplate", "named"):
+    if block.inside in ("boilerplate", "named", "form"):
         return "bad"
     if block.inside == "article":
         return "good"
@@ -183,6 +191,8 @@ def decide(block: Block, limits: Limits) -> str:
         return "bad"
     if size < limits.short:
         return "open"
+    if len(OTHER_LETTERS.findall(block.text)) > OTHER_SHARE * size:
+        return "good"
     words = block.text.lower().split()
     density = sum(word.strip(".,;:!?\"'()") in WORDS for word in words) / len(words)
     if density >= limits.many_stop_words:
@@ -209,14 +219,22 @@ def settle(labels: list[str]) -> list[bool]:
     ]
 
 
+def good_text(blocks: list[Block], limits: Limits) -> str:
+    labels = settle([decide(block, limits) for block in blocks])
+    return "\n\n".join(block.text for block, good in zip(blocks, labels, strict=True) if good)
+
+
 def main_text(html: str, limits: Limits | None = None) -> str:
     """The blocks of a page's main text, joined by empty lines; empty if there is none."""
     reader = BlockReader()
     reader.feed(html)
     reader.close()
     reader.end_block()
-    labels = [decide(block, limits or Limits()) for block in reader.blocks]
-    return "\n\n".join(block.text for block, good in zip(reader.blocks, settle(labels), strict=True) if good)
+    blocks = reader.blocks
+    text = good_text(blocks, limits or Limits())
+    if not text and any(block.inside == "form" for block in blocks):
+        text = good_text([replace(b, inside="") if b.inside == "form" else b for b in blocks], limits or Limits())
+    return text
 
 
 def extract_text(pages: DataFrame, limits: Limits | None = None) -> DataFrame:

@@ -26,6 +26,11 @@ STOP_WORDS = (
     "al como con del el ella entre era es esta este las los lo más no para pero por se sin su sus una uno y",
 )
 
+#: A letter that none of these languages uses.
+OTHER_LETTER = r"[^\P{L}A-Za-zßàâäæáçéèêëíîïñóôöùúûüÿœÀÂÄÆÁÇÉÈÊËÍÎÏÑÓÔÖÙÚÛÜŸŒ]"
+#: A text with such a share of these letters is in another language, which the words say nothing about.
+OTHER_SHARE = 0.01
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -110,6 +115,11 @@ def measures(documents: DataFrame) -> DataFrame:
     )
 
 
+def other_language() -> Column:
+    """Whether a row of :func:`measures` is written with letters that no language of ``STOP_WORDS`` has."""
+    return F.regexp_count("document.text", F.lit(OTHER_LETTER)) > F.col("word_chars") * OTHER_SHARE
+
+
 def verdict(rules: tuple[Rule, ...] = RULES) -> Column:
     """The rules as one condition over the columns of :func:`measures`."""
     words = F.greatest("n_words", F.lit(1))
@@ -124,7 +134,8 @@ def verdict(rules: tuple[Rule, ...] = RULES) -> Column:
     for rule in rules:
         value = ratios[rule.measure]
         if rule.low is not None:
-            passed = passed & (value >= rule.low)
+            enough = value >= rule.low
+            passed = passed & (enough | other_language() if rule.measure == "stop_word_share" else enough)
         if rule.high is not None:
             passed = passed & (value <= rule.high)
     return passed
@@ -134,8 +145,8 @@ def judge_quality(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> Data
     """Every row of ``documents`` (text) as a struct, its measures, ``base_failed`` and ``kept``.
 
     The base limits ask for 20 words, of which at most 30 % lie in repeated runs of eight; a text
-    that fails them is not kept, any other follows ``rules``. A null or empty text has no words
-    and fails. Equal rows are all judged, and other columns can have any name.
+    that fails them is not kept, any other follows ``rules``. The share of stop words counts only for texts
+    in the letters of the languages that have a list. A null or empty text has no words and fails. Equal rows are all judged, and other columns can have any name.
     """
     failed = (F.col("n_words") < 20) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 30)
     judged = fence(measures(documents)).withColumn("base_failed", failed)

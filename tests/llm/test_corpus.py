@@ -77,6 +77,14 @@ def test_packing_places_every_token_once(documents):
         assert sequence.length.sum() <= 2048
 
 
+def test_rows_without_ids_are_packed_by_several_tasks(spark):
+    pieces = spark.range(3000).selectExpr(
+        "CAST(NULL AS LONG) AS doc_id", "0 AS piece", "0L AS start", "id % 700 + 1 AS length", "0L AS ids_crc32"
+    )
+    placed = packing.place(pieces.checkpoint(), 6, 0, packing.Capacity(), 0.995)
+    assert placed.select(F.expr("sequence_id div 16777216")).distinct().count() == 6
+
+
 @pytest.mark.parametrize("rule", ["residual", "dot"])
 def test_best_fit_keeps_every_capacity(rule):
     lengths = np.random.default_rng(1).integers(1, 100, 500)
@@ -116,6 +124,20 @@ def groups_by_all_pairs(width: int, percent: int) -> dict[int, tuple[int, int]]:
     return {doc: (len(sets[doc]), smallest[doc]) for doc in sets}
 
 
+def test_very_long_words_equal_public_encoder():
+    ranks = byte_bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
+    encoder = tiktoken.Encoding("test", pat_str=byte_bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    rng = np.random.default_rng(7)
+
+    def drawn(letters: str, size: int) -> str:
+        return "".join(rng.choice(list(letters), size))
+
+    words = ["a" * 100_003, "abc" * 9000, "=" * 1001, "-" * 5000, "\n" * 3000 + "x", "中文字" * 700, "é" * 999, "thequickbrownfox" * 300]
+    words += [drawn("0123456789", 20_000), drawn("ab", 5000), drawn("etaoin", 5000), drawn("abcdefghijklmnopqrstuvwxyz", 300_000), drawn("_-=", 3000)]
+    for word, ids in zip(words, byte_bpe.ByteBpe(ranks).encode(words), strict=True):
+        assert np.frombuffer(ids, dtype="<u4").tolist() == encoder.encode_ordinary(word), word[:20]
+
+
 @pytest.mark.parametrize(("width", "percent"), [(3, 85), (5, 80)])
 def test_near_duplicates_equal_all_pairs(documents, width, percent):
     rows = near_duplicates.near_duplicates(documents, width, percent).collect()
@@ -175,6 +197,19 @@ def test_quality_measures_equal_plain_counts(documents):
     assert rows[10].kept and not rows[13].kept and not rows[0].kept
 
 
+#: An invented notice of an orchard, 33 words.
+RUSSIAN = (
+    "Весной старый сад за рекой снова зацвёл, и жители деревни пришли посмотреть на белые яблони. Вечером они долго сидели "
+    "у воды, пили чай, вспоминали прошлые годы и говорили о том, каким будет новый урожай."
+)
+
+
+def test_quality_rules_keep_languages_without_a_word_list(spark):
+    texts = [RUSSIAN, "W ogrodzie za rzeką znów zakwitły jabłonie, więc mieszkańcy wsi przyszli obejrzeć białe kwiaty, pili herbatę, długo rozmawiali, wspominając ubiegłe lata, zbiory, święta", "zxcv qwrt plmk " * 9]
+    rows = quality.judge_quality(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")).collect()
+    assert [row.kept for row in sorted(rows, key=lambda row: row.document.doc_id)] == [True, True, False]
+
+
 def test_language_of_held_out_texts(spark):
     # invented sentences of frequent function words
     rng = np.random.default_rng(2)
@@ -291,6 +326,19 @@ def test_links_of_an_article_stay():
     assert html_text.main_text(linked) == ""
 
 
+def test_pages_in_a_language_without_a_word_list():
+    page = f"<body><div class=menu>Главная Новости</div><div>{RUSSIAN}</div><div>{RUSSIAN}</div><footer>Все права защищены</footer>"
+    assert html_text.main_text(page) == f"{RUSSIAN}\n\n{RUSSIAN}"
+
+
+def test_pages_inside_a_form():
+    text = "The orchard behind the river is in bloom again, and the people of the village came to see it in the evening. " * 2
+    menu = "<nav>Home</nav><select><option>One<option>Two</select>"
+    assert html_text.main_text(f"<body><form>{menu}<article><p>{text}</article></form>") == text.strip()
+    assert html_text.main_text(f"<body><form>{menu}<div>{text}</div></form>") == text.strip()
+    assert html_text.main_text(f"<body><article>{text}<form>{text}</form></article><form>{text}</form>") == text.strip()
+
+
 def test_short_blocks_follow_their_neighbours():
     labels = ["open", "good", "open", "good", "open", "bad", "open"]
     assert html_text.settle(labels) == [True, True, True, True, False, False, False]
