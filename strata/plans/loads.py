@@ -30,7 +30,7 @@ from pyspark.sql.types import (
     _parse_datatype_string,
 )
 
-from strata.functions.text import INTEGER_TEXT, csv_field_count
+from strata.functions.text import INTEGER_TEXT, csv_field_count, csv_record
 
 # Decimal text: optional sign, digits and at most one decimal point.
 DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
@@ -50,11 +50,12 @@ class LoadSpec:
     """Target of a positional load.
 
     ``schema`` lists the target columns; the first ``bound`` of them take the
-    record's fields in order and the rest are loaded as null.
+    record's fields in order and the rest are loaded as null. Without a ``key`` no
+    record is a duplicate.
     """
 
     schema: str
-    key: str
+    key: str | None = None
     required: Sequence[str] = ()
     max_lengths: Mapping[str, int] = field(default_factory=dict)
     bound: int | None = None
@@ -76,6 +77,11 @@ ASSET_LOAD = LoadSpec(
 )
 
 
+def plain_spec(target: DataFrame) -> LoadSpec:
+    """A load into a table of which only the columns and their types are known."""
+    return LoadSpec(", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in target.schema.fields))
+
+
 def convert(text: Column, data_type: DataType) -> Column:
     """Convert field text to ``data_type``; null when it does not convert.
 
@@ -93,11 +99,11 @@ def convert(text: Column, data_type: DataType) -> Column:
     return t.try_cast(data_type)
 
 
-def check_records(records: DataFrame, spec: LoadSpec, existing_keys: DataFrame) -> DataFrame:
+def check_records(records: DataFrame, spec: LoadSpec, existing_keys: DataFrame | None = None) -> DataFrame:
     """Every record with its converted columns and ``error_code`` (null if accepted).
 
     ``records`` has ``file_name``, ``record_no`` and ``record`` (CSV text);
-    ``existing_keys`` has the key column of rows already in the target.
+    ``existing_keys`` has the key column of rows already in the target, if it has a key.
     """
     fields = spec.struct.fields
     n = spec.bound_count
@@ -107,7 +113,7 @@ def check_records(records: DataFrame, spec: LoadSpec, existing_keys: DataFrame)
         "record_no",
         "record",
         csv_field_count("record").alias("_fields"),
-        F.from_csv("record", text_schema, {"escape": '"', "mode": "PERMISSIVE"}).alias("_f"),
+        F.from_csv("record", text_schema, {"escape": '"', "mode": "PERMISSIVE", "multiLine": "true"}).alias("_f"),
     )
     texts = [F.nullif(F.col(f"_f.f{i}"), F.lit("")) for i in range(n)]
     converted = []
@@ -134,6 +140,8 @@ def check_records(records: DataFrame, spec: LoadSpec, existing_keys: DataFrame)
         .when(F.coalesce(too_long, F.lit(False)), "TOO_LONG")
     )
     checked = typed.withColumn("error_code", code).drop("_fields", "_bad")
+    if spec.key is None:
+        return checked
 
     # The first passing record of each key, as a conditional min over all records:
     # filtering on error_code first would let the optimizer push the filter below
@@ -203,6 +211,19 @@ def load_log_lines(checked: DataFrame, table: str) -> DataFrame:
     return head.unionByName(errors)
 
 
+def bad_record_lines(checked: DataFrame, table: str) -> DataFrame:
+    """The bad-record file as ordered text lines: the table's name, then each refused record as a
+    CSV record of its file, number, text and reason."""
+    head = checked.sparkSession.range(1).select(
+        F.lit(0).alias("section"), F.lit("").alias("file_name"), F.lit(0).cast("bigint").alias("record_no"),
+        F.lit(f"table: {table}").alias("line"),
+    )
+    rejected = rejected_records(checked)
+    return head.unionByName(
+        rejected.select(F.lit(1).alias("section"), "file_name", "record_no", csv_record(*rejected.columns).alias("line"))
+    )
+
+
 def merge_source(checked: DataFrame, spec: LoadSpec) -> DataFrame:
     """Records passing the non-key checks, the last per key by (file_name, record_no)."""
     cols = spec.struct.fieldNames()

@@ -332,16 +332,20 @@ def run_load_job(
     job_id: str,
     records: DataFrame,
     target: DataFrame,
-    base: loads.LoadSpec,
+    base: loads.LoadSpec | None = None,
+    sql_override: str | None = None,
 ) -> tuple[LoadStatement, DataFrame]:
     """Check upload records for a W load job whose statement binds positional
-    fields; returns the statement and the checked records (see plans.loads)."""
+    fields; returns the statement and the checked records (see plans.loads).
+
+    Without ``base``, the target's columns and types alone decide what fits."""
     job = find_job(registry, job_id, kind="load")
-    stmt = load_statement(job.query)
+    stmt = load_statement(sql_override or job.query)
+    base = base or loads.plain_spec(target)
     bound = [column_name(target, c) for c in stmt.columns]
     rest = [f for f in base.struct.fields if f.name not in bound]
     ordered = [base.struct[c] for c in bound] + rest
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ordered)
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in ordered)
     spec = loads.LoadSpec(
         schema=schema,
         key=base.key,
@@ -349,7 +353,7 @@ def run_load_job(
         max_lengths=base.max_lengths,
         bound=len(bound),
     )
-    checked = loads.check_records(records, spec, target.select(base.key))
+    checked = loads.check_records(records, spec, target.select(base.key) if base.key else None)
     return stmt, checked
 
 

@@ -31,12 +31,12 @@ from pyspark.sql import SparkSession
 
 from strata.plans import loads, registry
 from strata.sinks import batches, outputs
-from strata.sources.files import read_line_records
+from strata.sources.files import read_record_texts
 from strata.sources.tables import read_table
 
 DEFAULT_TABLES = ("asset_register", "audit_lines", "watch_events", "upload_records", "report_records")
 
-# Target declarations for load jobs, by table name.
+# Keys and limits of load targets, by table name; other tables take all records that fit their columns.
 LOAD_TARGETS = {"asset_register": loads.ASSET_LOAD}
 
 
@@ -68,11 +68,9 @@ def run(spark: SparkSession, args: argparse.Namespace) -> str:
         raise registry.JobError(f"load job {job.id!r} needs --input")
     stmt = registry.load_statement(sql)
     table = registry.table_name(tables, stmt.table)
-    base = LOAD_TARGETS.get(table)
-    if base is None:
-        raise registry.JobError(f"no load declaration for table {table!r}")
-    records = read_line_records(spark, args.input)
-    _, checked = registry.run_load_job(registry_df, job.id, records, tables[table], base)
+    base = LOAD_TARGETS.get(table) or loads.plain_spec(tables[table])
+    records = read_record_texts(spark, args.input)
+    _, checked = registry.run_load_job(registry_df, job.id, records, tables[table], base, sql)
     target = outputs.append_root(spark, f"{args.state.rstrip('/')}/{table}")
     batch = outputs.write_load_outputs(checked, base, target, args.bad, args.log, table, args.run_id)
     return f"{job.id}: load batch {batch} written"

@@ -170,8 +170,7 @@ def write_load_outputs(
     try:
         batches.write_batch(loads.accepted_rows(checked, spec), table_root, batch)
         if bad_path:
-            rejected = loads.rejected_records(checked)
-            write_csv_records(rejected, bad_path)
+            write_text(loads.bad_record_lines(checked, table).orderBy("section", "file_name", "record_no"), "line", bad_path)
         if log_path:
             lines = loads.load_log_lines(checked, table).orderBy("section", "file_name", "record_no")
             write_text(lines, "line", log_path, single_file=True)

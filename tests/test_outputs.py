@@ -42,7 +42,7 @@ def test_load_outputs_rerun_does_not_duplicate(spark, scratch):
     loaded = batches.read_batches(spark, f"{scratch}/register", loads.ASSET_SCHEMA).collect()
     assert [(r.asset_id, r.cost) for r in loaded] == [(1, Decimal("2.50"))]
     bad = spark.read.text(outputs.current_version_path(spark, f"{scratch}/bad")).collect()
-    assert [r.value for r in bad] == ['f,2,"x,h2,,,,",BAD_VALUE']
+    assert [r.value for r in bad] == ["table: asset_register", 'f,2,"x,h2,,,,",BAD_VALUE']
     log = [r.value for r in spark.read.text(outputs.current_version_path(spark, f"{scratch}/log")).collect()]
     assert log == ["table: asset_register", "loaded: 1", "rejected: 1", "f:2: BAD_VALUE"]
 
