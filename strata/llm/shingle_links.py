@@ -141,17 +141,14 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def still_apart(shared: DataFrame, found: DataFrame) -> DataFrame:
-    """key, node, component and n, the key's rows, of ``shared`` (key, node), where a key holds several components of ``found``.
+    """The rows of ``shared`` (key, node, size) whose key holds several components of ``found``, with ``component`` and ``main``.
 
-    Of keys with the same nodes only one stays.
+    ``main`` is the key's component with most shingles.
     """
-    labelled = shared.join(found, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
-    held = labelled.groupBy("key").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"),
-        F.bit_xor(F.xxhash64("node")).alias("nodes"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("again"),
-    )
-    mixed = held.where("low < high").groupBy("n", "nodes", "again").agg(F.min("key").alias("key"))
-    return labelled.join(mixed.select("key", "n"), "key")
+    labelled = shared.join(found, "node", "left").select("key", "node", "size", F.coalesce("component", "node").alias("component"))
+    held = labelled.groupBy("key", "component").agg(F.sum("size").alias("volume"))
+    keys = held.groupBy("key").agg(F.count("*").alias("components"), F.max(F.struct("volume", "component")).alias("main"))
+    return labelled.join(keys.where("components > 1").select("key", F.col("main.component").alias("main")), "key")
 
 
 def without_loners(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -164,22 +161,43 @@ def without_loners(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     return apart.join(loners.select("node"), "node", "left_anti")
 
 
+def differences(rows: np.ndarray, codes: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row and code of everything in which the sets (``codes`` by ``rows``) differ from what most of them hold."""
+    held = np.bincount(codes)
+    usual = np.flatnonzero(held * 2 > n_rows)
+    rank = np.full(len(held), -1)
+    rank[usual] = np.arange(len(usual))
+    places = rank[codes]
+    lacks = np.ones((n_rows, len(usual)), dtype=bool)  # at most two cells for each shingle of the input
+    lacks[rows[places >= 0], places[places >= 0]] = False
+    lacking, missing = np.nonzero(lacks)
+    return np.concatenate([rows[places < 0], lacking]), np.concatenate([codes[places < 0], usual[missing]])
+
+
 def linked_in_tile(tile: pa.Table, percent: int) -> pa.Table:
-    """Links (node, other) that join different components of a tile's nodes; not more than it has nodes."""
+    """Links (node, other) that join different components of a tile's nodes; not more than it has nodes.
+
+    Two sets differ in as many shingles as their differences from any third set do. Near copies differ little from
+    what most of the tile holds, so only these differences are compared, through an index of who has each.
+    """
     tile = tile.combine_chunks()
-    nodes = tile.column("node").to_numpy()
     lists = tile.column("shingles").chunk(0)
-    sizes = pc.list_value_length(lists).to_numpy()
-    starts = np.cumsum(sizes) - sizes
-    values, codes = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+    sizes = pc.list_value_length(lists).to_numpy().astype(np.int64)
+    codes = np.unique(lists.flatten().to_numpy(), return_inverse=True)[1]
+    rows, codes = differences(np.repeat(np.arange(len(sizes)), sizes), codes, len(sizes))
+    n_differences = np.bincount(rows, minlength=len(sizes))
+    holders = rows[np.argsort(codes, kind="stable")]
+    ends = np.cumsum(np.bincount(codes, minlength=1))
+    by_row = codes[np.argsort(rows, kind="stable")]
+    row_ends = np.cumsum(n_differences)
     component = tile.column("component").to_numpy().copy()
     found = []
-    mark = np.zeros(len(values), dtype=np.int32)
-    for at in range(len(nodes)):
-        own = codes[starts[at] : starts[at] + sizes[at]]
-        mark[own] = 1
-        shared = np.add.reduceat(mark[codes], starts)
-        mark[own] = 0
+    for at in np.flatnonzero(component != tile.column("main").to_numpy()):
+        own = by_row[row_ends[at] - n_differences[at] : row_ends[at]]
+        same = np.zeros(len(sizes), dtype=np.int64)
+        for code in own:
+            same[holders[ends[code - 1] if code else 0 : ends[code]]] += 1
+        shared = (sizes + sizes[at] - (n_differences + n_differences[at] - 2 * same)) // 2
         near = shared * 100 >= (sizes + sizes[at] - shared) * percent
         for other in np.flatnonzero(near & (component != component[at])):
             if component[other] != component[at]:
@@ -188,18 +206,28 @@ def linked_in_tile(tile: pa.Table, percent: int) -> pa.Table:
     return pa.table({"node": pa.array([a for a, _ in found], pa.int64()), "other": pa.array([b for _, b in found], pa.int64())})
 
 
-def links_in_tiles(apart: DataFrame, sets: DataFrame, percent: int, part: int = 200) -> DataFrame:
+def links_in_tiles(apart: DataFrame, sets: DataFrame, percent: int, part: int = 1 << 20) -> DataFrame:
     """Links between components (node, other) that the nodes of one key of ``apart`` make, each pair compared on its full sets.
 
-    The nodes of a key are dealt into parts of about ``part``; a task gets two parts.
+    A group of near copies shares dozens of keys, so keys with the same main component are taken together. Its own
+    nodes need no comparison among themselves: the others meet all. Both sides are dealt into parts, and a task gets
+    one part of each. Their number grows with the square root of the shingles, so that a larger group spreads over more
+    tasks while its sets are still sent few times; no part is meant to hold more than ``part`` shingles.
     """
-    parts = F.ceil(F.col("n") / part).cast("int")
-    dealt = apart.select("key", "node", "component", parts.alias("parts"), F.pmod(F.xxhash64("node"), parts).cast("int").alias("own"))
-    pairs = F.transform(
-        F.sequence(F.lit(0), F.col("parts") - 1), lambda k: F.struct(F.least("own", k).alias("low"), F.greatest("own", k).alias("high"))
-    )
-    tiles = dealt.select("key", "node", "component", F.explode(pairs).alias("tile")).join(sets, "node")
-    return tiles.groupBy("key", "tile").applyInArrow(lambda tile: linked_in_tile(tile, percent), "node long, other long")
+    nodes = apart.select("main", "node", "component", "size").distinct()
+    other = F.when(F.col("component") != F.col("main"), F.col("size")).otherwise(0)
+    totals = nodes.groupBy("main").agg(*[
+        F.greatest(F.lit(1), F.ceil(F.sum(size) / part), F.ceil(F.sqrt(F.sum(size) * 64 / part))).cast("int").alias(name)
+        for name, size in (("others", other), ("everyone", F.col("size")))
+    ])
+    place = F.xxhash64("node")
+    low, high = F.pmod(place, "others").cast("int").alias("low"), F.pmod(F.xxhash64(place), "everyone").cast("int").alias("high")
+    dealt = nodes.join(totals, "main").select("main", "node", "component", "others", "everyone", low, high)
+    met = F.transform(F.sequence(F.lit(0), F.col("others") - 1), lambda k: F.struct(k.alias("low"), F.col("high").alias("high")))
+    meets = F.transform(F.sequence(F.lit(0), F.col("everyone") - 1), lambda k: F.struct(F.col("low").alias("low"), k.alias("high")))
+    tile = F.when(F.col("component") == F.col("main"), met).otherwise(F.array_union(met, meets))
+    tiles = dealt.select("main", "node", "component", F.explode(tile).alias("tile")).join(sets, "node")
+    return tiles.groupBy("main", "tile").applyInArrow(lambda tile: linked_in_tile(tile, percent), "node long, other long")
 
 
 def group_documents(documents: DataFrame, width: int, percent: int, keys_of: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
@@ -212,9 +240,9 @@ def group_documents(documents: DataFrame, width: int, percent: int, keys_of: Cal
     sketched = sketches(documents, width, keys_of).checkpoint()
     some = sketched.where("n_shingles > 0")
     order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "node", "place")
-    groups = some.groupBy("a", "b").agg(F.min(order).alias("first")).withColumn("node", F.col("first.node")).checkpoint()
+    groups = some.groupBy("a", "b").agg(F.min(order).alias("first"), F.max("n_shingles").alias("size")).withColumn("node", F.col("first.node")).checkpoint()
 
-    indexed = some.select("node", "keys").join(groups.select("node"), "node").select("node", F.explode("keys").alias("key"))
+    indexed = some.select("node", "keys").join(groups.select("node", "size"), "node").select("node", "size", F.explode("keys").alias("key"))
     shared = indexed.join(indexed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "key").checkpoint()
 
     wanted = groups.join(shared.select("node").distinct(), "node").select("node", "first.place")
@@ -222,7 +250,7 @@ def group_documents(documents: DataFrame, width: int, percent: int, keys_of: Cal
     found = components(confirm(hub_pairs(shared), sets, percent))
     apart = still_apart(shared, found).checkpoint()
     if not apart.isEmpty():
-        apart = still_apart(without_loners(apart, sets, percent).select("key", "node"), found).checkpoint()
+        apart = still_apart(without_loners(apart, sets, percent).select("key", "node", "size"), found).checkpoint()
     if not apart.isEmpty():
         more = components(links_in_tiles(apart, sets, percent)).select(F.col("node").alias("component"), F.col("component").alias("joined"))
         found = found.unionByName(more.select(F.col("component").alias("node"), "component")).distinct()
