@@ -158,6 +158,11 @@ def weak_host_owners(spark: SparkSession, root: str) -> DataFrame:
     return reports.weak_host_owners(_parsed(spark, root), read_table(spark, root, "asset_register"))
 
 
+def weak_account_changes(spark: SparkSession, root: str) -> DataFrame:
+    """New, open and closed weak accounts of every reported host, against the stored audit."""
+    return reports.weak_account_changes(_parsed(spark, root), read_table(spark, root, "audit_lines"))
+
+
 def audit_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
     return reports.audit_coverage_gaps(report_replace(spark, root), read_table(spark, root, "asset_register"))
 
@@ -315,6 +320,17 @@ def next_episodes(spark: SparkSession, root: str) -> DataFrame:
     return watch.next_episodes(clean.clean_plays(_events(spark, root)))
 
 
+def viewer_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Ten unseen episodes for every viewer, by what others went on to."""
+    plays = clean.clean_plays(_events(spark, root))
+    return watch.viewer_recommendations(plays, watch.next_episodes(plays))
+
+
+def peak_concurrent_plays(spark: SparkSession, root: str) -> DataFrame:
+    """The largest number of plays at one time, for every day."""
+    return watch.peak_concurrent_plays(clean.clean_plays(_events(spark, root)))
+
+
 def watch_events_clean(spark: SparkSession, root: str) -> DataFrame:
     return clean.clean_plays(_events(spark, root))
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.text import csv_record
@@ -227,6 +227,13 @@ def duplicate_sections(parsed: DataFrame) -> DataFrame:
     )
 
 
+def _account_and_weak(weak_status: str) -> tuple[Column, Column]:
+    after = F.substring_index("line", ":", -1)
+    account = F.trim(F.expr("substring(line, 1, length(line) - length(substring_index(line, ':', -1)) - 1)"))
+    status = F.lower(F.trim(F.substring_index(F.trim(after), " ", 1)))
+    return account.alias("account"), (status == weak_status).alias("weak")
+
+
 def weak_accounts_per_host(parsed: DataFrame, weak_status: str = "weak") -> DataFrame:
     """Per host: account lines, lines marked weak and distinct weak accounts.
 
@@ -236,10 +243,7 @@ def weak_accounts_per_host(parsed: DataFrame, weak_status: str = "weak") -> Data
     lines = parsed.where(
         ~F.col("is_header") & F.col("ip").isNotNull() & F.col("line").contains(":")
     )
-    after = F.substring_index("line", ":", -1)
-    account = F.trim(F.expr("substring(line, 1, length(line) - length(substring_index(line, ':', -1)) - 1)"))
-    status = F.lower(F.trim(F.substring_index(F.trim(after), " ", 1)))
-    tagged = lines.select("ip", account.alias("account"), (status == weak_status).alias("weak"))
+    tagged = lines.select("ip", *_account_and_weak(weak_status))
     per_account = tagged.groupBy("ip", "account", "weak").agg(F.count(F.lit(1)).alias("n"))
     return per_account.groupBy("ip").agg(
         F.sum("n").cast("bigint").alias("lines"),
@@ -248,6 +252,25 @@ def weak_accounts_per_host(parsed: DataFrame, weak_status: str = "weak") -> Data
     )
 
 
+def weak_account_changes(parsed: DataFrame, stored: DataFrame, weak_status: str = "weak") -> DataFrame:
+    """Per reported host, the accounts that are weak in its ``parsed`` reports or its ``stored`` lines, and what changed.
+
+    ``change`` is ``new`` if an account is weak only in the reports, ``closed`` if only in the store, else ``open``.
+    ``stored`` must be the lines as they were before these reports are loaded.
+    """
+
+    def weak(lines: DataFrame, reported: bool) -> DataFrame:
+        named = lines.where(F.col("ip").isNotNull() & F.col("line").contains(":") & ~F.col("line").contains("IPAddress"))
+        return named.select("ip", *_account_and_weak(weak_status)).where("weak").select("ip", "account", F.lit(reported).alias("reported"))
+
+    earlier = weak(stored, False).join(batch_keys(parsed), "ip", "left_semi")
+    sides = weak(parsed, True).unionByName(earlier).groupBy("ip", "account").agg(
+        F.bool_or("reported").alias("after"), F.bool_or(~F.col("reported")).alias("before")
+    )
+    change = F.when(~F.col("before"), "new").when(~F.col("after"), "closed").otherwise("open")
+    return sides.select("ip", "account", change.alias("change"))
+
+
 def weak_host_owners(parsed: DataFrame, register: DataFrame) -> DataFrame:
     """The owners of every host with weak accounts, and how many of its assets each has.
 

@@ -191,3 +191,22 @@ w AS (
 SELECT fc.file_name, headers, distinct_keys, rows, long_lines, coalesce(wide_headers, 0) AS wide_headers
 FROM fc LEFT JOIN w ON fc.file_name = w.file_name
 """
+
+WEAK_ACCOUNT_CHANGES_SQL = f"""
+WITH {PARSED_CTE},
+l AS (
+  SELECT ip, line, true AS reported FROM parsed
+  UNION ALL
+  SELECT ip, line, false FROM audit_lines WHERE ip IN (SELECT ip FROM parsed WHERE is_header AND ip IS NOT NULL)
+),
+t AS (
+  SELECT ip, reported, string_split(line, ':')[-1] AS after, line FROM l
+  WHERE ip IS NOT NULL AND strpos(line, ':') > 0 AND strpos(line, 'IPAddress') = 0
+),
+w AS (
+  SELECT ip, trim(left(line, length(line) - length(after) - 1), ' ') AS account, reported
+  FROM t WHERE lower(split_part(trim(after, ' '), ' ', 1)) = 'weak'
+)
+SELECT ip, account, CASE WHEN bool_and(reported) THEN 'new' WHEN bool_or(reported) THEN 'open' ELSE 'closed' END AS change
+FROM w GROUP BY ip, account
+"""

@@ -432,3 +432,49 @@ def next_episodes(plays: DataFrame, top: int = 5) -> DataFrame:
     best = Window.partitionBy("episode_id").orderBy(F.desc("users"), "next_episode_id")
     ranked = users.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
     return ranked.select("episode_id", "rank", "next_episode_id", "users")
+
+
+def viewer_recommendations(plays: DataFrame, following: DataFrame, top: int = 10) -> DataFrame:
+    """For every viewer, the ``top`` episodes not seen yet that most viewers went on to after episodes this viewer has seen.
+
+    ``plays`` are clean plays and ``following`` is the result of ``next_episodes`` over them. An episode's score
+    adds up the ``users`` of all rows that lead to it from a seen episode.
+    """
+    onward = following.groupBy("episode_id").agg(
+        F.collect_list(F.struct(F.col("next_episode_id").alias("episode_id"), F.col("users").alias("score"))).alias("onward")
+    )
+    seen = plays.select("user_id", "episode_id").distinct().join(onward, "episode_id", "left")
+    # a seen episode takes part without a score, which rules it out below without another join
+    itself = F.array(F.struct("episode_id", F.lit(None).cast("long").alias("score")))
+    offers = seen.select("user_id", F.inline(F.concat(itself, F.coalesce("onward", F.array()))))
+    scored = offers.groupBy("user_id", "episode_id").agg(F.sum("score").alias("score"), F.bool_or(F.col("score").isNull()).alias("seen"))
+    best = Window.partitionBy("user_id").orderBy(F.desc("score"), "episode_id")
+    ranked = scored.where(~F.col("seen")).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+    return ranked.select("user_id", "rank", "episode_id", "score")
+
+
+def peak_concurrent_plays(plays: DataFrame) -> DataFrame:
+    """For every UTC day on which a clean play starts, the most plays that ran at one time, and the first second they did.
+
+    A play runs from ``ts`` for ``duration`` seconds, its end excluded, over as many days as it lasts. Starts and ends are
+    added up per second before they are put in order, so a day holds at most 86,400 rows whatever the traffic;
+    plays still running at midnight are carried over from one row per day.
+    """
+    start = F.unix_seconds("ts")
+    midnight = start - F.pmod(start, F.lit(86400))
+    steps = F.array(*[F.struct(at.alias("second"), F.lit(step).alias("step")) for at, step in ((start, 1), (start + F.col("duration"), -1), (midnight, 0))])
+    changes = plays.where("duration > 0").select(F.inline(steps)).groupBy("second").agg(
+        F.sum("step").alias("net"), F.bool_or(F.col("step") == 0).alias("opens")
+    )
+    changes = changes.withColumn("day", F.floor(F.col("second") / 86400).cast("int"))
+    earlier = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = changes.groupBy("day").agg(F.sum("net").alias("net"), F.bool_or("opens").alias("opens"))
+    days = days.select("day", "opens", F.coalesce(F.sum("net").over(earlier), F.lit(0)).alias("carried")).where("opens")
+    running = F.sum("net").over(Window.partitionBy("day").orderBy("second"))
+    levels = changes.select("day", "second", running.alias("running"))
+    peaks = levels.groupBy("day").agg(F.max(F.struct("running", (-F.col("second")).alias("before"))).alias("top"))
+    return peaks.join(days, "day").select(
+        F.date_from_unix_date("day").alias("day"),
+        (F.col("top.running") + F.col("carried")).alias("peak"),
+        epoch_to_timestamp(-F.col("top.before")).alias("peak_at"),
+    )

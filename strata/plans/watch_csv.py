@@ -11,13 +11,14 @@ or a duration that is neither empty nor an integer).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.calendar import epoch_to_timestamp
 from strata.functions.text import csv_field_count, integer_or_null
 from strata.operators.fence import fence
 from strata.plans import watch
+from strata.sinks import outputs
 
 FIELDS = ("user", "episode", "timestamp", "duration")
 REJECT_REASONS = ("short_line", "missing_user", "bad_value")
@@ -106,3 +107,33 @@ def as_events(classified: DataFrame) -> DataFrame:
 def watch_time_report(classified: DataFrame) -> DataFrame:
     """The per-user yearly month-totals report over the accepted lines."""
     return watch.watch_time_report(as_events(classified))
+
+
+def _usable() -> Column:
+    return F.col("reason").isNull() & F.coalesce(F.col("duration") >= 0, F.lit(False))
+
+
+def with_missing_plays(plays: DataFrame, classified: DataFrame) -> DataFrame:
+    """Clean ``plays`` and, once each, the plays that only the CSV lines hold, with null device and received_at.
+
+    Two plays are the same if user, episode, ``ts`` and duration are equal. Lines without a duration or with a
+    negative one add nothing. Adding the same lines again changes nothing.
+    """
+    same = ["user_id", "episode_id", "ts", "duration"]
+    logged = accepted_plays(classified.where(_usable())).select(*same).distinct()
+    return plays.unionByName(logged.join(plays, same, "left_anti"), allowMissingColumns=True)
+
+
+def unusable_lines(classified: DataFrame) -> DataFrame:
+    """The lines that add no play, with the first reason that applies."""
+    duration = F.when(F.col("duration").isNull(), "missing_duration").otherwise("negative_duration")
+    return classified.where(~_usable()).select("file_name", "line_no", "line", F.coalesce("reason", duration).alias("reason"))
+
+
+def write_backfill(plays: DataFrame, classified: DataFrame, plays_root: str, unusable_root: str) -> str:
+    """Write the completed plays and the unusable lines as new versions of their tables; returns the plays' folder.
+
+    A run that stopped leaves no complete version behind, so it can be started again.
+    """
+    outputs.write_new_state(unusable_lines(classified), unusable_root)
+    return outputs.write_new_state(with_missing_plays(plays, classified), plays_root)

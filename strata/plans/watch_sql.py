@@ -231,3 +231,34 @@ SELECT episode_id, CAST(rank AS INTEGER) AS rank, next_episode_id, users
 FROM (SELECT *, row_number() OVER (PARTITION BY episode_id ORDER BY users DESC, next_episode_id) AS rank FROM counted)
 WHERE rank <= 5
 """
+
+VIEWER_RECOMMENDATIONS_SQL = f"""
+WITH plays AS ({WATCH_EVENTS_CLEAN_SQL}),
+following AS ({NEXT_EPISODES_SQL}),
+seen AS (SELECT DISTINCT user_id, episode_id FROM plays),
+scored AS (
+  SELECT user_id, next_episode_id AS episode_id, CAST(sum(users) AS BIGINT) AS score
+  FROM seen JOIN following USING (episode_id) GROUP BY ALL
+)
+SELECT user_id, CAST(rank AS INTEGER) AS rank, episode_id, score
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, episode_id) AS rank
+  FROM scored ANTI JOIN seen USING (user_id, episode_id)
+)
+WHERE rank <= 10
+"""
+
+PEAK_CONCURRENT_PLAYS_SQL = f"""
+WITH plays AS (
+  SELECT CAST(epoch(ts) AS BIGINT) AS s, duration FROM ({WATCH_EVENTS_CLEAN_SQL}) WHERE duration > 0
+),
+steps AS (
+  SELECT s, 1 AS step FROM plays
+  UNION ALL SELECT s + duration, -1 FROM plays
+  UNION ALL SELECT DISTINCT s - s % 86400, 0 FROM plays
+),
+levels AS (SELECT s, s // 86400 AS day, sum(sum(step)) OVER (ORDER BY s) AS level FROM steps GROUP BY s)
+SELECT DATE '1970-01-01' + CAST(day AS INTEGER) AS day, CAST(level AS BIGINT) AS peak, to_timestamp(s) AS peak_at
+FROM (SELECT *, row_number() OVER (PARTITION BY day ORDER BY level DESC, s) AS nth FROM levels)
+WHERE nth = 1 AND day IN (SELECT s // 86400 FROM plays)
+"""

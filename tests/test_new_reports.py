@@ -1,10 +1,10 @@
-"""Retention, owners of weak hosts, coverage gaps, copied report files and new token keys, on small rows made up for the tests."""
+"""Retention, recommendations, plays at one time, weak accounts and hosts, coverage gaps, copied report files and new token keys, on small rows made up for the tests."""
 
 from collections import Counter, defaultdict
 from datetime import datetime, timezone
 
 from strata.functions import fernet
-from strata.plans import report_loads, reports, watch
+from strata.plans import report_loads, reports, watch, watch_csv
 from strata.sinks import outputs
 from strata.sources.tables import ASSET_REGISTER, AUDIT_LINES, REPORT_RECORDS, VAULT_TOKENS, WATCH_EVENTS, read_table
 
@@ -30,6 +30,55 @@ def test_retention_adds_up_to_active_users(spark, data_dir):
     assert months == {(row.year, row.month - 1): row.users for row in watch.monthly_active_users(events).collect()}
 
 
+PLAYS = "user_id string, episode_id long, ts timestamp, duration long, device string, received_at timestamp"
+
+
+def _plays(spark, *rows):
+    """Plays given as user, episode, start in epoch seconds and duration."""
+    return spark.createDataFrame([(u, e, datetime.fromtimestamp(ts, timezone.utc), d, "tv", None) for u, e, ts, d in rows], PLAYS)
+
+
+def test_recommendations_leave_out_what_was_seen(spark):
+    plays = _plays(spark, ("a", 1, 0, 5), ("a", 1, 9, 5), ("b", 2, 0, 5), ("b", 4, 1, 5), ("c", 7, 0, 5))
+    following = spark.createDataFrame([(1, 1, 2, 5), (1, 2, 3, 4), (2, 1, 3, 2), (4, 1, 3, 3), (4, 2, 2, 9), (2, 2, 1, 5)], "episode_id long, rank int, next_episode_id long, users long")
+    found = {tuple(row) for row in watch.viewer_recommendations(plays, following).collect()}
+    assert found == {("a", 1, 2, 5), ("a", 2, 3, 4), ("b", 1, 1, 5), ("b", 2, 3, 5)}
+    assert watch.viewer_recommendations(plays, following, top=1).count() == 2
+
+
+def test_plays_at_one_time(spark):
+    day = 86400
+    rows = [("a", 1, 10, 10), ("b", 1, 20, 10), ("b", 2, 25, 1), ("c", 1, 5 * day - 10, 4 * day), ("d", 1, 5 * day - 5, 5), ("e", 1, 7 * day + 100, 0), ("e", 1, 8 * day + 50, 7)]
+    found = [(str(row.day), row.peak, row.second) for row in watch.peak_concurrent_plays(_plays(spark, *rows)).selectExpr("*", "unix_seconds(peak_at) AS second").orderBy("day").collect()]
+    assert found == [("1970-01-01", 2, 25), ("1970-01-05", 2, 5 * day - 5), ("1970-01-09", 2, 8 * day + 50)]
+    late = watch.peak_concurrent_plays(_plays(spark, ("a", 1, 0, 3 * day), ("b", 1, day - 1, 1), ("b", 1, 2 * day + 9, 1), ("c", 1, day - 9, day + 10)))
+    assert [(row.peak, row.second) for row in late.selectExpr("peak", "day", "unix_seconds(peak_at) AS second").orderBy("day").collect()] == [(3, day - 1), (2, 2 * day)]
+
+
+def test_plays_that_only_logs_hold_are_added_once(spark, scratch):
+    plays = _plays(spark, ("ann", 1, 100, 5)).unionByName(_plays(spark, ("ann", 1, 100, 5)).selectExpr("* EXCEPT (device)", "'mobile' AS device"))
+    texts = ["UserId,episodeId,timestamp,duration", "ANN,1,100,5", "ann,2,200,5 ", "ann,2,200,5", "bo,1,100,", "bo,1,100,-1", "bo,1", "bo,1,100,0"]
+    lines = spark.createDataFrame([(name, k, text) for name in ("a.csv", "b.csv") for k, text in enumerate(texts, 1)], "file_name string, line_no long, line string")
+    classified = watch_csv.classify_lines(lines)
+    written = spark.read.parquet(watch_csv.write_backfill(plays, classified, f"{scratch}/plays", f"{scratch}/unusable"))
+    assert Counter((row.user_id, row.episode_id, row.duration, row.device) for row in written.collect()) == Counter(
+        [("ann", 1, 5, "tv"), ("ann", 1, 5, "mobile"), ("ann", 2, 5, None), ("bo", 1, 0, None)]
+    )
+    assert watch_csv.with_missing_plays(written, classified).exceptAll(written).isEmpty()
+    reasons = Counter((row.line_no, row.reason) for row in watch_csv.unusable_lines(classified).collect())
+    assert reasons == {(5, "missing_duration"): 2, (6, "negative_duration"): 2, (7, "short_line"): 2}
+
+
+def test_changes_of_weak_accounts(spark):
+    lines = [("a", "IPAddress-a", True), ("a", "root: weak", False), ("a", "root: weak", False), ("a", "adm: WEAK since May", False), ("a", "ok: strong", False), ("", "IPAddress-", True)]
+    parsed = spark.createDataFrame(lines, "ip string, line string, is_header boolean")
+    stored = spark.createDataFrame([("a", "root:weak"), ("a", "ok:weak"), ("a", "IPAddress x: weak"), ("", "x: weak"), ("b", "x: weak"), (None, "x: weak")], AUDIT_LINES)
+    found = {tuple(row) for row in reports.weak_account_changes(parsed, stored).collect()}
+    assert found == {("a", "root", "open"), ("a", "adm", "new"), ("a", "ok", "closed"), ("", "x", "closed")}
+    loaded = reports.report_replace(stored, parsed)
+    assert {row.change for row in reports.weak_account_changes(parsed, loaded).collect()} == {"open"}
+
+
 def test_owners_of_weak_hosts(spark):
     lines = [("a", "IPAddress-a", True), ("a", "root: weak", False), ("a", "adm: weak", False), ("b", "root: weak", False), ("c", "root: strong", False), ("d", "x: weak", False)]
     parsed = spark.createDataFrame(lines, "ip string, line string, is_header boolean")
