@@ -6,7 +6,7 @@ label of its items and every item the smallest label of its values, then each
 item jumps to its label's label, which shortens long chains. Rounds repeat until
 no label changes. The final label is the smallest item id of the component.
 
-Each round is two aggregations and joins; labels are checkpointed to the session's
+Each round is two aggregations and joins; labels are written to the session's
 checkpoint folder every round so the plan (and recovery after a lost executor)
 does not grow with the number of rounds. A value shared by many items is one row
 after the aggregation, so a hot value does not collect its items into one task.
@@ -17,17 +17,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.session import require_checkpoint_root
+from strata.session import in_files
 
 
 def connected_components(edges: DataFrame, item: str = "item", value: str = "value") -> DataFrame:
     """``(item, component)`` for every item of ``edges``; component is the smallest
     item id reachable through shared values."""
-    spark = edges.sparkSession
-    require_checkpoint_root(spark)
-    links = edges.select(F.col(item).alias("item"), F.col(value).alias("value")).distinct()
-    links = links.checkpoint()
-    labels = links.select("item").distinct().withColumn("label", F.col("item")).checkpoint()
+    links = in_files(edges.select(F.col(item).alias("item"), F.col(value).alias("value")).distinct())
+    labels = in_files(links.select("item").distinct().withColumn("label", F.col("item")))
     while True:
         value_labels = links.join(labels, "item").groupBy("value").agg(F.min("label").alias("vlabel"))
         spread = (
@@ -39,9 +36,9 @@ def connected_components(edges: DataFrame, item: str = "item", value: str = "val
             "item", F.least("label", F.coalesce("spread", "label")).alias("label")
         )
         parent = stepped.select(F.col("item").alias("label"), F.col("label").alias("grand"))
-        jumped = stepped.join(parent, "label", "left").select(
+        jumped = in_files(stepped.join(parent, "label", "left").select(
             "item", F.least("label", F.coalesce("grand", "label")).alias("label")
-        ).checkpoint()
+        ))
         changed = (
             jumped.join(labels.withColumnRenamed("label", "old"), "item")
             .where(F.col("label") != F.col("old"))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str | None:
@@ -24,3 +26,16 @@ def require_checkpoint_root(spark: SparkSession) -> str:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root
+
+
+def in_files(rows: DataFrame) -> DataFrame:
+    """``rows`` written to a new folder of the checkpoint folder and read from there.
+
+    Loops that join their own results need this rather than ``checkpoint()``, which keeps the plan's estimated size: a join
+    multiplies the estimates of its sides, so after some rounds they have millions of digits and fill the driver's
+    memory. Files have their real size.
+    """
+    spark = rows.sparkSession
+    path = f"{require_checkpoint_root(spark)}/rows-{uuid.uuid4().hex}"
+    rows.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
