@@ -19,8 +19,9 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame
 
-from strata.llm.shingle_links import group_documents, in_files
+from strata.llm.shingle_links import group_documents
 from strata.llm.words import mix
+from strata.session import in_files
 
 PARTS = 9  # that a set fills at least if it is signed over a share of the domain
 RATIO = 2.5  # between the sizes of two bands

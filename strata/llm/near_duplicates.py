@@ -14,8 +14,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.shingle_links import group_documents, in_files, with_places
+from strata.llm.shingle_links import group_documents, with_places
 from strata.llm.words import mix
+from strata.session import in_files
 
 CHUNKS, CHUNK_PLACES = 8, 5
 _SEEDS = np.random.default_rng(3).integers(0, 1 << 64, CHUNKS * CHUNK_PLACES, dtype=np.uint64)

@@ -13,7 +13,6 @@ repeated. Rows that lie in no Parquet file are written to one first.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -23,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.words import Words, lower_ascii, mix, slices, split_words
-from strata.session import require_checkpoint_root
+from strata.session import in_files, require_checkpoint_root
 
 _STEP = np.uint64(0x9FB21C651E98DF25)
 
@@ -47,14 +46,6 @@ def shingle_sets(words: Words, width: int) -> Iterator[np.ndarray]:
             yield whole
 
 
-def in_files(documents: DataFrame) -> DataFrame:
-    """``documents`` read from a new folder of the checkpoint folder, so that its rows have places."""
-    spark = documents.sparkSession
-    path = f"{require_checkpoint_root(spark)}/rows-{uuid.uuid4().hex}"
-    documents.write.option("compression", "zstd").parquet(path)
-    return spark.read.schema(documents.schema).parquet(path)
-
-
 def with_places(documents: DataFrame, *columns: str | Column) -> DataFrame:
     """``columns`` and ``place`` of each row of ``documents``, which is read from Parquet files and nothing else."""
     place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
@@ -129,13 +120,13 @@ def components(links: DataFrame) -> DataFrame:
     which shortens long chains; rounds end when no label changes.
     """
     ways = F.array(*[F.struct(F.col(a).alias("node"), F.col(b).alias("other")) for a, b in (("node", "other"), ("other", "node"), ("node", "node"), ("other", "other"))])
-    near = links.select(F.inline(ways)).distinct().checkpoint()
-    labels = near.groupBy("node").agg(F.min("other").alias("component")).checkpoint()
+    near = in_files(links.select(F.inline(ways)).distinct())
+    labels = in_files(near.groupBy("node").agg(F.min("other").alias("component")))
     while True:
         theirs = labels.select(F.col("node").alias("other"), "component")
         own = F.max(F.when(F.col("node") == F.col("other"), F.col("component")))
         least = near.join(theirs, "other").groupBy("node").agg(F.min("component").alias("other"), own.alias("before"))
-        labels = least.join(theirs, "other").select("node", "component", (F.col("component") < F.col("before")).alias("moved")).checkpoint()
+        labels = in_files(least.join(theirs, "other").select("node", "component", (F.col("component") < F.col("before")).alias("moved")))
         if labels.where("moved").isEmpty():
             return labels.select("node", "component")
 
