@@ -13,7 +13,8 @@ Only the looked-up registry row reaches the driver.
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -80,15 +81,29 @@ def find_job(registry: DataFrame, job_id: str, kind: str | None = None) -> Job:
     return Job(row["id"], row["operation"], row["kind"], row["query"])
 
 
-def register_tables(tables: Mapping[str, DataFrame]) -> None:
-    """Expose DataFrames as temporary views under the names saved SQL uses."""
+@contextmanager
+def registered(tables: Mapping[str, DataFrame]) -> Iterator[None]:
+    """Expose DataFrames as temporary views under the names saved SQL uses; the session's own views return afterwards."""
+    before = {}
     for name, df in tables.items():
-        df.createOrReplaceTempView(name)
+        catalog = df.sparkSession.catalog
+        if catalog.tableExists(name) and catalog.getTable(name).isTemporary:
+            before[name] = df.sparkSession.table(name)
+    try:
+        for name, df in tables.items():
+            df.createOrReplaceTempView(name)
+        yield
+    finally:
+        for name, df in tables.items():
+            if name in before:
+                before[name].createOrReplaceTempView(name)
+            else:
+                df.sparkSession.catalog.dropTempView(name)
 
 
 def run_query(spark: SparkSession, sql: str, tables: Mapping[str, DataFrame]) -> DataFrame:
-    register_tables(tables)
-    return spark.sql(sql)
+    with registered(tables):
+        return spark.sql(sql)
 
 
 def saved_query(
@@ -105,8 +120,9 @@ def saved_query(
 
 def export_lines(result: DataFrame) -> DataFrame:
     """Each row's values as text in column order, null as empty, joined by commas,
-    never quoted."""
-    return result.select(plain_line(*[F.col(f"`{c}`") for c in result.columns]).alias("line"))
+    never quoted. Column names may repeat."""
+    columns = [f"_{k}" for k in range(len(result.columns))]
+    return result.toDF(*columns).select(plain_line(*[F.col(c) for c in columns]).alias("line"))
 
 
 def export_all(
@@ -118,7 +134,6 @@ def export_all(
     skipped by dispatch or whose SQL does not analyze.
     """
     jobs = dispatch(registry).select("id", "kind", "error", "query").collect()
-    register_tables(tables)
     parts, refused = [], []
     for job in jobs:
         if job["kind"] != "read":
@@ -126,7 +141,7 @@ def export_all(
                 refused.append((job["id"], job["error"]))
             continue
         try:
-            result = spark.sql(job["query"])
+            result = run_query(spark, job["query"], tables)
             result.schema  # analysis errors surface here
         except Exception as exc:  # a broken saved query is reported, not fatal
             refused.append((job["id"], f"query_failed: {type(exc).__name__}"))
@@ -266,7 +281,12 @@ def merge_statement(merge: re.Match, tables: Mapping[str, DataFrame]) -> Stateme
 def run_statement(spark: SparkSession, sql: str, tables: Mapping[str, DataFrame]) -> StatementResult:
     """Apply an INSERT ... SELECT, DELETE, UPDATE or MERGE to the named table and return
     its new state. The target must be one of ``tables``."""
-    register_tables(tables)
+    with registered(tables):
+        return changed_table(spark, sql, tables)
+
+
+def changed_table(spark: SparkSession, sql: str, tables: Mapping[str, DataFrame]) -> StatementResult:
+    """What a statement makes of its target, while its tables are registered."""
     m = _INSERT_SELECT.match(sql or "")
     if m:
         name = table_name(tables, m["table"])

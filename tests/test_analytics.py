@@ -98,9 +98,12 @@ def test_components_on_a_long_chain(spark):
     # Items 0..199 linked in a chain through values shared by neighbours, plus an isolated item.
     edges = [(i, f"v{i}") for i in range(200)] + [(i + 1, f"v{i}") for i in range(199)] + [(500, "lonely")]
     df = spark.createDataFrame(edges, "item long, value string")
-    got = {r.item: r.component for r in connected_components(df).collect()}
+    found = connected_components(df)
+    got = {r.item: r.component for r in found.collect()}
     assert all(got[i] == 0 for i in range(200))
     assert got[500] == 500
+    # The planner's size estimate must not grow with the number of rounds.
+    assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().bit_length() < 40
 
 
 def test_identity_groups_brute_force(spark):

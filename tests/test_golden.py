@@ -248,6 +248,27 @@ def test_export_lines_raw_and_quoted(spark):
     assert quoted == ['1,"a,b",', "2, p ,"]
 
 
+def test_export_lines_with_repeated_column_names(spark):
+    df = spark.sql("SELECT 1 AS a, 'x' AS a, 'y' AS `b.c`")
+    assert [r.line for r in registry.export_lines(df).collect()] == ["1,x,y"]
+
+
+def test_saved_sql_leaves_the_views_of_the_session(spark):
+    spark.range(3).createOrReplaceTempView("kept_view")
+    tables = {"kept_view": spark.range(5), "passing_view": spark.range(7)}
+    result = registry.run_query(spark, "SELECT (SELECT count(*) FROM kept_view) AS a, count(*) AS b FROM passing_view", tables)
+    assert spark.table("kept_view").count() == 3
+    assert not spark.catalog.tableExists("passing_view")
+    assert tuple(result.first()) == (5, 7)
+    spark.catalog.dropTempView("kept_view")
+
+
+def test_statement_with_a_subquery_over_another_table(spark):
+    tables = {"stored": spark.range(5), "gone": spark.range(2)}
+    result = registry.run_statement(spark, "DELETE FROM stored WHERE id IN (SELECT id FROM gone)", tables)
+    assert sorted(r.id for r in result.new_state.collect()) == [2, 3, 4]
+
+
 # The published Fernet specification test vector (not a credential).
 SPEC_KEY = "cw_0x689RpI-jtRR7oE8h_eQsKImvJapLeSbXpwF4e4="
 SPEC_TOKEN = (
