@@ -43,3 +43,11 @@ def test_parts_find_every_link(spark, part):
     similar = [(a, b) for a, b in combinations(sets, 2) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
     assert groups(known, links) == groups(known, similar)
     assert len(groups(known, links)) > 10
+
+
+def test_components_of_a_long_chain(spark):
+    links = spark.range(100).selectExpr("id AS node", "id + 1 AS other")
+    found = shingle_links.components(links)
+    assert {tuple(row) for row in found.collect()} == {(node, 0) for node in range(101)}
+    # The planner's size estimate must not grow with the number of rounds.
+    assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().bit_length() < 40
