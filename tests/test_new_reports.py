@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 from datetime import datetime, timezone
 
 from strata.functions import fernet
-from strata.plans import report_loads, reports, watch, watch_csv
+from strata.plans import clean, report_loads, reports, watch, watch_csv
 from strata.sinks import outputs
 from strata.sources.tables import ASSET_REGISTER, AUDIT_LINES, REPORT_RECORDS, VAULT_TOKENS, WATCH_EVENTS, read_table
 
@@ -46,6 +46,27 @@ def test_recommendations_leave_out_what_was_seen(spark):
     assert watch.viewer_recommendations(plays, following, top=1).count() == 2
 
 
+def _times_sent(df):
+    """How often the plan sends rows between tasks by a key."""
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_cleaning_sends_plays_once(spark):
+    at = [datetime(2024, 1, day, tzinfo=timezone.utc) for day in (1, 2, 3)]
+    rows = [("Ann ", 1, 5, 9, "TV", at[1]), ("ann", 1, 5, 9, "tv ", at[0]), ("ann", 1, 5, 9, None, at[2]), ("ann", 1, 5, None, "tv", at[0]), (" ", 1, 5, 9, "tv", at[0])]
+    plays = clean.clean_plays(spark.createDataFrame(rows, WATCH_EVENTS))
+    found = {tuple(row) for row in plays.selectExpr("user_id", "episode_id", "unix_seconds(ts)", "duration", "device", "day(received_at)").collect()}
+    assert found == {("ann", 1, 5, 9, "tv", 1), ("ann", 1, 5, 9, None, 3)}
+    assert _times_sent(plays) == 1
+
+
+def test_offers_are_sent_once_for_each_viewer(spark):
+    following = spark.createDataFrame([(1, 1, 2, 5)], "episode_id long, rank int, next_episode_id long, users long")
+    plan = watch.viewer_recommendations(_plays(spark, ("a", 1, 0, 5)), following)._jdf.queryExecution().executedPlan().toString()
+    before_offers = plan[: plan.index("Generate")]
+    assert "Exchange" not in before_offers
+
+
 def test_plays_at_one_time(spark):
     day = 86400
     rows = [("a", 1, 10, 10), ("b", 1, 20, 10), ("b", 2, 25, 1), ("c", 1, 5 * day - 10, 4 * day), ("d", 1, 5 * day - 5, 5), ("e", 1, 7 * day + 100, 0), ("e", 1, 8 * day + 50, 7)]
