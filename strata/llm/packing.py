@@ -56,26 +56,46 @@ def tokenizer_file(name: str) -> str:
 
 
 class ChunkIds:
-    """Token ids, as bytes, of strings without white space; keeps the last ``limit`` strings."""
+    """Token ids, as bytes, of strings without white space; keeps about ``limit`` strings, those used last.
 
-    def __init__(self, tokenizer_json: str, limit: int = 600_000):
+    New strings are encoded many at a time, joined by spaces: a call of the tokenizer costs more than a short string.
+    """
+
+    def __init__(self, tokenizer_json: str, limit: int = 1_000_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
         self.limit = limit
-        self.known: dict[str, bytes] = {"": b""}
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def __call__(self, chunks: list[str]) -> list[bytes]:
         found = list(map(self.known.get, chunks))
-        new = [i for i, ids in enumerate(found) if ids is None]
-        if len(self.known) + len(new) > self.limit:
-            self.known = {"": b""}
+        new = []
+        for i in [i for i, ids in enumerate(found) if ids is None]:
+            ids = self.older.get(chunks[i])
+            if ids is None:
+                new.append(i)
+            else:
+                found[i] = self.known[chunks[i]] = ids
         for at in range(0, len(new), 10_000):
             part = new[at : at + 10_000]
-            encoded = self.tokenizer.encode_batch_fast([chunks[i] for i in part], add_special_tokens=False)
-            for i, ids in zip(part, encoded, strict=True):
-                found[i] = self.known[chunks[i]] = np.array(ids.ids, dtype="<u4").tobytes()
+            for i, ids in zip(part, self.encode([chunks[i] for i in part]), strict=True):
+                found[i] = self.known[chunks[i]] = ids
+        if len(self.known) > self.limit // 2:
+            self.known, self.older = {}, self.known
         return found
 
+    def encode(self, chunks: list[str], together: int = 100) -> Iterator[bytes]:
+        """The ids of each string, told apart by where a token begins in the joined text."""
+        groups = [chunks[at : at + together] for at in range(0, len(chunks), together)]
+        encoded = self.tokenizer.encode_batch([" ".join(group) for group in groups], add_special_tokens=False)
+        for group, tokens in zip(groups, encoded, strict=True):
+            begins = np.array(tokens.offsets, dtype=np.int64).reshape(-1, 2)[:, 0]
+            ends = np.cumsum([len(chunk) + 1 for chunk in group])
+            cuts = (4 * np.searchsorted(begins, ends)).tolist()
+            ids = np.array(tokens.ids, dtype="<u4").tobytes()
+            yield from (ids[a:b] for a, b in zip([0, *cuts], cuts, strict=False))
+
 
 _loaded: dict[str, ChunkIds] = {}
 

@@ -387,3 +387,15 @@ def test_empty_tables(spark):
     assert host_trust.judge_urls(spark.createDataFrame([], "page_id long, url string, html string"), []).count() == 0
     assert class_ngrams.score_texts(empty, empty).count() == 0
     assert language.held_out_languages(empty.withColumn("lang", F.lit("en"))).count() == 0
+
+
+def test_strings_encoded_together_have_their_own_ids():
+    encode = packing.ChunkIds(tokenizer_file("word_bpe_49k.json"), limit=8)
+    chunks = ["it's", "\u0308a", "e\u0301t\u00e9,", "a\u00a0b", "\U0001f600!", "12", "<|endoftext|>"]
+    alone = [np.array(encode.tokenizer.encode(c, add_special_tokens=False).ids, dtype="<u4").tobytes() for c in chunks]
+    assert list(encode.encode(chunks, together=3)) == alone
+    encode(chunks[:3])
+    encode(chunks[3:6])
+    # strings used shortly before are still known
+    encode.encode = None
+    assert encode(chunks[:3]) == alone[:3]
