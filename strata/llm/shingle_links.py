@@ -18,7 +18,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.words import Words, lower_ascii, mix, slices, split_words
@@ -87,6 +87,18 @@ def full_sets(documents: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     return rows.mapInArrow(collect, "node long, shingles array<long>")
 
 
+def shared_keys(indexed: DataFrame) -> DataFrame:
+    """key, node and n for the keys of ``indexed`` (node, key) that several nodes hold, one key for each set of nodes.
+
+    Near copies share dozens of keys, which all lead to the same pairs. ``n`` counts the nodes over all of these keys.
+    Most keys have one node only, so keys are sent once, and what is left of them after that is little.
+    """
+    of_key = Window.partitionBy("key")
+    holders = {"n": F.count("*").over(of_key), "least": F.min("node").over(of_key), "others": F.bit_xor(F.xxhash64("node")).over(of_key)}
+    held = indexed.withColumns(holders).where("n > 1")
+    return held.groupBy("node", "least", "others").agg(F.min("key").alias("key"), F.sum("n").alias("n")).select("key", "node", "n")
+
+
 def hub_pairs(shared: DataFrame) -> DataFrame:
     """Each node of ``shared`` (key, node, n) with the hub of each of its keys, as node and other.
 
@@ -233,8 +245,8 @@ def group_documents(documents: DataFrame, width: int, percent: int, keys_of: Cal
     order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "node", "place")
     groups = some.groupBy("a", "b").agg(F.min(order).alias("first"), F.max("n_shingles").alias("size")).withColumn("node", F.col("first.node")).checkpoint()
 
-    indexed = some.select("node", "keys").join(groups.select("node", "size"), "node").select("node", "size", F.explode("keys").alias("key"))
-    shared = indexed.join(indexed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "key").checkpoint()
+    indexed = some.select("node", "keys").join(groups.select("node"), "node").select("node", F.explode("keys").alias("key"))
+    shared = in_files(shared_keys(indexed).join(groups.select("node", "size"), "node"))
 
     wanted = groups.join(shared.select("node").distinct(), "node").select("node", "first.place")
     sets = full_sets(documents, wanted, width).checkpoint()

@@ -51,3 +51,10 @@ def test_components_of_a_long_chain(spark):
     assert {tuple(row) for row in found.collect()} == {(node, 0) for node in range(101)}
     # The planner's size estimate must not grow with the number of rounds.
     assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().bit_length() < 40
+
+
+def test_keys_with_the_same_nodes_count_as_one(spark):
+    keys = {7: (1, 2), 8: (1, 2), 9: (1, 2, 3), 10: (3,), 11: (2, 3)}
+    indexed = spark.createDataFrame([(node, key) for key, nodes in keys.items() for node in nodes], "node long, key long")
+    found = {(row.key, row.node, row.n) for row in shingle_links.shared_keys(indexed).collect()}
+    assert found == {(7, 1, 4), (7, 2, 4), (9, 1, 3), (9, 2, 3), (9, 3, 3), (11, 2, 2), (11, 3, 2)}
