@@ -74,6 +74,19 @@ def sketches(documents: DataFrame, width: int, keys_of: Callable[[np.ndarray], n
     return rows.mapInArrow(sketch, schema)
 
 
+def likely_in(rows: DataFrame, wanted: DataFrame, n_bits: int = 1 << 25) -> DataFrame:
+    """The ``rows`` whose place is in ``wanted``, and few others, found where they are read.
+
+    A bit for each hashed place, 4 MB in all, goes to every task, so texts that nobody wants are not sent for a join.
+    """
+    bit = F.pmod(F.xxhash64("place"), F.lit(n_bits)) + 1
+    bits = wanted.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
+    at = F.bitmap_bit_position(bit)
+    byte = F.conv(F.hex(F.substr("bits", (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    near = rows.withColumn("bucket", F.bitmap_bucket_number(bit)).join(F.broadcast(bits), "bucket")
+    return near.where(F.getbit(byte, (at % 8).cast("int")) == 1).select(*rows.columns)
+
+
 def full_sets(documents: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     """node and full shingle set of the ``wanted`` rows (node, place)."""
 
@@ -83,7 +96,7 @@ def full_sets(documents: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
                 sets = [s.view(np.int64) for s in shingle_sets(split_words(lower_ascii(part.column("text"))), width)]
                 yield pa.record_batch([part.column("node"), pa.array(sets, pa.list_(pa.int64()))], names=["node", "shingles"])
 
-    rows = with_places(documents, "text").join(wanted, "place").select("node", "text")
+    rows = likely_in(with_places(documents, "text"), wanted).join(wanted, "place").select("node", "text")
     return rows.mapInArrow(collect, "node long, shingles array<long>")
 
 
@@ -248,7 +261,7 @@ def group_documents(documents: DataFrame, width: int, percent: int, keys_of: Cal
     indexed = some.select("node", "keys").join(groups.select("node"), "node").select("node", F.explode("keys").alias("key"))
     shared = in_files(shared_keys(indexed).join(groups.select("node", "size"), "node"))
 
-    wanted = groups.join(shared.select("node").distinct(), "node").select("node", "first.place")
+    wanted = groups.join(shared.select("node").distinct(), "node").select("node", "first.place").checkpoint()
     sets = full_sets(documents, wanted, width).checkpoint()
     found = components(confirm(hub_pairs(shared), sets, percent))
     apart = still_apart(shared, found).checkpoint()

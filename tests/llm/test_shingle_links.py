@@ -58,3 +58,11 @@ def test_keys_with_the_same_nodes_count_as_one(spark):
     indexed = spark.createDataFrame([(node, key) for key, nodes in keys.items() for node in nodes], "node long, key long")
     found = {(row.key, row.node, row.n) for row in shingle_links.shared_keys(indexed).collect()}
     assert found == {(7, 1, 4), (7, 2, 4), (9, 1, 3), (9, 2, 3), (9, 3, 3), (11, 2, 2), (11, 3, 2)}
+
+
+def test_rows_are_found_by_their_bits(spark):
+    rows = spark.range(5000).selectExpr("struct(id % 7 - 3 AS file, id AS row) AS place", "id")
+    wanted = rows.where("id % 50 = 0").select("place")
+    found = {row.id for row in shingle_links.likely_in(rows, wanted).collect()}
+    assert found >= set(range(0, 5000, 50)) and len(found) <= 105
+    assert shingle_links.likely_in(rows, wanted.limit(0)).count() == 0
