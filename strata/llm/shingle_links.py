@@ -113,14 +113,17 @@ def shared_keys(indexed: DataFrame) -> DataFrame:
 
 
 def hub_pairs(shared: DataFrame) -> DataFrame:
-    """Each node of ``shared`` (key, node, n) with the hub of each of its keys, as node and other.
+    """Nodes of ``shared`` (key, node, n) with the hubs of some of their keys, as node and other.
 
     The hub is the node that shares most with others, counted over all of its keys: among edited copies
-    of a text that is the one with the fewest edits, which most of them are close to.
+    of a text that is the one with the fewest edits, which most of them are close to. Near copies hold hundreds
+    of keys in nearly the same company, so a node asks one key for each order of magnitude of ``n``, the widest
+    there: a large group adds a few rows for each node, and small groups still meet.
     """
     weights = shared.groupBy("node").agg(F.sum("n").alias("weight"))
     hubs = shared.join(weights, "node").groupBy("key").agg(F.max(F.struct("weight", "node")).alias("hub"))
-    pairs = shared.join(hubs, "key").select("node", F.col("hub.node").alias("other"))
+    widest = shared.groupBy("node", F.floor(F.log2("n"))).agg(F.max(F.struct("n", "key")).alias("widest")).select("node", "widest.key")
+    pairs = widest.join(hubs, "key").select("node", F.col("hub.node").alias("other"))
     return pairs.where("node <> other").distinct()
 
 
@@ -264,9 +267,10 @@ def group_documents(documents: DataFrame, width: int, percent: int, keys_of: Cal
     wanted = groups.join(shared.select("node").distinct(), "node").select("node", "first.place").checkpoint()
     sets = full_sets(documents, wanted, width).checkpoint()
     found = components(confirm(hub_pairs(shared), sets, percent))
-    apart = still_apart(shared, found).checkpoint()
+    # keys with the same main component are compared together, so they go on as one
+    apart = still_apart(shared, found).select(F.col("main").alias("key"), "node", "size").distinct().checkpoint()
     if not apart.isEmpty():
-        apart = still_apart(without_loners(apart, sets, percent).select("key", "node", "size"), found).checkpoint()
+        apart = still_apart(without_loners(apart, sets, percent), found).checkpoint()
     if not apart.isEmpty():
         more = components(links_in_tiles(apart, sets, percent)).select(F.col("node").alias("component"), F.col("component").alias("joined"))
         found = found.unionByName(more.select(F.col("component").alias("node"), "component")).distinct()

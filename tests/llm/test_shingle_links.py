@@ -66,3 +66,12 @@ def test_rows_are_found_by_their_bits(spark):
     found = {row.id for row in shingle_links.likely_in(rows, wanted).collect()}
     assert found >= set(range(0, 5000, 50)) and len(found) <= 105
     assert shingle_links.likely_in(rows, wanted.limit(0)).count() == 0
+
+
+def test_nodes_with_many_common_keys_ask_few_hubs(spark):
+    held = np.random.default_rng(9).random((60, 100)) < 0.5
+    rows = [(key, int(node), int(nodes.sum())) for key, nodes in enumerate(held) for node in np.flatnonzero(nodes)]
+    rows += [(100, 7, 2), (100, 200, 2)]
+    pairs = {tuple(row) for row in shingle_links.hub_pairs(spark.createDataFrame(rows, "key long, node long, n long")).collect()}
+    assert len(pairs) <= 200
+    assert (200, 7) in pairs and len({node for node, _ in pairs}) >= 99
