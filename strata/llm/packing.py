@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from strata.llm.words import encode_parts, slices, take_ids
+from strata.llm.words import encode_parts, hash_strings, slices
 from strata.session import require_checkpoint_root
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -56,35 +56,59 @@ def tokenizer_file(name: str) -> str:
 
 
 class ChunkIds:
-    """Token ids, as bytes, of strings without white space; keeps about ``limit`` strings, those used last.
+    """Token ids, as bytes, of strings without white space; remembers those of up to about ``limit`` strings.
 
-    New strings are encoded many at a time, joined by spaces: a call of the tokenizer costs more than a short string.
+    A corpus has millions of distinct strings, and a Python object for each would take several times the
+    memory of its ids. So all ids lie end to end and are found by a 64-bit hash of the string. Strings of more
+    than ``longest`` bytes hardly come back and are not remembered. New strings are encoded many at a time,
+    joined by spaces: a call of the tokenizer costs more than a short string.
     """
 
-    def __init__(self, tokenizer_json: str, limit: int = 1_000_000):
+    def __init__(self, tokenizer_json: str, limit: int = 2_000_000, longest: int = 256):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
-        self.limit = limit
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-
-    def __call__(self, chunks: list[str]) -> list[bytes]:
-        found = list(map(self.known.get, chunks))
-        new = []
-        for i in [i for i, ids in enumerate(found) if ids is None]:
-            ids = self.older.get(chunks[i])
-            if ids is None:
-                new.append(i)
-            else:
-                found[i] = self.known[chunks[i]] = ids
+        self.limit, self.longest = limit, longest
+        self.forget()
+
+    def forget(self) -> None:
+        self.hashes = np.empty(0, dtype=np.uint64)  # sorted
+        self.begins = np.empty(0, dtype=np.int64)
+        self.sizes = np.empty(0, dtype=np.int32)
+        self.ids = bytearray()
+
+    def __call__(self, chunks: pa.Array | list[str]) -> list[bytes | bytearray]:
+        """The ids of each of the ``chunks``."""
+        chunks = chunks if isinstance(chunks, pa.Array) else pa.array(chunks, pa.string())
+        hashes = hash_strings(chunks)
+        places = np.searchsorted(self.hashes, hashes)
+        short = pc.binary_length(chunks).to_numpy(zero_copy_only=False) <= self.longest
+        known = short & (np.append(self.hashes, np.uint64(0))[places] == hashes) & (places < len(self.hashes))
+        found: list[bytes | bytearray] = [b""] * len(chunks)
+        old = places[known]
+        for i, begin, size in zip(np.flatnonzero(known).tolist(), self.begins[old].tolist(), self.sizes[old].tolist(), strict=True):
+            found[i] = self.ids[begin : begin + size]
+        new = np.flatnonzero(~known)
         for at in range(0, len(new), 10_000):
             part = new[at : at + 10_000]
-            for i, ids in zip(part, self.encode([chunks[i] for i in part]), strict=True):
-                found[i] = self.known[chunks[i]] = ids
-        if len(self.known) > self.limit // 2:
-            self.known, self.older = {}, self.known
+            for i, ids in zip(part.tolist(), self.encode(chunks.take(pa.array(part)).to_pylist()), strict=True):
+                found[i] = ids
+        self.remember(hashes, places, np.flatnonzero(~known & short), found)
         return found
 
+    def remember(self, hashes: np.ndarray, places: np.ndarray, new: np.ndarray, found: list[bytes | bytearray]) -> None:
+        """Keeps the ids of the ``new`` strings, at their ``places`` among the hashes; beyond the limit all begins anew."""
+        if len(self.hashes) + len(new) > self.limit:
+            self.forget()
+            places = np.zeros_like(places)
+        new = new[np.argsort(hashes[new])]
+        ids = [found[i] for i in new.tolist()]
+        sizes = np.fromiter(map(len, ids), dtype=np.int32, count=len(ids))
+        begins = len(self.ids) + np.cumsum(sizes, dtype=np.int64) - sizes
+        self.ids += b"".join(ids)
+        self.hashes = np.insert(self.hashes, places[new], hashes[new])
+        self.begins = np.insert(self.begins, places[new], begins)
+        self.sizes = np.insert(self.sizes, places[new], sizes)
+
     def encode(self, chunks: list[str], together: int = 100) -> Iterator[bytes]:
         """The ids of each string, told apart by where a token begins in the joined text."""
         groups = [chunks[at : at + together] for at in range(0, len(chunks), together)]
@@ -122,14 +146,14 @@ def tokenized_pieces(documents: DataFrame, tokenizer_json: str, size: int = 2048
         encode = chunk_ids(tokenizer_json)
         end = np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, limit=2 << 20):
                 text = part.column("text")
                 text = pc.if_else(pc.string_is_ascii(text), pc.ascii_lower(text), text) if encode_lower else text
                 words = encode_parts(pc.ascii_split_whitespace(text))
-                ids, ends = take_ids(encode(words.distinct.to_pylist()), words.codes)
+                ids = encode(words.distinct)
                 rows = []
                 for doc, a, b in zip(part.column("doc_id").to_pylist(), words.starts[:-1], words.starts[1:], strict=True):
-                    raw = ids[ends[a] : ends[b]].tobytes() + end
+                    raw = b"".join([ids[code] for code in words.codes[a:b].tolist()]) + end
                     rows += [
                         (doc, k, k * size, min(size, len(raw) // 4 - k * size), crc32(raw[4 * k * size : 4 * (k + 1) * size]))
                         for k in range(-(-len(raw) // (4 * size)))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 from itertools import combinations
 from pathlib import Path
@@ -399,3 +400,17 @@ def test_strings_encoded_together_have_their_own_ids():
     # strings used shortly before are still known
     encode.encode = None
     assert encode(chunks[:3]) == alone[:3]
+
+
+def test_remembered_ids_take_little_memory():
+    encode = packing.ChunkIds(tokenizer_file("word_bpe_49k.json"))
+    encode(["warm"])
+    tracemalloc.start()
+    for start in range(0, 100_000, 10_000):
+        encode([f"w{k}" for k in range(start, start + 10_000)])
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held < 64 * 100_000
+    # and all of them are still known
+    encode.encode = None
+    assert len(encode([f"w{k}" for k in range(100_000)])) == 100_000
